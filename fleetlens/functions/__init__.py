@@ -15,6 +15,7 @@ from fleetlens.functions.times import (
     minute_bucket,
     parse_iso_instant,
     range_length,
+    utc_day,
     window_start,
 )
 
@@ -32,5 +33,6 @@ __all__ = [
     "range_length",
     "search_regex",
     "to_percent",
+    "utc_day",
     "window_start",
 ]

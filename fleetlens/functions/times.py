@@ -88,3 +88,9 @@ def minute_bucket(ts: Column | str = "ts") -> Column:
 def hour_bucket(ts: Column | str = "ts") -> Column:
     """The timestamp floored to its UTC hour."""
     return _floor_to(ts, _HOUR_US)
+
+
+def utc_day(ts: Column | str = "ts") -> Column:
+    """The UTC calendar day of a timestamp, used to partition written tables."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

@@ -122,3 +122,10 @@ SSH_ACCEPTED_LOGINS_SQL = with_syslog(f"""
 SELECT hostname, count(*) AS accepted FROM s
 WHERE {sql_window()} AND regexp_matches(message, 'accepted (password|publickey)', 'i') AND hostname IS NOT NULL
 GROUP BY hostname""")
+
+APPROX_TOP_FAILED_HOSTS_SQL = with_syslog("""
+SELECT CAST(row_number() OVER (ORDER BY failures DESC, hostname) AS INTEGER) AS rk, hostname,
+       CAST(failures AS DOUBLE) AS failures_estimate
+FROM (SELECT hostname, count(*) AS failures FROM s
+      WHERE regexp_matches(message, 'failed password', 'i') AND hostname IS NOT NULL GROUP BY hostname)
+ORDER BY failures DESC, hostname LIMIT 10""")
