@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 # optional fraction of 1 to 6 digits, then 'Z' or a +HH:MM / -HH:MM offset.
 ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 
-# Spark datetime pattern for the same shape; 'SSSSSS' accepts 1 to 6 digits
-# and 'XXX' accepts 'Z' or an offset. Parsing is strict, so impossible dates
-# such as February 30 or hour 25 give null.
-ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # The dashboard's trailing ranges; an unknown label means 15 minutes.
 RANGES: dict[str, dt.timedelta] = {
@@ -37,16 +33,17 @@ def parse_iso_instant(text: Column | str) -> Column:
     """The instant named by ISO-8601 text, or null when the text is not valid.
 
     Valid text has exactly the ``ISO_INSTANT_SHAPE`` and names a real calendar
-    instant; the result keeps the fraction to the microsecond.
+    instant; the result keeps the fraction to the microsecond. Within that
+    shape Spark's string-to-timestamp cast reads the offset and rejects
+    impossible dates such as February 30 or hour 25, and it is cheaper than
+    a pattern-based parse.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(
-        c.rlike(ISO_INSTANT_SHAPE), F.try_to_timestamp(c, F.lit(ISO_INSTANT_PATTERN))
-    )
+    return F.when(c.rlike(ISO_INSTANT_SHAPE), c.try_cast("timestamp"))
 
 
-def instant(value: str | dt.datetime) -> Column:
-    """A timestamp literal for ``now``: ISO text with an offset, or a datetime.
+def epoch_micros(value: str | dt.datetime) -> int:
+    """Microseconds since the epoch of ISO text with an offset, or a datetime.
 
     A naive datetime is taken as UTC.
     """
@@ -56,8 +53,12 @@ def instant(value: str | dt.datetime) -> Column:
         when = value
     if when.tzinfo is None:
         when = when.replace(tzinfo=dt.timezone.utc)
-    micros = round(when.timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
+    return (when - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def instant(value: str | dt.datetime) -> Column:
+    """A timestamp literal for ``now``."""
+    return F.timestamp_micros(F.lit(epoch_micros(value)))
 
 
 def range_length(label: str | dt.timedelta) -> dt.timedelta:
@@ -69,9 +70,23 @@ def range_length(label: str | dt.timedelta) -> dt.timedelta:
 
 def window_start(now: str | dt.datetime, label: str | dt.timedelta) -> Column:
     """Lower bound of the trailing range ending at ``now``."""
-    length = range_length(label)
-    micros = length // dt.timedelta(microseconds=1)
-    return F.timestamp_micros(F.unix_micros(instant(now)) - F.lit(micros))
+    length = range_length(label) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(epoch_micros(now) - length))
+
+
+def in_window(ts: Column | str, now: str | dt.datetime, label: str | dt.timedelta) -> Column:
+    """``now - range <= ts <= now``, false for a null time.
+
+    Written as one distance test from the middle of the range, so ``ts``
+    appears once: when ``ts`` is computed (parsed from text), Spark evaluates
+    the parse once for the whole test instead of once per bound.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    end = epoch_micros(now)
+    length = range_length(label) // dt.timedelta(microseconds=1)
+    start = end - length
+    distance = F.abs(F.unix_micros(c) * F.lit(2) - F.lit(start + end))
+    return F.coalesce(distance <= F.lit(length), F.lit(False))
 
 
 def _floor_to(ts: Column | str, unit_us: int) -> Column:

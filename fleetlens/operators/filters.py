@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import search_regex
-from fleetlens.functions.times import instant, window_start
+from fleetlens.functions.times import in_window
 
 # Severity presets: syslog codes 0 (Emergency) to 7 (Debug), lower is more
 # severe. 'critical' and 'errors' are the same set under two names.
@@ -55,7 +55,7 @@ def time_window(
     df: DataFrame, now: str | dt.datetime, range_label: str | dt.timedelta = "24h", col: str = "ts"
 ) -> DataFrame:
     """Rows with ``now - range <= ts <= now``; later rows drop out."""
-    return df.where(F.col(col).between(window_start(now, range_label), instant(now)))
+    return df.where(in_window(col, now, range_label))
 
 
 def severity_in(df: DataFrame, preset: str | Sequence[int] | None) -> DataFrame:

@@ -41,23 +41,32 @@ def _metric_fields():
     ]
 
 
-def syslog_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Flat syslog rows of the stored documents whose time is valid.
+def flatten_syslog(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every stored syslog document as a flat row; ``ts`` is null when invalid.
 
     ``extra`` names stored columns to carry along, such as ``ingested_at``.
+    A caller that filters on a time range drops invalid rows with it.
     """
-    flat = docs.select(
+    return docs.select(
         "doc_id", "index_name", parse_iso_instant("at_timestamp").alias("ts"), *_syslog_fields(), *extra
     )
-    return flat.where(F.col("ts").isNotNull())
 
 
-def metric_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Flat metric rows of the stored samples whose time is valid."""
-    flat = docs.select(
+def syslog_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Flat syslog rows of the stored documents whose time is valid."""
+    return flatten_syslog(docs, extra).where(F.col("ts").isNotNull())
+
+
+def flatten_metrics(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every stored metric sample as a flat row; ``ts`` is null when invalid."""
+    return docs.select(
         "doc_id", "index_name", parse_iso_instant("at_timestamp").alias("ts"), *_metric_fields(), *extra
     )
-    return flat.where(F.col("ts").isNotNull())
+
+
+def metric_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Flat metric rows of the stored samples whose time is valid."""
+    return flatten_metrics(docs, extra).where(F.col("ts").isNotNull())
 
 
 def quarantine(docs: DataFrame) -> DataFrame:

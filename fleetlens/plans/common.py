@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.filters import time_window
-from fleetlens.operators.ingest import metric_rows, parse_feed, syslog_rows
+from fleetlens.operators.ingest import flatten_metrics, flatten_syslog, metric_rows, parse_feed, syslog_rows
 from fleetlens.sources.tables import read_metric_docs, read_syslog_docs, read_syslog_feed, table_path
 
 # The instant the stored snapshot is evaluated at: the end of its span.
@@ -29,11 +29,15 @@ def feed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def syslog_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
-    return time_window(syslog(spark, tables), now, range_label)
+    """Flat syslog rows of the trailing range; the range test drops invalid times."""
+    docs = read_syslog_docs(spark, table_path(tables, "syslog_docs"))
+    return time_window(flatten_syslog(docs), now, range_label)
 
 
 def metrics_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
-    return time_window(metrics(spark, tables), now, range_label)
+    """Flat metric rows of the trailing range; the range test drops invalid times."""
+    docs = read_metric_docs(spark, table_path(tables, "metric_docs"))
+    return time_window(flatten_metrics(docs), now, range_label)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------
