@@ -34,10 +34,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batches written at ``path`` (without the batch id), or an empty table."""
+    """All batches written at ``path`` (without the batch id), or an empty table.
+
+    The schema is given, so a table whose batches were all empty (no data
+    files, only folders) reads as empty rather than failing inference.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def run_batches(
