@@ -28,16 +28,25 @@ def feed(spark: SparkSession, tables: str) -> DataFrame:
     return parse_feed(read_syslog_feed(spark, table_path(tables, "syslog_feed")))
 
 
+def syslog_unchecked(spark: SparkSession, tables: str) -> DataFrame:
+    """Flat syslog rows with ``ts`` null for invalid times, for callers that
+    apply a time range (which drops those rows) and so parse each time once."""
+    return flatten_syslog(read_syslog_docs(spark, table_path(tables, "syslog_docs")))
+
+
+def metrics_unchecked(spark: SparkSession, tables: str) -> DataFrame:
+    """Flat metric rows with ``ts`` null for invalid times; see ``syslog_unchecked``."""
+    return flatten_metrics(read_metric_docs(spark, table_path(tables, "metric_docs")))
+
+
 def syslog_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat syslog rows of the trailing range; the range test drops invalid times."""
-    docs = read_syslog_docs(spark, table_path(tables, "syslog_docs"))
-    return time_window(flatten_syslog(docs), now, range_label)
+    return time_window(syslog_unchecked(spark, tables), now, range_label)
 
 
 def metrics_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat metric rows of the trailing range; the range test drops invalid times."""
-    docs = read_metric_docs(spark, table_path(tables, "metric_docs"))
-    return time_window(flatten_metrics(docs), now, range_label)
+    return time_window(metrics_unchecked(spark, tables), now, range_label)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

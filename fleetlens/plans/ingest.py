@@ -11,8 +11,6 @@ from fleetlens.plans.common import (
     METRIC_ROWS_SQL,
     SYSLOG_ROWS_SQL,
     feed,
-    metrics,
-    syslog,
     with_metrics,
     with_syslog,
 )
@@ -114,16 +112,6 @@ def syslog_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, out, merge.UPSERT_COLUMNS)
 
 
-def syslog_rows_of(spark: SparkSession, tables: str) -> DataFrame:
-    """Flat syslog rows, computed without writing (for ad-hoc use)."""
-    return syslog(spark, tables)
-
-
-def metric_rows_of(spark: SparkSession, tables: str) -> DataFrame:
-    """Flat metric rows, computed without writing (for ad-hoc use)."""
-    return metrics(spark, tables)
-
-
 # Reference SQL (DuckDB) over the stored tables, for the reports above.
 
 SYSLOG_INGEST_SQL = with_syslog(

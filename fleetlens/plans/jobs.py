@@ -5,26 +5,37 @@ page's filters and an optional row limit, writes every table the page shows
 under ``out_dir`` and returns the page's one-row summary. ``limit`` caps the
 rows to the newest ``limit`` after the time and severity filters and before
 the host, keyword and message filters, as the dashboard fetches them;
-``None`` uses every row of the range.
+``None`` uses every row of the range. The fetched rows are persisted for the
+duration of the job (memory, spilling to disk), so the source is scanned and
+parsed once for all outputs; the summary is written too and returned as read
+back from storage.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import devices, health, security, syslog as page, trends
-from fleetlens.operators.filters import host_in, message_search, severity_in, time_window
-from fleetlens.operators.ranking import newest
-from fleetlens.plans.common import REPORT_NOW, metrics, syslog, with_syslog, sql_window
+from fleetlens.operators.fetch import fetch_metrics, fetch_syslog
+from fleetlens.operators.filters import host_in, message_search
+from fleetlens.plans.common import REPORT_NOW, metrics_unchecked, sql_window, syslog_unchecked, with_syslog
 from fleetlens.plans.outputs import write_table
 from fleetlens.session import scratch_path
 
 
-def _capped(rows: DataFrame, limit: int | None) -> DataFrame:
-    return rows if limit is None else newest(rows, limit).drop("rk")
+def _with_fetched(fetched: DataFrame, out_dir: str, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Persist ``fetched``, let ``write`` write the outputs and return the summary
+    it builds, write that summary to ``<out>/summary`` and return it read back."""
+    fetched = fetched.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(write(fetched), os.path.join(out_dir, "summary"))
+    finally:
+        fetched.unpersist()
+    return fetched.sparkSession.read.parquet(os.path.join(out_dir, "summary"))
 
 
 def run_ssh_failures(
@@ -40,10 +51,13 @@ def run_ssh_failures(
     Writes ``recent_failures`` (newest first) and ``top_failed_hosts``; an
     empty window writes empty tables with their full schema.
     """
-    window = _capped(time_window(rows, now, range_label), limit)
-    write_table(security.recent_failures(window), os.path.join(out_dir, "recent_failures"))
-    write_table(security.top_failed_hosts(window, k), os.path.join(out_dir, "top_failed_hosts"))
-    return security.security_summary(window)
+
+    def write(window: DataFrame) -> DataFrame:
+        write_table(security.recent_failures(window), os.path.join(out_dir, "recent_failures"))
+        write_table(security.top_failed_hosts(window, k), os.path.join(out_dir, "top_failed_hosts"))
+        return security.security_summary(window)
+
+    return _with_fetched(fetch_syslog(rows, now, range_label, None, limit), out_dir, write)
 
 
 def run_syslog_overview(
@@ -62,13 +76,16 @@ def run_syslog_overview(
     picker keeps offering hosts the current filters hide. An empty host
     choice means all hosts.
     """
-    fetched = _capped(severity_in(time_window(rows, now, range_label), preset), limit)
-    write_table(page.host_list(fetched), os.path.join(out_dir, "host_choices"))
-    chosen = message_search(host_in(fetched, hosts, empty_means_all=True), message)
-    write_table(page.severity_by_minute(chosen), os.path.join(out_dir, "severity_by_minute"))
-    write_table(page.severity_mix(chosen), os.path.join(out_dir, "severity_mix"))
-    write_table(page.event_details(chosen), os.path.join(out_dir, "event_details"))
-    return page.overview_summary(chosen)
+
+    def write(fetched: DataFrame) -> DataFrame:
+        write_table(page.host_list(fetched), os.path.join(out_dir, "host_choices"))
+        chosen = message_search(host_in(fetched, hosts, empty_means_all=True), message)
+        write_table(page.severity_by_minute(chosen), os.path.join(out_dir, "severity_by_minute"))
+        write_table(page.severity_mix(chosen), os.path.join(out_dir, "severity_mix"))
+        write_table(page.event_details(chosen), os.path.join(out_dir, "event_details"))
+        return page.overview_summary(chosen)
+
+    return _with_fetched(fetch_syslog(rows, now, range_label, preset, limit), out_dir, write)
 
 
 def run_device_overview(
@@ -82,12 +99,15 @@ def run_device_overview(
     limit: int | None = None,
 ) -> DataFrame:
     """Device page: write minute series, severity mix and details of devices."""
-    fetched = _capped(severity_in(time_window(rows, now, range_label), preset), limit)
-    chosen = message_search(devices.device_rows(fetched, keyword), message)
-    write_table(page.severity_by_minute(chosen), os.path.join(out_dir, "severity_by_minute"))
-    write_table(page.severity_mix(chosen), os.path.join(out_dir, "severity_mix"))
-    write_table(page.event_details(chosen), os.path.join(out_dir, "event_details"))
-    return devices.device_summary(chosen)
+
+    def write(fetched: DataFrame) -> DataFrame:
+        chosen = message_search(devices.device_rows(fetched, keyword), message)
+        write_table(page.severity_by_minute(chosen), os.path.join(out_dir, "severity_by_minute"))
+        write_table(page.severity_mix(chosen), os.path.join(out_dir, "severity_mix"))
+        write_table(page.event_details(chosen), os.path.join(out_dir, "event_details"))
+        return devices.device_summary(chosen)
+
+    return _with_fetched(fetch_syslog(rows, now, range_label, preset, limit), out_dir, write)
 
 
 def run_host_health(
@@ -102,13 +122,15 @@ def run_host_health(
     """Health page: write the board and the CPU and memory minute series.
 
     The series cover the chosen hosts (``None`` for all, empty for none) and
-    are written partitioned by day.
+    are written partitioned by day; the board is the job's summary table.
     """
-    window = _capped(time_window(metric_rows, now, range_label), limit)
-    board = health.host_health(window, threshold)
-    write_table(board, os.path.join(out_dir, "health_board"))
-    write_table(trends.resource_trends(window, hosts), os.path.join(out_dir, "resource_trends"), by_day="time_bucket")
-    return board
+
+    def write(window: DataFrame) -> DataFrame:
+        series = trends.resource_trends(window, hosts)
+        write_table(series, os.path.join(out_dir, "resource_trends"), by_day="time_bucket")
+        return health.host_health(window, threshold)
+
+    return _with_fetched(fetch_metrics(metric_rows, now, range_label, limit), out_dir, write)
 
 
 # Registered runs over a folder of stored tables, writing under the session's
@@ -117,7 +139,7 @@ def run_host_health(
 
 def ssh_failures_job(spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, k=10) -> DataFrame:
     """The security page as a batch job; returns its summary row."""
-    return run_ssh_failures(syslog(spark, tables), scratch_path(spark, "ssh_failures"), now, range_label, limit, k)
+    return run_ssh_failures(syslog_unchecked(spark, tables), scratch_path(spark, "ssh_failures"), now, range_label, limit, k)
 
 
 def syslog_overview_job(
@@ -125,7 +147,7 @@ def syslog_overview_job(
 ) -> DataFrame:
     """The syslog page as a batch job; returns its summary row."""
     out = scratch_path(spark, "syslog_overview")
-    return run_syslog_overview(syslog(spark, tables), out, now, range_label, preset, hosts, message, limit)
+    return run_syslog_overview(syslog_unchecked(spark, tables), out, now, range_label, preset, hosts, message, limit)
 
 
 def device_overview_job(
@@ -140,13 +162,13 @@ def device_overview_job(
 ) -> DataFrame:
     """The network-device page as a batch job; returns its summary row."""
     out = scratch_path(spark, "device_overview")
-    return run_device_overview(syslog(spark, tables), out, now, range_label, keyword, preset, message, limit)
+    return run_device_overview(syslog_unchecked(spark, tables), out, now, range_label, keyword, preset, message, limit)
 
 
 def host_health_job(spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, threshold=75.0) -> DataFrame:
     """The health page as a batch job; returns the board it wrote."""
     out = scratch_path(spark, "host_health")
-    return run_host_health(metrics(spark, tables), out, now, range_label, limit, threshold)
+    return run_host_health(metrics_unchecked(spark, tables), out, now, range_label, limit, threshold)
 
 
 # Reference SQL (DuckDB) over the stored tables, for the summaries above.

@@ -11,6 +11,7 @@ from fleetlens.plans.common import (
     REPORT_NOW,
     sql_window,
     syslog,
+    syslog_unchecked,
     syslog_window,
     with_syslog,
 )
@@ -65,7 +66,7 @@ def failures_by_minute(spark: SparkSession, tables: str, now=REPORT_NOW, range_l
 
 def failures_by_range(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
     """Failed attempts and failing hosts over each of the four trailing ranges."""
-    return security.failures_by_range(syslog(spark, tables), now)
+    return security.failures_by_range(syslog_unchecked(spark, tables), now)
 
 
 def ssh_accepted_logins(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
