@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
 from fleetlens.operators import ingest, upsert
-from fleetlens.plans.outputs import write_table
 from fleetlens.sources.tables import read_syslog_docs, stream_syslog_feed
-from fleetlens.streaming.batches import path_exists, read_batches, run_batches, write_batch
+from fleetlens.streaming.batches import fold_batches, path_exists, read_batches, run_batches, write_batch
 
 FEED_ROWS_SCHEMA = T.StructType(
     [
@@ -75,6 +74,10 @@ def feed_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, os.path.join(out_dir, "quarantine"), FEED_QUARANTINE_SCHEMA)
 
 
+# The stored documents enter the upserted table as the batch before the first.
+BASE_BATCH = -1
+
+
 def start_feed_upsert(
     spark: SparkSession,
     docs_path: str,
@@ -83,24 +86,26 @@ def start_feed_upsert(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
+    fold_every: int | None = 20,
 ) -> StreamingQuery:
     """Keep ``out_dir`` holding the current version of every syslog document.
 
-    The table starts from the stored documents (``<out>/base``, written once).
-    Each batch of usable feed lines is reduced to one version per document
-    and written to ``<out>/versions``; ``current_table`` merges the base and
-    all versions, latest arrival winning. Because that merge is idempotent
-    and order-free, replaying a batch changes nothing.
+    The table starts from the stored documents, written once as the batch
+    before the first. Each batch of usable feed lines is reduced to one
+    version per document and written as its own batch; ``current_table``
+    merges them, latest arrival winning, and every ``fold_every`` batches the
+    versions so far are merged into a fold. Because "latest wins" is
+    idempotent and order-free, replaying a batch changes nothing.
     """
-    base_path = os.path.join(out_dir, "base")
-    if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(out_dir, "batches", f"batch_id={BASE_BATCH}")):
         stored = ingest.syslog_rows(read_syslog_docs(spark, docs_path), ("ingested_at",))
-        write_table(upsert.latest_versions(upsert.stored_versions(stored)), base_path)
-    versions_path = os.path.join(out_dir, "versions")
+        write_batch(upsert.latest_versions(upsert.stored_versions(stored)), out_dir, BASE_BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = ingest.feed_rows(ingest.parse_feed(batch))
-        write_batch(upsert.latest_versions(upsert.feed_versions(lines)), versions_path, batch_id)
+        write_batch(upsert.latest_versions(upsert.feed_versions(lines)), out_dir, batch_id)
+        if fold_every and (batch_id + 1) % fold_every == 0:
+            fold_batches(spark, out_dir, VERSION_SCHEMA, upsert.latest_versions, batch_id)
 
     stream = stream_syslog_feed(spark, feed_path, max_files)
     return run_batches(stream, handle, checkpoint, available_now)
@@ -108,6 +113,4 @@ def start_feed_upsert(
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The syslog table kept by ``start_feed_upsert``: one row per document."""
-    base = read_batches(spark, os.path.join(out_dir, "base"), VERSION_SCHEMA)
-    versions = read_batches(spark, os.path.join(out_dir, "versions"), VERSION_SCHEMA)
-    return upsert.upsert(base.unionByName(versions))
+    return upsert.upsert(read_batches(spark, out_dir, VERSION_SCHEMA))

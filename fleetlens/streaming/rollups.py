@@ -1,9 +1,11 @@
 """Streaming rollups: per-minute severity counts, failures, resource means.
 
-Each rollup is a pair: ``partial`` aggregates one micro-batch (combined
-map-side before its shuffle) and ``fold`` merges all partials into the final
-table. Counts and sums fold by adding, maxima by taking the maximum, so the
-result does not depend on how lines were split into batches.
+Each rollup has three parts: ``partial`` aggregates one micro-batch
+(combined map-side before its shuffle), ``merge`` combines partials into
+partials of the same shape, and ``finish`` turns merged partials into the
+final table. Counts and sums merge by adding and maxima by taking the
+maximum, so the result does not depend on how lines were split into batches,
+and old batches can be folded together at any time.
 """
 
 from __future__ import annotations
@@ -22,16 +24,25 @@ from fleetlens.functions.times import minute_bucket
 from fleetlens.operators import ingest
 from fleetlens.operators.devices import DEVICE_KEYWORD, device_rows
 from fleetlens.sources.tables import stream_metric_docs, stream_syslog_feed
-from fleetlens.streaming.batches import read_batches, run_batches, write_batch
+from fleetlens.streaming.batches import fold_batches, read_batches, run_batches, write_batch
+
+
+def _same(df: DataFrame) -> DataFrame:
+    return df
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """A streaming aggregate: per-batch partials and their fold."""
+    """A streaming aggregate: per-batch partials, their merge and the finish."""
 
     partial: Callable[[DataFrame], DataFrame]
     schema: T.StructType
-    fold: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] = _same
+
+    def fold(self, partials: DataFrame) -> DataFrame:
+        """The final table from any set of partials."""
+        return self.finish(self.merge(partials))
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -49,18 +60,18 @@ def _severity_partial(rows: DataFrame) -> DataFrame:
     )
 
 
-def _severity_fold(partials: DataFrame) -> DataFrame:
+def _severity_merge(partials: DataFrame) -> DataFrame:
     return partials.groupBy("time_bucket", "severity_name").agg(F.sum("events").cast("long").alias("events"))
 
 
 _SEVERITY_SCHEMA = _struct(("time_bucket", T.TimestampType()), ("severity_name", T.StringType()), ("events", T.LongType()))
 
-SEVERITY_BY_MINUTE = Rollup(_severity_partial, _SEVERITY_SCHEMA, _severity_fold)
+SEVERITY_BY_MINUTE = Rollup(_severity_partial, _SEVERITY_SCHEMA, _severity_merge)
 
 
 def device_severity_by_minute(keyword: str = DEVICE_KEYWORD) -> Rollup:
     """Severity counts per minute of the hosts matching ``keyword``."""
-    return Rollup(lambda rows: _severity_partial(device_rows(rows, keyword)), _SEVERITY_SCHEMA, _severity_fold)
+    return Rollup(lambda rows: _severity_partial(device_rows(rows, keyword)), _SEVERITY_SCHEMA, _severity_merge)
 
 
 # Failed logins per host ---------------------------------------------------------
@@ -74,7 +85,7 @@ def _failures_partial(rows: DataFrame) -> DataFrame:
     )
 
 
-def _failures_fold(partials: DataFrame) -> DataFrame:
+def _failures_merge(partials: DataFrame) -> DataFrame:
     return partials.groupBy("hostname").agg(
         F.sum("failures").cast("long").alias("failures"), F.max("last_ts").alias("last_ts")
     )
@@ -83,7 +94,7 @@ def _failures_fold(partials: DataFrame) -> DataFrame:
 FAILED_LOGINS = Rollup(
     _failures_partial,
     _struct(("hostname", T.StringType()), ("failures", T.LongType()), ("last_ts", T.TimestampType())),
-    _failures_fold,
+    _failures_merge,
 )
 
 
@@ -100,18 +111,20 @@ def minute_mean(measure: str) -> Rollup:
             .agg(F.sum(measure).alias("total"), F.count(F.lit(1)).alias("samples"))
         )
 
-    def fold(partials: DataFrame) -> DataFrame:
-        grouped = partials.groupBy("time_bucket", "hostname").agg(
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("time_bucket", "hostname").agg(
             F.sum("total").alias("total"), F.sum("samples").cast("long").alias("samples")
         )
-        return grouped.select(
+
+    def finish(merged: DataFrame) -> DataFrame:
+        return merged.select(
             "time_bucket", "hostname", (F.col("total") / F.col("samples") * F.lit(100.0)).alias(measure), "samples"
         )
 
     schema = _struct(
         ("time_bucket", T.TimestampType()), ("hostname", T.StringType()), ("total", T.DoubleType()), ("samples", T.LongType())
     )
-    return Rollup(partial, schema, fold)
+    return Rollup(partial, schema, merge, finish)
 
 
 # Last seen per host ----------------------------------------------------------------
@@ -128,14 +141,18 @@ def _last_seen_partial(rows: DataFrame) -> DataFrame:
     )
 
 
-def _last_seen_fold(partials: DataFrame) -> DataFrame:
+def _last_seen_merge(partials: DataFrame) -> DataFrame:
     return partials.groupBy("hostname").agg(
         F.max("last_seen").alias("last_seen"),
-        F.max("ip_row").getField("host_ip").alias("host_ip"),
+        F.max("ip_row").alias("ip_row"),
         F.sum("samples").cast("long").alias("samples"),
     )
 
 
+def _last_seen_finish(merged: DataFrame) -> DataFrame:
+    return merged.select("hostname", "last_seen", F.col("ip_row.host_ip").alias("host_ip"), "samples")
+
+
 HOST_LAST_SEEN = Rollup(
     _last_seen_partial,
     _struct(
@@ -147,13 +164,26 @@ HOST_LAST_SEEN = Rollup(
         ),
         ("samples", T.LongType()),
     ),
-    _last_seen_fold,
+    _last_seen_merge,
+    _last_seen_finish,
 )
 
 
 # Running rollups ---------------------------------------------------------------------
 
 
+DEFAULT_FOLD_EVERY = 50
+
+
+def _writer(spark: SparkSession, rollup: Rollup, out_dir: str, rows_of, fold_every: int | None):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(rollup.partial(rows_of(batch)), out_dir, batch_id)
+        if fold_every and (batch_id + 1) % fold_every == 0:
+            fold_batches(spark, out_dir, rollup.schema, rollup.merge, batch_id)
+
+    return handle
+
+
 def start_feed_rollup(
     spark: SparkSession,
     rollup: Rollup,
@@ -162,12 +192,13 @@ def start_feed_rollup(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
+    fold_every: int | None = DEFAULT_FOLD_EVERY,
 ) -> StreamingQuery:
-    """Keep a rollup of the usable feed lines current in ``out_dir``."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rollup.partial(ingest.feed_rows(ingest.parse_feed(batch))), out_dir, batch_id)
+    """Keep a rollup of the usable feed lines current in ``out_dir``.
 
+    Every ``fold_every`` batches the partials so far are folded together.
+    """
+    handle = _writer(spark, rollup, out_dir, lambda b: ingest.feed_rows(ingest.parse_feed(b)), fold_every)
     return run_batches(stream_syslog_feed(spark, feed_path, max_files), handle, checkpoint, available_now)
 
 
@@ -179,12 +210,10 @@ def start_metrics_rollup(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
+    fold_every: int | None = DEFAULT_FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep a rollup of the arriving metric samples current in ``out_dir``."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rollup.partial(ingest.metric_rows(batch)), out_dir, batch_id)
-
+    handle = _writer(spark, rollup, out_dir, ingest.metric_rows, fold_every)
     return run_batches(stream_metric_docs(spark, docs_path, max_files=max_files), handle, checkpoint, available_now)
 
 

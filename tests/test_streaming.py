@@ -11,6 +11,7 @@ from fleetlens.operators import ingest
 from fleetlens.sources.tables import read_metric_docs, read_syslog_docs, read_syslog_feed, table_path
 from fleetlens.streaming import feed as feed_jobs
 from fleetlens.streaming import rollups
+from fleetlens.streaming.batches import latest_fold
 from tests.compare import same_rows
 
 
@@ -80,12 +81,13 @@ def test_severity_rollup_equals_batch_after_restart(spark, data_dir, workdir):
     rollup = rollups.SEVERITY_BY_MINUTE
     for i, piece in enumerate(pieces):
         _land(spark, piece, inbox, i)
-        _run(rollups.start_feed_rollup(spark, rollup, inbox, out, ck, max_files=1))
+        _run(rollups.start_feed_rollup(spark, rollup, inbox, out, ck, max_files=1, fold_every=2))
         if i == 1:
             _drop_last_commit(ck)
     got = rollups.read_rollup(spark, rollup, out).collect()
     batch = rollup.fold(rollup.partial(ingest.feed_rows(ingest.parse_feed(feed)))).collect()
     assert same_rows(got, batch)
+    assert latest_fold(spark, out) is not None
 
 
 def test_upsert_stream_equals_batch_merge(spark, data_dir, workdir):
@@ -96,9 +98,10 @@ def test_upsert_stream_equals_batch_merge(spark, data_dir, workdir):
     docs = table_path(folder, "syslog_docs")
     for i, piece in enumerate(pieces):
         _land(spark, piece, inbox, i)
-        _run(feed_jobs.start_feed_upsert(spark, docs, inbox, out, ck, max_files=1))
+        _run(feed_jobs.start_feed_upsert(spark, docs, inbox, out, ck, max_files=1, fold_every=2))
         if i == 0:
             _drop_last_commit(ck)
+    assert latest_fold(spark, out) == 1
     got = feed_jobs.current_table(spark, out).collect()
     from fleetlens.operators import upsert
 
@@ -117,3 +120,24 @@ def test_metric_rollups_equal_batch(spark, data_dir, workdir):
         _run(rollups.start_metrics_rollup(spark, rollup, table_path(folder, "metric_docs"), out, ck))
         got = rollups.read_rollup(spark, rollup, out).collect()
         assert same_rows(got, rollup.fold(rollup.partial(rows)).collect())
+
+
+def test_fold_equals_unfolded_read(spark, workdir):
+    from fleetlens.streaming.batches import fold_batches, read_batches, write_batch
+
+    rollup = rollups.FAILED_LOGINS
+    path = os.path.join(workdir, "t")
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 7)
+    for b in range(5):
+        rows = [(f"h{i % 3}", 1 + b, base + dt.timedelta(minutes=b * 10 + i)) for i in range(4)]
+        write_batch(spark.createDataFrame(rows, rollup.schema), path, b)
+    before = rollup.fold(read_batches(spark, path, rollup.schema)).collect()
+    fold_batches(spark, path, rollup.schema, rollup.merge, 2)
+    fold_batches(spark, path, rollup.schema, rollup.merge, 2)
+    assert latest_fold(spark, path) == 2
+    assert same_rows(rollup.fold(read_batches(spark, path, rollup.schema)).collect(), before)
+    fold_batches(spark, path, rollup.schema, rollup.merge, 4)
+    assert same_rows(rollup.fold(read_batches(spark, path, rollup.schema)).collect(), before)
+    assert read_batches(spark, path, rollup.schema).count() == 3
