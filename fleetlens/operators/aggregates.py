@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import RANGES
@@ -22,3 +22,20 @@ def share_of_total(count_col: str, partition: Sequence[str] = ()) -> Column:
 def widest_range(labels: Sequence[str]) -> str:
     """The label of the longest of the given trailing ranges."""
     return max(labels, key=lambda label: RANGES[label])
+
+
+def pivot_values(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-null values of a column that become pivot columns, sorted.
+
+    Only the values reach the driver, and at most Spark's own pivot bound
+    (``spark.sql.pivotMaxValues``); beyond it the long form is the answer.
+    """
+    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    values = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column).limit(limit + 1)
+    found = [r[0] for r in values.collect()]
+    if len(found) > limit:
+        raise ValueError(
+            f"more than {limit} distinct {column} values for columns; use the long form "
+            "or raise spark.sql.pivotMaxValues"
+        )
+    return found

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import contains_ci
 from fleetlens.functions.times import RANGES, minute_bucket, window_start
-from fleetlens.operators.aggregates import share_of_total, widest_range
+from fleetlens.operators.aggregates import pivot_values, share_of_total, widest_range
 from fleetlens.operators.filters import SEVERITY_NAMES, is_error, time_window
 from fleetlens.operators.ranking import newest_first, number_rows
 
@@ -79,15 +79,9 @@ def severity_pivot(rows: DataFrame, names: Sequence[str] = SEVERITY_NAMES) -> Da
     )
 
 
-def present_names(rows: DataFrame) -> list[str]:
-    """Distinct severity names present, sorted; the set of names is small."""
-    names = named(rows).select("severity_name").distinct().orderBy("severity_name")
-    return [r.severity_name for r in names.collect()]
-
-
 def severity_pivot_all_names(rows: DataFrame) -> DataFrame:
     """The minute pivot with a column for every severity name present."""
-    return severity_pivot(rows, present_names(rows))
+    return severity_pivot(rows, pivot_values(rows, "severity_name"))
 
 
 def severity_mix(rows: DataFrame) -> DataFrame:

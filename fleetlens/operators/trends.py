@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import minute_bucket
+from fleetlens.operators.aggregates import pivot_values
 from fleetlens.operators.filters import host_in
 
 MEASURES = {"cpu": "cpu_pct", "memory": "mem_used_pct"}
@@ -58,12 +59,7 @@ def resource_trends(metrics: DataFrame, hosts: Sequence[str] | None = None) -> D
     return long.where(F.col("samples") > 0)
 
 
-def hosts_present(series: DataFrame) -> list[str]:
-    """Hostnames of a series, sorted; bounded by the fleet size."""
-    return [r.hostname for r in series.select("hostname").distinct().orderBy("hostname").collect()]
-
-
 def wide_series(series: DataFrame, value_col: str) -> DataFrame:
     """A long series pivoted to one column per host present, by minute."""
-    hosts = hosts_present(series)
+    hosts = pivot_values(series, "hostname")
     return series.groupBy("time_bucket").pivot("hostname", hosts).agg(F.first(value_col))
