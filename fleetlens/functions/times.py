@@ -74,12 +74,22 @@ def window_start(now: str | dt.datetime, label: str | dt.timedelta) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(now) - length))
 
 
+def in_range(ts: Column | str, now: str | dt.datetime, label: str | dt.timedelta) -> Column:
+    """``now - range <= ts <= now`` as two plain comparisons.
+
+    On a stored timestamp column Parquet evaluates these against row-group
+    statistics and skips row groups outside the range.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return (c >= window_start(now, label)) & (c <= instant(now))
+
+
 def in_window(ts: Column | str, now: str | dt.datetime, label: str | dt.timedelta) -> Column:
-    """``now - range <= ts <= now``, false for a null time.
+    """``now - range <= ts <= now``, false for a null time, naming ``ts`` once.
 
-    Written as one distance test from the middle of the range, so ``ts``
-    appears once: when ``ts`` is computed (parsed from text), Spark evaluates
-    the parse once for the whole test instead of once per bound.
+    Written as one distance test from the middle of the range: when ``ts``
+    is computed in the same plan (parsed from document text), Spark then
+    evaluates the parse once for the whole test instead of once per bound.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     end = epoch_micros(now)

@@ -24,9 +24,13 @@ def fetch_syslog(
     range_label: str | dt.timedelta = "15m",
     severity: str | Sequence[int] | None = None,
     limit: int | None = None,
+    parsed: bool = False,
 ) -> DataFrame:
-    """Syslog rows of the range and severity preset, capped to the newest ``limit``."""
-    fetched = severity_in(time_window(rows, now, range_label), severity)
+    """Syslog rows of the range and severity preset, capped to the newest ``limit``.
+
+    ``parsed`` as in ``filters.time_window``.
+    """
+    fetched = severity_in(time_window(rows, now, range_label, parsed=parsed), severity)
     return fetched if limit is None else newest(fetched, limit).drop("rk")
 
 
@@ -35,7 +39,8 @@ def fetch_metrics(
     now: str | dt.datetime,
     range_label: str | dt.timedelta = "15m",
     limit: int | None = None,
+    parsed: bool = False,
 ) -> DataFrame:
     """Metric samples of the range, capped to the newest ``limit``."""
-    fetched = time_window(rows, now, range_label)
+    fetched = time_window(rows, now, range_label, parsed=parsed)
     return fetched if limit is None else newest(fetched, limit).drop("rk")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import search_regex
-from fleetlens.functions.times import in_window
+from fleetlens.functions.times import in_range, in_window
 
 # Severity presets: syslog codes 0 (Emergency) to 7 (Debug), lower is more
 # severe. 'critical' and 'errors' are the same set under two names.
@@ -52,10 +52,20 @@ def severity_codes(preset: str | Sequence[int] | None) -> list[int] | None:
 
 
 def time_window(
-    df: DataFrame, now: str | dt.datetime, range_label: str | dt.timedelta = "24h", col: str = "ts"
+    df: DataFrame,
+    now: str | dt.datetime,
+    range_label: str | dt.timedelta = "24h",
+    col: str = "ts",
+    parsed: bool = False,
 ) -> DataFrame:
-    """Rows with ``now - range <= ts <= now``; later rows drop out."""
-    return df.where(in_window(col, now, range_label))
+    """Rows with ``now - range <= ts <= now``; later rows and null times drop out.
+
+    For a stored timestamp the test is two comparisons Parquet can push
+    down. Pass ``parsed=True`` when ``ts`` is parsed from document text in
+    the same plan, so the parse runs once per row for the whole test.
+    """
+    test = in_window(col, now, range_label) if parsed else in_range(col, now, range_label)
+    return df.where(test)
 
 
 def severity_in(df: DataFrame, preset: str | Sequence[int] | None) -> DataFrame:

@@ -65,7 +65,7 @@ def failures_by_minute(rows: DataFrame) -> DataFrame:
 
 
 def failures_by_range(
-    rows: DataFrame, now: str | dt.datetime, labels: Sequence[str] = tuple(RANGES)
+    rows: DataFrame, now: str | dt.datetime, labels: Sequence[str] = tuple(RANGES), parsed: bool = False
 ) -> DataFrame:
     """Failures and failing hosts in each trailing range ending at ``now``.
 
@@ -74,7 +74,7 @@ def failures_by_range(
     host counts in a range when its newest failure lies inside it.
     """
     labels = list(labels)
-    window = time_window(failures(rows), now, widest_range(labels))
+    window = time_window(failures(rows), now, widest_range(labels), parsed=parsed)
     starts = [window_start(now, label) for label in labels]
     per_host = window.groupBy("hostname").agg(
         F.max("ts").alias("newest"),

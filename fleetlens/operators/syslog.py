@@ -37,11 +37,11 @@ def counts_with_hosts(rows: DataFrame) -> DataFrame:
 
 
 def counts_by_range(
-    rows: DataFrame, now: str | dt.datetime, labels: Sequence[str] = tuple(RANGES)
+    rows: DataFrame, now: str | dt.datetime, labels: Sequence[str] = tuple(RANGES), parsed: bool = False
 ) -> DataFrame:
     """Total and error rows in each trailing range, from one aggregation."""
     labels = list(labels)
-    window = time_window(rows, now, widest_range(labels))
+    window = time_window(rows, now, widest_range(labels), parsed=parsed)
     aggs = []
     for i, label in enumerate(labels):
         inside = F.col("ts") >= window_start(now, label)

@@ -41,12 +41,12 @@ def metrics_unchecked(spark: SparkSession, tables: str) -> DataFrame:
 
 def syslog_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat syslog rows of the trailing range; the range test drops invalid times."""
-    return time_window(syslog_unchecked(spark, tables), now, range_label)
+    return time_window(syslog_unchecked(spark, tables), now, range_label, parsed=True)
 
 
 def metrics_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat metric rows of the trailing range; the range test drops invalid times."""
-    return time_window(metrics_unchecked(spark, tables), now, range_label)
+    return time_window(metrics_unchecked(spark, tables), now, range_label, parsed=True)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

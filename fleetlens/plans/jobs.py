@@ -5,7 +5,8 @@ page's filters and an optional row limit, writes every table the page shows
 under ``out_dir`` and returns the page's one-row summary. ``limit`` caps the
 rows to the newest ``limit`` after the time and severity filters and before
 the host, keyword and message filters, as the dashboard fetches them;
-``None`` uses every row of the range. The fetched rows are persisted for the
+``None`` uses every row of the range. ``parsed`` is as in
+``filters.time_window``. The fetched rows are persisted for the
 duration of the job (memory, spilling to disk), so the source is scanned and
 parsed once for all outputs; the summary is written too and returned as read
 back from storage.
@@ -45,6 +46,7 @@ def run_ssh_failures(
     range_label="24h",
     limit: int | None = None,
     k: int = 10,
+    parsed: bool = False,
 ) -> DataFrame:
     """Security page: write the recent-failure list and the top-k hosts.
 
@@ -57,7 +59,7 @@ def run_ssh_failures(
         write_table(security.top_failed_hosts(window, k), os.path.join(out_dir, "top_failed_hosts"))
         return security.security_summary(window)
 
-    return _with_fetched(fetch_syslog(rows, now, range_label, None, limit), out_dir, write)
+    return _with_fetched(fetch_syslog(rows, now, range_label, None, limit, parsed), out_dir, write)
 
 
 def run_syslog_overview(
@@ -69,6 +71,7 @@ def run_syslog_overview(
     hosts: Sequence[str] | None = None,
     message: str | None = None,
     limit: int | None = None,
+    parsed: bool = False,
 ) -> DataFrame:
     """Syslog page: write host choices, minute series, severity mix and details.
 
@@ -85,7 +88,7 @@ def run_syslog_overview(
         write_table(page.event_details(chosen), os.path.join(out_dir, "event_details"))
         return page.overview_summary(chosen)
 
-    return _with_fetched(fetch_syslog(rows, now, range_label, preset, limit), out_dir, write)
+    return _with_fetched(fetch_syslog(rows, now, range_label, preset, limit, parsed), out_dir, write)
 
 
 def run_device_overview(
@@ -97,6 +100,7 @@ def run_device_overview(
     preset: str | Sequence[int] | None = None,
     message: str | None = None,
     limit: int | None = None,
+    parsed: bool = False,
 ) -> DataFrame:
     """Device page: write minute series, severity mix and details of devices."""
 
@@ -107,7 +111,7 @@ def run_device_overview(
         write_table(page.event_details(chosen), os.path.join(out_dir, "event_details"))
         return devices.device_summary(chosen)
 
-    return _with_fetched(fetch_syslog(rows, now, range_label, preset, limit), out_dir, write)
+    return _with_fetched(fetch_syslog(rows, now, range_label, preset, limit, parsed), out_dir, write)
 
 
 def run_host_health(
@@ -118,6 +122,7 @@ def run_host_health(
     limit: int | None = None,
     threshold: float = health.DEFAULT_THRESHOLD,
     hosts: Sequence[str] | None = None,
+    parsed: bool = False,
 ) -> DataFrame:
     """Health page: write the board and the CPU and memory minute series.
 
@@ -130,7 +135,7 @@ def run_host_health(
         write_table(series, os.path.join(out_dir, "resource_trends"), by_day="time_bucket")
         return health.host_health(window, threshold)
 
-    return _with_fetched(fetch_metrics(metric_rows, now, range_label, limit), out_dir, write)
+    return _with_fetched(fetch_metrics(metric_rows, now, range_label, limit, parsed), out_dir, write)
 
 
 # Registered runs over a folder of stored tables, writing under the session's
@@ -139,7 +144,7 @@ def run_host_health(
 
 def ssh_failures_job(spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, k=10) -> DataFrame:
     """The security page as a batch job; returns its summary row."""
-    return run_ssh_failures(syslog_unchecked(spark, tables), scratch_path(spark, "ssh_failures"), now, range_label, limit, k)
+    return run_ssh_failures(syslog_unchecked(spark, tables), scratch_path(spark, "ssh_failures"), now, range_label, limit, k, parsed=True)
 
 
 def syslog_overview_job(
@@ -147,7 +152,7 @@ def syslog_overview_job(
 ) -> DataFrame:
     """The syslog page as a batch job; returns its summary row."""
     out = scratch_path(spark, "syslog_overview")
-    return run_syslog_overview(syslog_unchecked(spark, tables), out, now, range_label, preset, hosts, message, limit)
+    return run_syslog_overview(syslog_unchecked(spark, tables), out, now, range_label, preset, hosts, message, limit, parsed=True)
 
 
 def device_overview_job(
@@ -162,13 +167,13 @@ def device_overview_job(
 ) -> DataFrame:
     """The network-device page as a batch job; returns its summary row."""
     out = scratch_path(spark, "device_overview")
-    return run_device_overview(syslog_unchecked(spark, tables), out, now, range_label, keyword, preset, message, limit)
+    return run_device_overview(syslog_unchecked(spark, tables), out, now, range_label, keyword, preset, message, limit, parsed=True)
 
 
 def host_health_job(spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, threshold=75.0) -> DataFrame:
     """The health page as a batch job; returns the board it wrote."""
     out = scratch_path(spark, "host_health")
-    return run_host_health(metrics_unchecked(spark, tables), out, now, range_label, limit, threshold)
+    return run_host_health(metrics_unchecked(spark, tables), out, now, range_label, limit, threshold, parsed=True)
 
 
 # Reference SQL (DuckDB) over the stored tables, for the summaries above.

@@ -37,7 +37,7 @@ def syslog_counts(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=
 
 def syslog_counts_by_range(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
     """Total and error events for each of the four trailing ranges."""
-    return page.counts_by_range(syslog_unchecked(spark, tables), now)
+    return page.counts_by_range(syslog_unchecked(spark, tables), now, parsed=True)
 
 
 def syslog_newest_n(

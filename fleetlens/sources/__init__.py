@@ -1,6 +1,9 @@
 """Readers for the stored document tables and the raw syslog feed."""
 
 from fleetlens.sources.tables import (
+    read_flat,
+    read_flat_metrics,
+    read_flat_syslog,
     read_metric_docs,
     read_metric_json,
     read_syslog_docs,
@@ -12,6 +15,9 @@ from fleetlens.sources.tables import (
 )
 
 __all__ = [
+    "read_flat",
+    "read_flat_metrics",
+    "read_flat_syslog",
     "read_metric_docs",
     "read_metric_json",
     "read_syslog_docs",

@@ -8,12 +8,15 @@ and re-index copies are kept: nothing here removes rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens import schemas
+from fleetlens.functions.times import epoch_micros, range_length
 
 SYSLOG_INDICES = "syslog-*"
 METRIC_INDICES = "metricbeat-*"
@@ -56,6 +59,42 @@ def read_syslog_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SYSLOG_FEED).parquet(path)
 
 
+def _day(micros: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=micros // 86_400_000_000)
+
+
+def read_flat(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    now: str | dt.datetime | None = None,
+    range_label: str | dt.timedelta | None = None,
+) -> DataFrame:
+    """A flat table written by ingestion, partitioned by the UTC ``day`` of ``ts``.
+
+    With ``now`` and ``range_label``, only the day partitions the trailing
+    range touches are listed and read; the exact time test is left to the
+    caller (``operators.filters.time_window``).
+    """
+    full = T.StructType([*schema.fields, T.StructField("day", T.DateType())])
+    df = spark.read.schema(full).parquet(path)
+    if now is not None:
+        end = epoch_micros(now)
+        start = end - range_length(range_label or "15m") // dt.timedelta(microseconds=1)
+        df = df.where(F.col("day").between(F.lit(_day(start)), F.lit(_day(end))))
+    return df.select(*schema.fieldNames())
+
+
+def read_flat_syslog(spark: SparkSession, path: str, now=None, range_label=None) -> DataFrame:
+    """The flat syslog table written by ingestion, pruned to a range's days."""
+    return read_flat(spark, path, schemas.SYSLOG_ROWS, now, range_label)
+
+
+def read_flat_metrics(spark: SparkSession, path: str, now=None, range_label=None) -> DataFrame:
+    """The flat metrics table written by ingestion, pruned to a range's days."""
+    return read_flat(spark, path, schemas.METRIC_ROWS, now, range_label)
+
+
 def _json_docs(spark: SparkSession, path: str, body_schema, fields: list) -> DataFrame:
     """Newline-delimited JSON documents in the stored-table layout.
 

@@ -8,11 +8,13 @@ from fleetlens.plans import health, ingest, security, syslog_page
 from fleetlens.plans.common import REPORT_NOW
 from fleetlens.operators.filters import time_window
 from fleetlens.operators.ingest import SYSLOG_COLUMNS
-from fleetlens.sources.tables import table_path
+from fleetlens.plans.common import syslog_window
+from fleetlens.sources.tables import read_flat_syslog, table_path
+from tests.compare import same_rows
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
 def test_reports_run_without_python_udfs(spark, data_dir):
@@ -25,19 +27,21 @@ def test_reports_run_without_python_udfs(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     text = plan(security.failures_by_host(spark, folder))
-    assert "ReadSchema" in text or "FileScan" in text
-    scan = [line for line in text.splitlines() if "FileScan" in line][0]
-    assert "severity" not in scan and "ingested_at" not in scan
+    read = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
+    assert len(read) == 1
+    assert "severity" not in read[0] and "ingested_at" not in read[0] and "ip:" not in read[0]
 
 
-def test_flat_table_prunes_days(spark, data_dir, workdir):
-    folder = os.path.join(data_dir, "sf0.001")
+def test_flat_table_prunes_days_and_matches_documents(spark, data_dir, workdir):
+    folder = os.path.join(data_dir, "sf0.01")
     paths = ingest.ingest_syslog(spark, table_path(folder, "syslog_docs"), workdir)
-    flat = spark.read.parquet(paths["rows"])
-    windowed = time_window(flat.where(flat.day >= "2026-03-07"), REPORT_NOW, "24h").select(*SYSLOG_COLUMNS)
-    text = plan(windowed)
-    assert "PartitionFilters: [isnotnull(day" in text
-    assert "PushedFilters" in text
+    for label in ("1h", "24h"):
+        flat = time_window(read_flat_syslog(spark, paths["rows"], REPORT_NOW, label), REPORT_NOW, label)
+        text = plan(flat)
+        assert "PartitionFilters: [isnotnull(day" in text
+        assert "GreaterThanOrEqual(ts," in text and "LessThanOrEqual(ts," in text
+        direct = syslog_window(spark, folder, REPORT_NOW, label)
+        assert same_rows(flat.collect(), direct.select(*SYSLOG_COLUMNS).collect())
 
 
 def test_capped_reads_use_bounded_top_n(spark, data_dir):
