@@ -10,7 +10,10 @@ from fleetlens.functions.text import (
 )
 from fleetlens.functions.times import (
     RANGES,
+    epoch_micros,
     hour_bucket,
+    in_range,
+    in_window,
     instant,
     minute_bucket,
     parse_iso_instant,
@@ -23,9 +26,12 @@ __all__ = [
     "RANGES",
     "accepted_login",
     "contains_ci",
+    "epoch_micros",
     "failed_password",
     "format_last_seen",
     "hour_bucket",
+    "in_range",
+    "in_window",
     "instant",
     "minute_bucket",
     "normalize_ip",
