@@ -12,7 +12,11 @@ from fleetlens.operators.filters import (
     message_search,
     severity_in,
 )
+from fleetlens.operators.filters import time_window
 from fleetlens.operators.ranking import newest
+from fleetlens.plans.ingest import ingest_syslog
+from fleetlens.session import scratch_path
+from fleetlens.sources.tables import read_flat_syslog, table_path
 from fleetlens.plans.common import (
     DEFAULT_RANGE,
     REPORT_NOW,
@@ -35,6 +39,20 @@ def syslog_counts(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=
     return page.counts(syslog_window(spark, tables, now, range_label))
 
 
+def syslog_counts_from_flat(
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE
+) -> DataFrame:
+    """The headline counts from the flat table that ingestion writes.
+
+    Runs the syslog ingestion job into a fresh folder, then reads back only
+    the day partitions the range touches, with the exact range test pushed to
+    Parquet: the path repeated reports take once documents are ingested.
+    """
+    out = ingest_syslog(spark, table_path(tables, "syslog_docs"), scratch_path(spark, "syslog_flat"))
+    flat = read_flat_syslog(spark, out["rows"], now, range_label)
+    return page.counts(time_window(flat, now, range_label))
+
+
 def syslog_counts_by_range(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
     """Total and error events for each of the four trailing ranges."""
     return page.counts_by_range(syslog_unchecked(spark, tables), now, parsed=True)
@@ -150,6 +168,8 @@ _ERR = "coalesce(severity_code <= 3, false)"
 
 SYSLOG_COUNTS_SQL = with_syslog(f"SELECT count(*) AS total, count_if({_ERR}) AS errors FROM s WHERE {_W}")
 
+SYSLOG_COUNTS_FROM_FLAT_SQL = SYSLOG_COUNTS_SQL
+
 SYSLOG_COUNTS_BY_RANGE_SQL = with_syslog(f"""
 SELECT r.label AS range_label, count(s.ts) AS total, count_if(coalesce(s.severity_code <= 3, false)) AS errors
 FROM (VALUES ('15m', 900), ('1h', 3600), ('6h', 21600), ('24h', 86400)) r(label, secs)

@@ -28,6 +28,7 @@ CASES = [
     (security, "approx_top_failed_hosts", "APPROX_TOP_FAILED_HOSTS_SQL"),
     (syslog_page, "syslog_counts", "SYSLOG_COUNTS_SQL"),
     (syslog_page, "syslog_counts_by_range", "SYSLOG_COUNTS_BY_RANGE_SQL"),
+    (syslog_page, "syslog_counts_from_flat", "SYSLOG_COUNTS_FROM_FLAT_SQL"),
     (syslog_page, "syslog_newest_n", "SYSLOG_NEWEST_N_SQL"),
     (syslog_page, "syslog_counts_capped", "SYSLOG_COUNTS_CAPPED_SQL"),
     (syslog_page, "syslog_window_scan", "SYSLOG_WINDOW_SCAN_SQL"),
