@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import checkpointed
 
+# ``monotonically_increasing_id`` puts the partition index above bit 33 and
+# the row's place within its partition in the low 33 bits.
+_LOW_BITS = (1 << 33) - 1
+
+
 def newest_first() -> list[Column]:
     """Newest first; ties go to the larger document id, then the larger index."""
     return [F.col("ts").desc(), F.col("doc_id").desc(), F.col("index_name").desc()]
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def take_first(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rk") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n in ``rank_col``.

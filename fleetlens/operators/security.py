@@ -18,6 +18,7 @@ from fleetlens.operators.aggregates import widest_range
 from fleetlens.operators.filters import time_window
 from fleetlens.operators.ranking import newest_first, number_rows, take_first
 
+
 def by_failures() -> list:
     """Most failures first; ties by hostname ascending (code-point order)."""
     return [F.col("failures").desc(), F.col("hostname").asc()]
