@@ -80,7 +80,11 @@ def severity_pivot(rows: DataFrame, names: Sequence[str] = SEVERITY_NAMES) -> Da
 
 
 def severity_pivot_all_names(rows: DataFrame) -> DataFrame:
-    """The minute pivot with a column for every severity name present."""
+    """The minute pivot with a column for every severity name present.
+
+    Names differing only in letter case ('Error', 'error') are separate
+    columns; write such a table with ``spark.sql.caseSensitive`` on.
+    """
     return severity_pivot(rows, pivot_values(rows, "severity_name"))
 
 

@@ -60,6 +60,10 @@ def resource_trends(metrics: DataFrame, hosts: Sequence[str] | None = None) -> D
 
 
 def wide_series(series: DataFrame, value_col: str) -> DataFrame:
-    """A long series pivoted to one column per host present, by minute."""
+    """A long series pivoted to one column per host present, by minute.
+
+    Hostnames differing only in letter case become separate columns; write
+    such a table with ``spark.sql.caseSensitive`` on, or keep the long form.
+    """
     hosts = pivot_values(series, "hostname")
     return series.groupBy("time_bucket").pivot("hostname", hosts).agg(F.first(value_col))
