@@ -45,3 +45,27 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         assert same_rows(build(metrics).collect(), build(metrics.repartition(7)).collect())
     for build in (page.event_details, security.recent_failures, page.host_list):
         assert same_rows(build(rows).collect(), build(rows.repartition(5, "hostname")).collect())
+
+
+def _cells(wide, key: str, skip_zero: bool):
+    out = []
+    for row in wide.collect():
+        d = row.asDict()
+        for name, value in d.items():
+            if name == key or value is None or (skip_zero and value == 0):
+                continue
+            out.append((d[key], name, value))
+    return out
+
+
+def test_wide_views_hold_exactly_the_long_series(spark, data_dir):
+    from fleetlens.plans import health, syslog_page
+
+    folder = os.path.join(data_dir, "sf0.01")
+    wide = health.cpu_trend_wide_all_hosts(spark, folder)
+    long = health.cpu_trend(spark, folder).select("time_bucket", "hostname", "cpu_pct").collect()
+    assert same_rows(_cells(wide, "time_bucket", skip_zero=False), long)
+
+    wide = syslog_page.syslog_severity_pivot_all_names(spark, folder)
+    long = syslog_page.syslog_severity_by_minute(spark, folder).collect()
+    assert same_rows(_cells(wide, "time_bucket", skip_zero=True), long)
