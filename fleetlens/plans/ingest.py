@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fleetlens import schemas
+from fleetlens.functions.times import utc_day
 from fleetlens.operators import ingest, upsert as merge
 from fleetlens.plans.common import (
     METRIC_ROWS_SQL,
@@ -16,40 +20,108 @@ from fleetlens.plans.common import (
 )
 from fleetlens.plans.outputs import read_table, write_table
 from fleetlens.session import scratch_path
-from fleetlens.sources.tables import read_metric_docs, read_syslog_docs, read_syslog_feed, table_path
+from fleetlens.sources.tables import path_exists, read_metric_docs, read_syslog_docs, read_syslog_feed, table_path
 
 
-# Jobs: read stored documents, write the flat table and its quarantine ----------
+# Jobs: read stored documents once, write the flat table and its quarantine ------
+#
+# Each job scans its source once and writes one table partitioned by
+# ``status`` ('ok' or 'quarantine') and the UTC ``day`` of the parsed time;
+# the flat table is the ``status=ok`` folder and the quarantine the
+# ``status=quarantine`` folder, each readable on its own.
+
+OK, QUARANTINE = "ok", "quarantine"
+
+
+def _write_split(rows: DataFrame, bad, path: str) -> dict[str, str]:
+    """Write ``rows`` once, partitioned by status (``bad`` marks quarantine) and day."""
+    marked = rows.withColumn("status", F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(OK)))
+    marked.withColumn("day", utc_day("ts")).write.mode("overwrite").partitionBy("status", "day").parquet(path)
+    return {"rows": os.path.join(path, f"status={OK}"), "quarantine": os.path.join(path, f"status={QUARANTINE}")}
+
+
+def _read_part(spark: SparkSession, path: str, columns: list) -> DataFrame:
+    """One status folder of a split table with the given columns (name, type)."""
+    schema = T.StructType([T.StructField(name, dtype) for name, dtype in columns])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def ingest_syslog(spark: SparkSession, docs_path: str, out_dir: str) -> dict[str, str]:
-    """Flatten every ``syslog-*`` document into ``<out>/syslog`` (by day) and
-    set rows with an invalid time aside in ``<out>/syslog_quarantine``."""
-    docs = read_syslog_docs(spark, docs_path)
-    paths = {"rows": os.path.join(out_dir, "syslog"), "quarantine": os.path.join(out_dir, "syslog_quarantine")}
-    write_table(ingest.syslog_rows(docs), paths["rows"], by_day="ts")
-    write_table(ingest.quarantine(docs), paths["quarantine"])
-    return paths
+    """Flatten every ``syslog-*`` document in one pass into ``<out>/syslog``:
+    usable rows under ``status=ok``, rows with an invalid time under
+    ``status=quarantine``."""
+    flat = ingest.flatten_syslog(read_syslog_docs(spark, docs_path), ("ingested_at", "at_timestamp"))
+    return _write_split(flat, F.col("ts").isNull(), os.path.join(out_dir, "syslog"))
 
 
 def ingest_metrics(spark: SparkSession, docs_path: str, out_dir: str) -> dict[str, str]:
-    """Flatten every ``metricbeat-*`` sample into ``<out>/metrics`` (by day) and
-    set rows with an invalid time aside in ``<out>/metrics_quarantine``."""
-    docs = read_metric_docs(spark, docs_path)
-    paths = {"rows": os.path.join(out_dir, "metrics"), "quarantine": os.path.join(out_dir, "metrics_quarantine")}
-    write_table(ingest.metric_rows(docs), paths["rows"], by_day="ts")
-    write_table(ingest.quarantine(docs), paths["quarantine"])
-    return paths
+    """Flatten every ``metricbeat-*`` sample in one pass into ``<out>/metrics``,
+    split into usable rows and quarantine as ``ingest_syslog`` does."""
+    flat = ingest.flatten_metrics(read_metric_docs(spark, docs_path), ("ingested_at", "at_timestamp"))
+    return _write_split(flat, F.col("ts").isNull(), os.path.join(out_dir, "metrics"))
 
 
 def ingest_feed(spark: SparkSession, feed_path: str, out_dir: str) -> dict[str, str]:
-    """Parse raw feed lines into ``<out>/feed_rows`` (by day) and write unusable
-    lines with their reason to ``<out>/feed_quarantine``."""
+    """Parse raw feed lines in one pass into ``<out>/feed``: usable lines under
+    ``status=ok``, unusable ones with their reason under ``status=quarantine``."""
     parsed = ingest.parse_feed(read_syslog_feed(spark, feed_path))
-    paths = {"rows": os.path.join(out_dir, "feed_rows"), "quarantine": os.path.join(out_dir, "feed_quarantine")}
-    write_table(ingest.feed_rows(parsed), paths["rows"], by_day="ts")
-    write_table(ingest.feed_quarantine(parsed), paths["quarantine"])
-    return paths
+    return _write_split(parsed, F.col("reason").isNotNull(), os.path.join(out_dir, "feed"))
+
+
+def _types(schema: T.StructType, names: list[str]) -> list:
+    return [(n, schema[n].dataType) for n in names]
+
+
+_SYSLOG_TYPES = _types(schemas.SYSLOG_ROWS, ingest.SYSLOG_COLUMNS)
+_METRIC_TYPES = _types(schemas.METRIC_ROWS, ingest.METRIC_COLUMNS)
+_QUARANTINE_TYPES = [
+    ("doc_id", T.LongType()),
+    ("index_name", T.StringType()),
+    ("ingested_at", T.TimestampType()),
+    ("at_timestamp", T.StringType()),
+    ("hostname", T.StringType()),
+]
+_FEED_TYPES = [
+    ("line_id", T.LongType()),
+    ("received_at", T.TimestampType()),
+    ("doc_id", T.LongType()),
+    ("index_name", T.StringType()),
+    *_types(schemas.SYSLOG_ROWS, ["ts", "hostname", "host_ip", "severity_code", "severity_name", "message"]),
+]
+_FEED_QUARANTINE_TYPES = [
+    ("line_id", T.LongType()),
+    ("received_at", T.TimestampType()),
+    ("doc_id", T.LongType()),
+    ("body", T.StringType()),
+    ("reason", T.StringType()),
+]
+
+
+def read_ingested_syslog(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The flat syslog rows written by ``ingest_syslog``."""
+    return _read_part(spark, paths["rows"], _SYSLOG_TYPES)
+
+
+def read_ingested_metrics(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The flat metric rows written by ``ingest_metrics``."""
+    return _read_part(spark, paths["rows"], _METRIC_TYPES)
+
+
+def read_quarantined(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The documents ``ingest_syslog`` or ``ingest_metrics`` set aside."""
+    return _read_part(spark, paths["quarantine"], _QUARANTINE_TYPES).withColumnRenamed("at_timestamp", "raw_time")
+
+
+def read_ingested_feed(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The usable feed lines written by ``ingest_feed``."""
+    return _read_part(spark, paths["rows"], _FEED_TYPES)
+
+
+def read_feed_quarantine(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The unusable feed lines written by ``ingest_feed``."""
+    return _read_part(spark, paths["quarantine"], _FEED_QUARANTINE_TYPES)
 
 
 def upsert_syslog(spark: SparkSession, docs_path: str, feed_path: str, out_path: str) -> str:
@@ -71,7 +143,7 @@ def upsert_syslog(spark: SparkSession, docs_path: str, feed_path: str, out_path:
 def syslog_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Run the syslog ingestion job and return the flat table it wrote."""
     out = ingest_syslog(spark, table_path(tables, "syslog_docs"), scratch_path(spark, "syslog_ingest"))
-    return read_table(spark, out["rows"], ingest.SYSLOG_COLUMNS)
+    return read_ingested_syslog(spark, out)
 
 
 def syslog_quarantine(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,7 +154,7 @@ def syslog_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 def metrics_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Run the metrics ingestion job and return the flat table it wrote."""
     out = ingest_metrics(spark, table_path(tables, "metric_docs"), scratch_path(spark, "metrics_ingest"))
-    return read_table(spark, out["rows"], ingest.METRIC_COLUMNS)
+    return read_ingested_metrics(spark, out)
 
 
 def metrics_quarantine(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +165,7 @@ def metrics_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 def feed_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Run the feed parsing job and return the flat rows it wrote."""
     out = ingest_feed(spark, table_path(tables, "syslog_feed"), scratch_path(spark, "feed_ingest"))
-    return read_table(spark, out["rows"], ingest.FEED_COLUMNS)
+    return read_ingested_feed(spark, out)
 
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:

@@ -121,12 +121,23 @@ def read_metric_json(spark: SparkSession, path: str) -> DataFrame:
     return _json_docs(spark, path, schemas.METRIC_BODY, ["host", "system"])
 
 
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` on the cluster's file system."""
+    fs, hpath = filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file rather than a folder of files."""
     try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = filesystem(spark, path)
         return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
     except Exception:
         return os.path.isfile(path)

@@ -24,19 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COLUMN = "batch_id"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from fleetlens.sources.tables import filesystem, path_exists
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything was written at ``path``."""
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+BATCH_COLUMN = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -55,7 +45,7 @@ def latest_fold(spark: SparkSession, path: str, before: int | None = None) -> in
     folds = os.path.join(path, "folds")
     if not path_exists(spark, folds):
         return None
-    fs, hpath = _fs(spark, folds)
+    fs, hpath = filesystem(spark, folds)
     best = None
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()

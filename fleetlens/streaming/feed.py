@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
 from fleetlens.operators import ingest, upsert
-from fleetlens.sources.tables import read_syslog_docs, stream_syslog_feed
-from fleetlens.streaming.batches import fold_batches, path_exists, read_batches, run_batches, write_batch
+from fleetlens.sources.tables import path_exists, read_syslog_docs, stream_syslog_feed
+from fleetlens.streaming.batches import fold_batches, read_batches, run_batches, write_batch
 
 FEED_ROWS_SCHEMA = T.StructType(
     [

@@ -96,3 +96,28 @@ def test_stream_without_bad_lines_reads_empty_quarantine(spark, data_dir, workdi
     q.awaitTermination()
     assert feed_jobs.feed_ingest_quarantine(spark, out).count() == 0
     assert feed_jobs.feed_ingest_rows(spark, out).count() == good.count()
+
+
+def test_one_pass_ingest_splits_rows_and_quarantine(spark, data_dir, workdir):
+    from fleetlens.plans import ingest as jobs_ingest
+    from fleetlens.sources.tables import read_metric_docs, read_syslog_docs, read_syslog_feed, table_path
+
+    folder = os.path.join(data_dir, "odd")
+    from tests.compare import same_rows
+
+    docs = read_syslog_docs(spark, table_path(folder, "syslog_docs"))
+    paths = jobs_ingest.ingest_syslog(spark, table_path(folder, "syslog_docs"), os.path.join(workdir, "s"))
+    rows, bad = jobs_ingest.read_ingested_syslog(spark, paths), jobs_ingest.read_quarantined(spark, paths)
+    assert same_rows(rows.collect(), ingest.syslog_rows(docs).collect())
+    assert same_rows(bad.collect(), ingest.quarantine(docs).collect())
+    assert rows.count() + bad.count() == docs.count()
+
+    samples = read_metric_docs(spark, table_path(folder, "metric_docs"))
+    paths = jobs_ingest.ingest_metrics(spark, table_path(folder, "metric_docs"), os.path.join(workdir, "m"))
+    assert same_rows(jobs_ingest.read_quarantined(spark, paths).collect(), ingest.quarantine(samples).collect())
+    assert same_rows(jobs_ingest.read_ingested_metrics(spark, paths).collect(), ingest.metric_rows(samples).collect())
+
+    parsed = ingest.parse_feed(read_syslog_feed(spark, table_path(folder, "syslog_feed")))
+    paths = jobs_ingest.ingest_feed(spark, table_path(folder, "syslog_feed"), os.path.join(workdir, "f"))
+    assert same_rows(jobs_ingest.read_feed_quarantine(spark, paths).collect(), ingest.feed_quarantine(parsed).collect())
+    assert same_rows(jobs_ingest.read_ingested_feed(spark, paths).collect(), ingest.feed_rows(parsed).collect())
