@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,16 +47,20 @@ def number_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rk") ->
     Rows equal in every ordering column (such as copies of one document) get
     consecutive positions in an arbitrary order among themselves. Each row
     first gets a unique tag so that even a group of equal rows holding a
-    large share of the data is split across range partitions. The sorted
-    rows are checkpointed to the session's checkpoint folder so both passes
-    (counting and numbering) see the same partitioning, also after a task is
-    retried. The table of per-partition counts has one row per partition and
-    is broadcast.
+    large share of the data is split across range partitions. The tagged
+    rows are persisted while they are sorted, so the range sampling and the
+    sort read the input once. The sorted rows are checkpointed to the
+    session's checkpoint folder so both later passes (counting and numbering)
+    see the same partitioning, also after a task is retried. The table of
+    per-partition counts has one row per partition and is broadcast.
     """
     spark: SparkSession = df.sparkSession
-    tagged = df.withColumn("_tag", F.monotonically_increasing_id())
-    ordered = tagged.orderBy(*order, F.col("_tag")).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = checkpointed(spark, ordered)
+    tagged = df.withColumn("_tag", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = tagged.orderBy(*order, F.col("_tag")).withColumn("_pos", F.monotonically_increasing_id())
+        ordered = checkpointed(spark, ordered)
+    finally:
+        tagged.unpersist()
     part = F.shiftright(F.col("_pos"), 33)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

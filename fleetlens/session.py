@@ -8,8 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "fleetlens", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no web UI."""
+def build_session(
+    master: str | None = None,
+    app_name: str = "fleetlens",
+    shuffle_partitions: int | None = None,
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no web UI.
+
+    ``conf`` adds settings; those fixed at start-up (such as
+    ``spark.driver.memory`` in local mode) apply only to the first session
+    of the process.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -23,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "fleetlens", shuffl
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
