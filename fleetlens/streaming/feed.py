@@ -74,10 +74,6 @@ def feed_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, os.path.join(out_dir, "quarantine"), FEED_QUARANTINE_SCHEMA)
 
 
-# The stored documents enter the upserted table as the batch before the first.
-BASE_BATCH = -1
-
-
 def start_feed_upsert(
     spark: SparkSession,
     docs_path: str,
@@ -90,22 +86,26 @@ def start_feed_upsert(
 ) -> StreamingQuery:
     """Keep ``out_dir`` holding the current version of every syslog document.
 
-    The table starts from the stored documents, written once as the batch
-    before the first. Each batch of usable feed lines is reduced to one
-    version per document and written as its own batch; ``current_table``
-    merges them, latest arrival winning, and every ``fold_every`` batches the
-    versions so far are merged into a fold. Because "latest wins" is
-    idempotent and order-free, replaying a batch changes nothing.
+    The stored documents, reduced to one version per document, are written
+    once to ``<out>/base`` and never rewritten. Each batch of usable feed
+    lines is reduced to one version per document and written as its own
+    batch of ``<out>/versions``; every ``fold_every`` batches the versions so
+    far are merged into a fold, which touches only the feed's versions.
+    ``current_table`` applies the merged versions to the base, latest arrival
+    winning; "latest wins" is idempotent and order-free, so replaying a
+    batch changes nothing.
     """
-    if not path_exists(spark, os.path.join(out_dir, "batches", f"batch_id={BASE_BATCH}")):
+    base_path = os.path.join(out_dir, "base")
+    if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
         stored = ingest.syslog_rows(read_syslog_docs(spark, docs_path), ("ingested_at",))
-        write_batch(upsert.latest_versions(upsert.stored_versions(stored)), out_dir, BASE_BATCH)
+        upsert.latest_versions(upsert.stored_versions(stored)).write.mode("overwrite").parquet(base_path)
+    versions_path = os.path.join(out_dir, "versions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = ingest.feed_rows(ingest.parse_feed(batch))
-        write_batch(upsert.latest_versions(upsert.feed_versions(lines)), out_dir, batch_id)
+        write_batch(upsert.latest_versions(upsert.feed_versions(lines)), versions_path, batch_id)
         if fold_every and (batch_id + 1) % fold_every == 0:
-            fold_batches(spark, out_dir, VERSION_SCHEMA, upsert.latest_versions, batch_id)
+            fold_batches(spark, versions_path, VERSION_SCHEMA, upsert.latest_versions, batch_id)
 
     stream = stream_syslog_feed(spark, feed_path, max_files)
     return run_batches(stream, handle, checkpoint, available_now)
@@ -113,4 +113,6 @@ def start_feed_upsert(
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The syslog table kept by ``start_feed_upsert``: one row per document."""
-    return upsert.upsert(read_batches(spark, out_dir, VERSION_SCHEMA))
+    base = spark.read.schema(VERSION_SCHEMA).parquet(os.path.join(out_dir, "base"))
+    changes = upsert.latest_versions(read_batches(spark, os.path.join(out_dir, "versions"), VERSION_SCHEMA))
+    return upsert.apply_changes(base, changes).select(*upsert.UPSERT_COLUMNS)

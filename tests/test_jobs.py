@@ -121,3 +121,43 @@ def test_one_pass_ingest_splits_rows_and_quarantine(spark, data_dir, workdir):
     paths = jobs_ingest.ingest_feed(spark, table_path(folder, "syslog_feed"), os.path.join(workdir, "f"))
     assert same_rows(jobs_ingest.read_feed_quarantine(spark, paths).collect(), ingest.feed_quarantine(parsed).collect())
     assert same_rows(jobs_ingest.read_ingested_feed(spark, paths).collect(), ingest.feed_rows(parsed).collect())
+
+
+def test_apply_changes_equals_full_merge(spark):
+    import datetime as dt
+
+    from fleetlens.operators import upsert
+    from tests.compare import same_rows
+
+    t0 = dt.datetime(2026, 3, 7, 12)
+    cols = "doc_id long, index_name string, ts timestamp, hostname string, host_ip string, severity_code int, " \
+        "severity_name string, message string, arrival timestamp, source_rank int, line_id long"
+
+    def version(doc, minute, rank, line=None, msg="m"):
+        return (doc, "syslog-x", t0, "h", None, 6, "Informational", msg, t0 + dt.timedelta(minutes=minute), rank, line)
+
+    stored = spark.createDataFrame(
+        [version(1, 0, 0), version(2, 0, 0), version(3, 5, 0), version(None, 0, 0, msg="null id"), version(4, 1, 0)], cols
+    )
+    changes = spark.createDataFrame(
+        [version(1, 1, 1, 10, "newer"), version(3, 1, 1, 11, "older"), version(None, 9, 1, 12, "null newer"),
+         version(5, 2, 1, 13, "new doc"), version(4, 1, 1, 14, "tie feed wins")], cols
+    )
+    base = upsert.latest_versions(stored)
+    got = upsert.apply_changes(base, upsert.latest_versions(changes)).select(*upsert.UPSERT_COLUMNS).collect()
+    want = upsert.upsert(stored.unionByName(changes)).collect()
+    assert same_rows(got, want)
+    messages = {r.doc_id: r.message for r in got}
+    assert messages == {1: "newer", 2: "m", 3: "m", None: "null newer", 4: "tie feed wins", 5: "new doc"}
+
+    plan = upsert.apply_changes(base, upsert.latest_versions(changes))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shuffled = upsert.apply_changes(base, upsert.latest_versions(changes))
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert same_rows(shuffled.select(*upsert.UPSERT_COLUMNS).collect(), want)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

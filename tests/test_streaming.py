@@ -101,7 +101,7 @@ def test_upsert_stream_equals_batch_merge(spark, data_dir, workdir):
         _run(feed_jobs.start_feed_upsert(spark, docs, inbox, out, ck, max_files=1, fold_every=2))
         if i == 0:
             _drop_last_commit(ck)
-    assert latest_fold(spark, out) == 1
+    assert latest_fold(spark, os.path.join(out, "versions")) == 1
     got = feed_jobs.current_table(spark, out).collect()
     from fleetlens.operators import upsert
 
