@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import format_last_seen, to_percent
+from fleetlens.operators.filters import root_mount
 
 DEFAULT_THRESHOLD = 75.0
 
@@ -53,7 +54,7 @@ def host_stats(metrics: DataFrame) -> DataFrame:
 
 def latest_root_disk(metrics: DataFrame) -> DataFrame:
     """Per host with root-mount samples: the newest one, even if its value is null."""
-    root = named_hosts(metrics).where(F.col("fs_mount") == "/")
+    root = root_mount(named_hosts(metrics))
     newest = root.groupBy("hostname").agg(
         F.max_by(F.struct("ts", "doc_id", "fs_used_pct"), _newest_key()).alias("r")
     )
