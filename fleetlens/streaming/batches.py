@@ -117,14 +117,16 @@ def run_batches(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a streaming query that passes each micro-batch to ``handle``.
 
     With ``available_now`` the query processes what has arrived, in as many
-    batches as the source limits allow, and stops.
+    batches as the source limits allow, and stops; otherwise it keeps
+    running, starting a batch every ``interval``.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
