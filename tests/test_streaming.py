@@ -141,3 +141,20 @@ def test_fold_equals_unfolded_read(spark, workdir):
     fold_batches(spark, path, rollup.schema, rollup.merge, 4)
     assert same_rows(rollup.fold(read_batches(spark, path, rollup.schema)).collect(), before)
     assert read_batches(spark, path, rollup.schema).count() == 3
+
+
+def test_running_rollup_picks_up_new_files(spark, data_dir, workdir):
+    feed, pieces = _split_feed(spark, data_dir, workdir, parts=2)
+    inbox, out, ck = (os.path.join(workdir, d) for d in ("inbox", "out", "ck"))
+    os.makedirs(inbox)
+    rollup = rollups.FAILED_LOGINS
+    _land(spark, pieces[0], inbox, 0)
+    query = rollups.start_feed_rollup(spark, rollup, inbox, out, ck, available_now=False)
+    try:
+        query.processAllAvailable()
+        _land(spark, pieces[1], inbox, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = rollups.read_rollup(spark, rollup, out).collect()
+    assert same_rows(got, rollup.fold(rollup.partial(ingest.feed_rows(ingest.parse_feed(feed)))).collect())
