@@ -50,6 +50,7 @@ def start_feed_ingest(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Parse arriving feed lines into ``<out>/rows`` and ``<out>/quarantine``."""
     rows_path, bad_path = os.path.join(out_dir, "rows"), os.path.join(out_dir, "quarantine")
@@ -61,7 +62,7 @@ def start_feed_ingest(
         parsed.unpersist()
 
     stream = stream_syslog_feed(spark, feed_path, max_files)
-    return run_batches(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now, interval=interval)
 
 
 def feed_ingest_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -83,6 +84,7 @@ def start_feed_upsert(
     max_files: int | None = None,
     available_now: bool = True,
     fold_every: int | None = 20,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep ``out_dir`` holding the current version of every syslog document.
 
@@ -108,7 +110,7 @@ def start_feed_upsert(
             fold_batches(spark, versions_path, VERSION_SCHEMA, upsert.latest_versions, batch_id)
 
     stream = stream_syslog_feed(spark, feed_path, max_files)
-    return run_batches(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now, interval=interval)
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -193,13 +193,15 @@ def start_feed_rollup(
     max_files: int | None = None,
     available_now: bool = True,
     fold_every: int | None = DEFAULT_FOLD_EVERY,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep a rollup of the usable feed lines current in ``out_dir``.
 
     Every ``fold_every`` batches the partials so far are folded together.
     """
     handle = _writer(spark, rollup, out_dir, lambda b: ingest.feed_rows(ingest.parse_feed(b)), fold_every)
-    return run_batches(stream_syslog_feed(spark, feed_path, max_files), handle, checkpoint, available_now)
+    stream = stream_syslog_feed(spark, feed_path, max_files)
+    return run_batches(stream, handle, checkpoint, available_now, interval=interval)
 
 
 def start_metrics_rollup(
@@ -211,10 +213,12 @@ def start_metrics_rollup(
     max_files: int | None = None,
     available_now: bool = True,
     fold_every: int | None = DEFAULT_FOLD_EVERY,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep a rollup of the arriving metric samples current in ``out_dir``."""
     handle = _writer(spark, rollup, out_dir, ingest.metric_rows, fold_every)
-    return run_batches(stream_metric_docs(spark, docs_path, max_files=max_files), handle, checkpoint, available_now)
+    stream = stream_metric_docs(spark, docs_path, max_files=max_files)
+    return run_batches(stream, handle, checkpoint, available_now, interval=interval)
 
 
 def read_rollup(spark: SparkSession, rollup: Rollup, out_dir: str) -> DataFrame:

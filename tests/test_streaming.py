@@ -149,7 +149,7 @@ def test_running_rollup_picks_up_new_files(spark, data_dir, workdir):
     os.makedirs(inbox)
     rollup = rollups.FAILED_LOGINS
     _land(spark, pieces[0], inbox, 0)
-    query = rollups.start_feed_rollup(spark, rollup, inbox, out, ck, available_now=False)
+    query = rollups.start_feed_rollup(spark, rollup, inbox, out, ck, available_now=False, interval="1 second")
     try:
         query.processAllAvailable()
         _land(spark, pieces[1], inbox, 1)
