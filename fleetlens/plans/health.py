@@ -91,7 +91,9 @@ def cpu_trend_wide_all_hosts(spark: SparkSession, tables: str, now=REPORT_NOW, r
     return trends.wide_series(cpu_trend(spark, tables, now, range_label), "cpu_pct")
 
 
-def resource_trends(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, hosts=None) -> DataFrame:
+def resource_trends(
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, hosts=None
+) -> DataFrame:
     """CPU and memory series in one long table."""
     return trends.resource_trends(metrics_window(spark, tables, now, range_label), hosts)
 
@@ -140,7 +142,8 @@ FROM m WHERE {_W} AND hostname IS NOT NULL GROUP BY hostname""")
 
 LATEST_ROOT_DISK_SQL = with_metrics(f"""
 SELECT hostname, r.ts AS ts, r.doc_id AS doc_id, r.fs_used_pct AS fs_used_pct
-FROM (SELECT hostname, arg_max_null({{'ts': ts, 'doc_id': doc_id, 'fs_used_pct': fs_used_pct}}, (ts, doc_id, index_name)) AS r
+FROM (SELECT hostname,
+             arg_max_null({{'ts': ts, 'doc_id': doc_id, 'fs_used_pct': fs_used_pct}}, (ts, doc_id, index_name)) AS r
       FROM m WHERE {_W} AND hostname IS NOT NULL AND fs_mount = '/' GROUP BY hostname)""")
 
 HEALTH_FLAG_SUMMARY_SQL = with_metrics(

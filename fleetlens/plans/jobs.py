@@ -142,17 +142,27 @@ def run_host_health(
 # shared checkpoint folder.
 
 
-def ssh_failures_job(spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, k=10) -> DataFrame:
+def ssh_failures_job(
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, k=10
+) -> DataFrame:
     """The security page as a batch job; returns its summary row."""
-    return run_ssh_failures(syslog_unchecked(spark, tables), scratch_path(spark, "ssh_failures"), now, range_label, limit, k, parsed=True)
+    rows, out = syslog_unchecked(spark, tables), scratch_path(spark, "ssh_failures")
+    return run_ssh_failures(rows, out, now, range_label, limit, k, parsed=True)
 
 
 def syslog_overview_job(
-    spark: SparkSession, tables: str, now=REPORT_NOW, range_label="6h", preset="notice", hosts=None, message=None, limit=None
+    spark: SparkSession,
+    tables: str,
+    now=REPORT_NOW,
+    range_label="6h",
+    preset="notice",
+    hosts=None,
+    message=None,
+    limit=None,
 ) -> DataFrame:
     """The syslog page as a batch job; returns its summary row."""
-    out = scratch_path(spark, "syslog_overview")
-    return run_syslog_overview(syslog_unchecked(spark, tables), out, now, range_label, preset, hosts, message, limit, parsed=True)
+    rows, out = syslog_unchecked(spark, tables), scratch_path(spark, "syslog_overview")
+    return run_syslog_overview(rows, out, now, range_label, preset, hosts, message, limit, parsed=True)
 
 
 def device_overview_job(
