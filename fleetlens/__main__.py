@@ -5,14 +5,15 @@
 
 The first argument names a function in ``fleetlens.plans`` as
 ``module.function``; it is called with the session and the tables folder
-(plus ``now`` and ``range_label`` when given) and its result is written as
-Parquet to ``--out``.
+(plus ``now`` and ``range_label`` when given and the report takes them) and
+its result is written as Parquet to ``--out``.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from fleetlens.session import build_session
 
@@ -30,7 +31,12 @@ def main(argv: list[str] | None = None) -> None:
     module_name, _, func_name = args.report.rpartition(".")
     report = getattr(importlib.import_module(f"fleetlens.plans.{module_name}"), func_name)
     spark = build_session(args.master)
-    kwargs = {k: v for k, v in (("now", args.now), ("range_label", args.range_label)) if v}
+    accepted = inspect.signature(report).parameters
+    given = {"now": args.now, "range_label": args.range_label}
+    ignored = [k for k, v in given.items() if v and k not in accepted]
+    if ignored:
+        parser.error(f"{args.report} takes no {', '.join(ignored)}")
+    kwargs = {k: v for k, v in given.items() if v}
     report(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.out)
 
 

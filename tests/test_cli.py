@@ -15,3 +15,10 @@ def test_cli_writes_report(spark, data_dir, workdir):
     written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     direct = sorted(tuple(r) for r in security.top_failed_hosts(spark, folder).collect())
     assert written == direct and written
+
+
+def test_cli_rejects_options_a_report_does_not_take(spark, data_dir, workdir):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["approx.approx_hosts_by_hour", "--tables", data_dir, "--out", workdir, "--now", "2026-03-08T00:00:00Z"])
