@@ -69,3 +69,20 @@ def test_wide_views_hold_exactly_the_long_series(spark, data_dir):
     wide = syslog_page.syslog_severity_pivot_all_names(spark, folder)
     long = syslog_page.syslog_severity_by_minute(spark, folder).collect()
     assert same_rows(_cells(wide, "time_bucket", skip_zero=True), long)
+
+
+def test_answers_do_not_depend_on_the_session_zone(spark, data_dir):
+    from fleetlens.plans import health, syslog_page
+    from tests.compare import duckdb_rows
+
+    folder = os.path.join(data_dir, "sf0.01")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        for report, sql in [
+            (health.host_health, health.HOST_HEALTH_SQL),
+            (syslog_page.syslog_severity_by_minute, syslog_page.SYSLOG_SEVERITY_BY_MINUTE_SQL),
+        ]:
+            assert same_rows(report(spark, folder).collect(), duckdb_rows(sql, folder)[1])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
