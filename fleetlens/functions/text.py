@@ -19,13 +19,17 @@ def search_regex(c: Column | str, pattern: str) -> Column:
     return F.coalesce(_col(c).rlike("(?iU)" + pattern), F.lit(False))
 
 
+def _quoted(text: str) -> str:
+    """A regular expression matching ``text`` literally."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def contains_ci(c: Column | str, text: str) -> Column:
     """Whether the text occurs anywhere, in any letter case; null never matches.
 
     The literal is quoted, so regex metacharacters in it match themselves.
     """
-    quoted = "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-    return search_regex(c, quoted)
+    return search_regex(c, _quoted(text))
 
 
 # What marks a failed and an accepted SSH login in a message.
@@ -40,7 +44,7 @@ def failed_password(message: Column | str = "message") -> Column:
 
 def accepted_login(message: Column | str = "message") -> Column:
     """An accepted SSH login by password or public key, any case."""
-    return search_regex(message, "accepted (password|publickey)")
+    return search_regex(message, "|".join(_quoted(text) for text in ACCEPTED_LOGINS))
 
 
 def normalize_ip(ip: Column | str) -> Column:

@@ -10,18 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import contains_ci, search_regex
+from fleetlens.functions.text import contains_ci
 from fleetlens.operators.aggregates import share_of_total
-from fleetlens.operators.filters import is_error
+from fleetlens.operators.filters import hostname_search, is_error
 
 DEVICE_KEYWORD = "vyos"
 
 
 def device_rows(rows: DataFrame, keyword: str | None = DEVICE_KEYWORD) -> DataFrame:
     """Rows of hosts whose name matches ``keyword``; blank keeps all rows."""
-    if not keyword:
-        return rows
-    return rows.where(search_regex("hostname", keyword))
+    return hostname_search(rows, keyword)
 
 
 def device_counts(devices: DataFrame) -> DataFrame:

@@ -89,12 +89,13 @@ def host_health(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
         to_percent("root_disk").alias("root_disk_pct"),
     )
     limit = F.lit(float(threshold))
-    return board.select(
+    flagged = board.select(
         "*",
         (F.col("cpu_pct") > limit).alias("cpu_flag"),
         (F.col("mem_used_pct") > limit).alias("mem_flag"),
         (F.col("root_disk_pct") > limit).alias("disk_flag"),
     )
+    return flagged.select(*BOARD_COLUMNS)
 
 
 def flag_summary(board: DataFrame) -> DataFrame:

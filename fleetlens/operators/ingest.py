@@ -71,13 +71,14 @@ def metric_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def quarantine(docs: DataFrame) -> DataFrame:
     """Stored documents set aside because their time is missing or invalid."""
-    return docs.where(parse_iso_instant("at_timestamp").isNull()).select(
+    bad = docs.where(parse_iso_instant("at_timestamp").isNull())
+    return bad.select(
         "doc_id",
         "index_name",
         "ingested_at",
         F.col("at_timestamp").alias("raw_time"),
         F.col("host.hostname").alias("hostname"),
-    )
+    ).select(*QUARANTINE_COLUMNS)
 
 
 # Feed lines -------------------------------------------------------------------

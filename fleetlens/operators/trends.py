@@ -16,9 +16,6 @@ from fleetlens.functions.times import minute_bucket
 from fleetlens.operators.aggregates import pivot_values
 from fleetlens.operators.filters import host_in
 
-MEASURES = {"cpu": "cpu_pct", "memory": "mem_used_pct"}
-
-
 def minute_means(metrics: DataFrame, measure_col: str) -> DataFrame:
     """Mean of a measure per UTC minute and host, times 100, with sample counts."""
     present = metrics.where(F.col("hostname").isNotNull() & F.col(measure_col).isNotNull())
