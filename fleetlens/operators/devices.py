@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import contains_ci
+from fleetlens.functions.times import hour_bucket
 from fleetlens.operators.aggregates import share_of_total
 from fleetlens.operators.filters import hostname_search, is_error
 
@@ -57,6 +58,29 @@ def link_down_by_device(devices: DataFrame, text: str = "link down") -> DataFram
     )
 
 
+# An interface name in a device message, such as 'eth0' or 'ETH1'.
+INTERFACE = r"(?i)\b(eth[0-9]+)\b"
+
+
+def link_flaps(devices: DataFrame) -> DataFrame:
+    """Per device, interface and UTC hour: link-down and link-up events.
+
+    The interface is the first ``ethN`` named in the message, lower-cased;
+    'link down' and 'link up' are matched in any letter case with a single
+    blank. ``flaps`` counts complete down/up cycles (the smaller of the two),
+    so a link that went down and came back three times in an hour has 3.
+    """
+    interface = F.lower(F.regexp_extract("message", INTERFACE, 1))
+    down, up = contains_ci("message", "link down"), contains_ci("message", "link up")
+    events = devices.where((down | up) & (interface != "")).select(
+        "hostname", interface.alias("interface"), hour_bucket("ts").alias("hour"), down.alias("down")
+    )
+    grouped = events.groupBy("hostname", "interface", "hour").agg(
+        F.count_if("down").alias("downs"), F.count_if(~F.col("down")).alias("ups")
+    )
+    return grouped.withColumn("flaps", F.least("downs", "ups"))
+
+
 def errors_by_device_and_severity(devices: DataFrame) -> DataFrame:
     """Rows per device hostname and severity name; a null name is its own group."""
     return devices.groupBy("hostname", "severity_name").agg(F.count(F.lit(1)).alias("events"))

@@ -93,6 +93,12 @@ def device_link_down_by_host(spark: SparkSession, tables: str, keyword=DEVICE_KE
     return devices.link_down_by_device(device_rows(syslog(spark, tables), keyword), LINK_DOWN)
 
 
+def device_link_flaps(spark: SparkSession, tables: str, keyword=DEVICE_KEYWORD) -> DataFrame:
+    """Per device, interface and hour over the whole stored span: link downs,
+    link ups and complete down/up cycles, to rank flapping links."""
+    return devices.link_flaps(device_rows(syslog(spark, tables), keyword))
+
+
 # Reference SQL (DuckDB) over the stored tables, for the reports above.
 
 _DEV = f"{sql_window()} AND regexp_matches(hostname, '{DEVICE_KEYWORD}', 'i')"
@@ -137,3 +143,15 @@ DEVICE_LINK_DOWN_BY_HOST_SQL = with_syslog(f"""
 SELECT hostname, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts FROM s
 WHERE regexp_matches(hostname, '{DEVICE_KEYWORD}', 'i') AND regexp_matches(message, '{LINK_DOWN}', 'i')
 GROUP BY 1""")
+
+DEVICE_LINK_FLAPS_SQL = with_syslog(f"""
+SELECT hostname, interface, hour, downs, ups, least(downs, ups) AS flaps
+FROM (SELECT hostname, lower(regexp_extract(message, '(?i)\\b(eth[0-9]+)\\b', 1)) AS interface,
+             date_trunc('hour', ts) AS hour,
+             count_if(regexp_matches(message, 'link down', 'i')) AS downs,
+             count_if(NOT regexp_matches(message, 'link down', 'i')) AS ups
+      FROM s
+      WHERE regexp_matches(hostname, '{DEVICE_KEYWORD}', 'i')
+        AND (regexp_matches(message, 'link down', 'i') OR regexp_matches(message, 'link up', 'i'))
+        AND regexp_extract(message, '(?i)\\b(eth[0-9]+)\\b', 1) <> ''
+      GROUP BY 1, 2, 3)""")

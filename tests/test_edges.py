@@ -322,3 +322,23 @@ def test_latest_root_disk_ignores_other_mounts(spark):
     assert got == [("srv-1", 1, 0.3)]
     summary = health.flag_summary(health.host_health(ingest.metric_rows(docs).where(F.lit(False)))).first()
     assert tuple(summary) == (0, 0, 0, 0, 0)
+
+
+def test_link_flaps_count_cycles_per_interface_and_hour(spark):
+    from fleetlens.operators.devices import link_flaps
+
+    m = dt.timedelta(minutes=1)
+    rows = flat(
+        spark,
+        [
+            syslog_doc(1, iso(-50 * m), host="edge-vyos-01", message="Interface eth1 link down"),
+            syslog_doc(2, iso(-49 * m), host="edge-vyos-01", message="eth1: link up, 1000Mbps, full-duplex"),
+            syslog_doc(3, iso(-40 * m), host="edge-vyos-01", message="Interface ETH1 Link Down"),
+            syslog_doc(4, iso(-30 * m), host="edge-vyos-01", message="bond0: link status definitely down for interface eth1"),
+            syslog_doc(5, iso(-20 * m), host="edge-vyos-01", message="Interface eth0 link down"),
+            syslog_doc(6, iso(-10 * m), host="edge-vyos-01", message="link down somewhere"),
+            syslog_doc(7, iso(-90 * m), host="edge-vyos-01", message="eth1: link up, 100Mbps, half-duplex"),
+        ],
+    )
+    got = sorted((r.interface, r.hour.hour, r.downs, r.ups, r.flaps) for r in link_flaps(rows).collect())
+    assert got == [("eth0", 23, 1, 0, 0), ("eth1", 22, 0, 1, 0), ("eth1", 23, 2, 1, 1)]

@@ -51,6 +51,7 @@ CASES = [
     (devices, "device_error_search", "DEVICE_ERROR_SEARCH_SQL"),
     (devices, "device_events_by_host", "DEVICE_EVENTS_BY_HOST_SQL"),
     (devices, "device_link_down_by_host", "DEVICE_LINK_DOWN_BY_HOST_SQL"),
+    (devices, "device_link_flaps", "DEVICE_LINK_FLAPS_SQL"),
     (health, "host_health", "HOST_HEALTH_SQL"),
     (health, "host_health_capped", "HOST_HEALTH_CAPPED_SQL"),
     (health, "metrics_newest_n", "METRICS_NEWEST_N_SQL"),
