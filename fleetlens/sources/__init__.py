@@ -10,6 +10,7 @@ from fleetlens.sources.tables import (
     read_syslog_feed,
     read_syslog_json,
     stream_metric_docs,
+    stream_syslog_docs,
     stream_syslog_feed,
     table_path,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "read_syslog_feed",
     "read_syslog_json",
     "stream_metric_docs",
+    "stream_syslog_docs",
     "stream_syslog_feed",
     "table_path",
 ]

@@ -159,6 +159,15 @@ def stream_syslog_feed(spark: SparkSession, path: str, max_files: int | None = N
     return _stream(spark, path, schemas.SYSLOG_FEED, max_files)
 
 
+def stream_syslog_docs(
+    spark: SparkSession, path: str, indices: str | None = SYSLOG_INDICES, max_files: int | None = None
+) -> DataFrame:
+    """Stored syslog documents as a stream: new files of the table as they land."""
+    df = _stream(spark, path, schemas.SYSLOG_DOCS, max_files)
+    cond = _index_filter(indices)
+    return df if cond is None else df.where(cond)
+
+
 def stream_metric_docs(
     spark: SparkSession, path: str, indices: str | None = METRIC_INDICES, max_files: int | None = None
 ) -> DataFrame:

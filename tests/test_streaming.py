@@ -158,3 +158,23 @@ def test_running_rollup_picks_up_new_files(spark, data_dir, workdir):
         query.stop()
     got = rollups.read_rollup(spark, rollup, out).collect()
     assert same_rows(got, rollup.fold(rollup.partial(ingest.feed_rows(ingest.parse_feed(feed)))).collect())
+
+
+def test_document_ingest_stream_equals_batch_split(spark, data_dir, workdir):
+    from fleetlens.streaming import documents
+
+    folder = os.path.join(data_dir, "odd")
+    docs = read_syslog_docs(spark, table_path(folder, "syslog_docs"))
+    inbox, out, ck = (os.path.join(workdir, d) for d in ("inbox", "out", "ck"))
+    docs.repartition(3).write.parquet(inbox)
+    _run(documents.start_syslog_ingest(spark, inbox, out, ck, max_files=1))
+    _drop_last_commit(ck)
+    _run(documents.start_syslog_ingest(spark, inbox, out, ck, max_files=1))
+    assert same_rows(documents.ingested_syslog(spark, out).collect(), ingest.syslog_rows(docs).collect())
+    assert same_rows(documents.quarantined(spark, out).collect(), ingest.quarantine(docs).collect())
+
+    samples = read_metric_docs(spark, table_path(folder, "metric_docs"))
+    out, ck = os.path.join(workdir, "m_out"), os.path.join(workdir, "m_ck")
+    _run(documents.start_metrics_ingest(spark, table_path(folder, "metric_docs"), out, ck))
+    assert same_rows(documents.ingested_metrics(spark, out).collect(), ingest.metric_rows(samples).collect())
+    assert same_rows(documents.quarantined(spark, out).collect(), ingest.quarantine(samples).collect())
