@@ -48,3 +48,14 @@ def test_capped_reads_use_bounded_top_n(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     text = plan(syslog_page.syslog_newest_n(spark, folder))
     assert "TakeOrderedAndProject" in text
+
+
+def test_flat_metrics_table_matches_documents(spark, data_dir, workdir):
+    from fleetlens.plans.common import metrics_window
+    from fleetlens.operators.health import host_health
+    from fleetlens.sources.tables import read_flat_metrics
+
+    folder = os.path.join(data_dir, "odd")
+    paths = ingest.ingest_metrics(spark, table_path(folder, "metric_docs"), workdir)
+    flat = time_window(read_flat_metrics(spark, paths["rows"], REPORT_NOW, "24h"), REPORT_NOW, "24h")
+    assert same_rows(host_health(flat).collect(), host_health(metrics_window(spark, folder)).collect())
