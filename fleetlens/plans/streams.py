@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.common import with_metrics
-from fleetlens.plans.ingest import FEED_INGEST_SQL, SYSLOG_UPSERT_SQL
+from fleetlens.operators.ingest import SYSLOG_COLUMNS
+from fleetlens.plans.ingest import FEED_INGEST_SQL, SYSLOG_INGEST_SQL, SYSLOG_UPSERT_SQL
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import table_path
+from fleetlens.streaming import documents
 from fleetlens.streaming import feed as feed_jobs
 from fleetlens.streaming import rollups
 
@@ -33,6 +35,14 @@ def feed_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return feed_jobs.feed_ingest_rows(spark, out)
 
 
+def syslog_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Flatten stored syslog documents as a stream; the flat rows written."""
+    base = scratch_path(spark, "syslog_stream_ingest")
+    out, ck = os.path.join(base, "out"), os.path.join(base, "checkpoint")
+    _run(documents.start_syslog_ingest(spark, table_path(tables, "syslog_docs"), out, ck))
+    return documents.ingested_syslog(spark, out).select(*SYSLOG_COLUMNS)
+
+
 def feed_stream_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the feed into the stored syslog table as a stream; the current table."""
     base = scratch_path(spark, "feed_stream_upsert")
@@ -91,6 +101,7 @@ def host_last_seen_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 FEED_STREAM_INGEST_SQL = FEED_INGEST_SQL
 FEED_STREAM_UPSERT_SQL = SYSLOG_UPSERT_SQL
+SYSLOG_STREAM_INGEST_SQL = SYSLOG_INGEST_SQL
 
 SEVERITY_MINUTE_STREAM_SQL = f"""
 SELECT date_trunc('minute', ts) AS time_bucket, severity_name, count(*) AS events
