@@ -342,3 +342,25 @@ def test_link_flaps_count_cycles_per_interface_and_hour(spark):
     )
     got = sorted((r.interface, r.hour.hour, r.downs, r.ups, r.flaps) for r in link_flaps(rows).collect())
     assert got == [("eth0", 23, 1, 0, 0), ("eth1", 22, 0, 1, 0), ("eth1", 23, 2, 1, 1)]
+
+
+def test_index_wildcard_keeps_only_matching_indices(spark, workdir):
+    import os
+
+    from fleetlens.sources.tables import read_syslog_docs
+
+    docs = syslog_docs(
+        spark,
+        [
+            syslog_doc(1, iso(-H), index="syslog-2026.03.07"),
+            syslog_doc(2, iso(-H), index="syslog-reindex-2026.03"),
+            syslog_doc(3, iso(-H), index="metricbeat-2026.03.07"),
+            syslog_doc(4, iso(-H), index="syslog_2026.03.07"),
+            syslog_doc(5, iso(-H), index="old-syslog-2026.03.07"),
+        ],
+    )
+    path = os.path.join(workdir, "syslog_docs.parquet")
+    docs.write.parquet(path)
+    kept = sorted(r.doc_id for r in read_syslog_docs(spark, path).collect())
+    assert kept == [1, 2]
+    assert read_syslog_docs(spark, path, indices=None).count() == 5
