@@ -10,8 +10,10 @@ from fleetlens.sources.tables import (
     read_syslog_feed,
     read_syslog_json,
     stream_metric_docs,
+    stream_metric_json,
     stream_syslog_docs,
     stream_syslog_feed,
+    stream_syslog_json,
     table_path,
 )
 
@@ -25,7 +27,9 @@ __all__ = [
     "read_syslog_feed",
     "read_syslog_json",
     "stream_metric_docs",
+    "stream_metric_json",
     "stream_syslog_docs",
     "stream_syslog_feed",
+    "stream_syslog_json",
     "table_path",
 ]

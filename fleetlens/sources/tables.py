@@ -95,13 +95,13 @@ def read_flat_metrics(spark: SparkSession, path: str, now=None, range_label=None
     return read_flat(spark, path, schemas.METRIC_ROWS, now, range_label)
 
 
-def _json_docs(spark: SparkSession, path: str, body_schema, fields: list) -> DataFrame:
-    """Newline-delimited JSON documents in the stored-table layout.
+def _json_layout(raw: DataFrame, body_schema, fields: list) -> DataFrame:
+    """JSON documents in the stored-table layout.
 
     Documents read from files have no store metadata: ``doc_id`` is a stable
     hash of the file name and line content, ``index_name`` the file name.
     """
-    raw = spark.read.schema(body_schema).json(path).withColumn("_file", F.col("_metadata.file_path"))
+    raw = raw.withColumn("_file", F.col("_metadata.file_path"))
     return raw.select(
         F.xxhash64("_file", F.to_json(F.struct(*[F.col(f"`{c}`") for c in body_schema.fieldNames()]))).alias("doc_id"),
         F.regexp_extract("_file", r"([^/]+?)(\.[^./]*)?$", 1).alias("index_name"),
@@ -111,14 +111,37 @@ def _json_docs(spark: SparkSession, path: str, body_schema, fields: list) -> Dat
     )
 
 
+_SYSLOG_FIELDS = ["message", "host", "log"]
+_METRIC_FIELDS = ["host", "system"]
+
+
 def read_syslog_json(spark: SparkSession, path: str) -> DataFrame:
     """Syslog documents stored as JSON lines, in the stored-table layout."""
-    return _json_docs(spark, path, schemas.SYSLOG_BODY, ["message", "host", "log"])
+    return _json_layout(spark.read.schema(schemas.SYSLOG_BODY).json(path), schemas.SYSLOG_BODY, _SYSLOG_FIELDS)
 
 
 def read_metric_json(spark: SparkSession, path: str) -> DataFrame:
     """Metric documents stored as JSON lines, in the stored-table layout."""
-    return _json_docs(spark, path, schemas.METRIC_BODY, ["host", "system"])
+    return _json_layout(spark.read.schema(schemas.METRIC_BODY).json(path), schemas.METRIC_BODY, _METRIC_FIELDS)
+
+
+def _json_stream(spark: SparkSession, path: str, body_schema, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(body_schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.json(path)
+
+
+def stream_syslog_json(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Syslog documents arriving as JSON-lines files, as a stream in the stored layout."""
+    raw = _json_stream(spark, path, schemas.SYSLOG_BODY, max_files)
+    return _json_layout(raw, schemas.SYSLOG_BODY, _SYSLOG_FIELDS)
+
+
+def stream_metric_json(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Metric documents arriving as JSON-lines files, as a stream in the stored layout."""
+    raw = _json_stream(spark, path, schemas.METRIC_BODY, max_files)
+    return _json_layout(raw, schemas.METRIC_BODY, _METRIC_FIELDS)
 
 
 def filesystem(spark: SparkSession, path: str):

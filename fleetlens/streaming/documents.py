@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
 from fleetlens.operators import ingest
-from fleetlens.sources.tables import stream_metric_docs, stream_syslog_docs
+from fleetlens.sources.tables import stream_metric_docs, stream_metric_json, stream_syslog_docs, stream_syslog_json
 from fleetlens.streaming.batches import read_batches, run_batches, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -64,9 +64,17 @@ def start_syslog_ingest(
     max_files: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    source: str = "parquet",
 ) -> StreamingQuery:
-    """Flatten new ``syslog-*`` document files into rows and quarantine."""
-    stream = stream_syslog_docs(spark, docs_path, max_files=max_files)
+    """Flatten new ``syslog-*`` document files into rows and quarantine.
+
+    ``source`` is 'parquet' for files of the stored table, or 'json' for
+    JSON-lines document files.
+    """
+    if source == "json":
+        stream = stream_syslog_json(spark, docs_path, max_files)
+    else:
+        stream = stream_syslog_docs(spark, docs_path, max_files=max_files)
     return _start(stream, ingest.flatten_syslog, ingest.SYSLOG_COLUMNS, out_dir, checkpoint, available_now, interval)
 
 
@@ -78,9 +86,16 @@ def start_metrics_ingest(
     max_files: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    source: str = "parquet",
 ) -> StreamingQuery:
-    """Flatten new ``metricbeat-*`` sample files into rows and quarantine."""
-    stream = stream_metric_docs(spark, docs_path, max_files=max_files)
+    """Flatten new ``metricbeat-*`` sample files into rows and quarantine.
+
+    ``source`` is as in ``start_syslog_ingest``.
+    """
+    if source == "json":
+        stream = stream_metric_json(spark, docs_path, max_files)
+    else:
+        stream = stream_metric_docs(spark, docs_path, max_files=max_files)
     return _start(stream, ingest.flatten_metrics, ingest.METRIC_COLUMNS, out_dir, checkpoint, available_now, interval)
 
 

@@ -178,3 +178,27 @@ def test_document_ingest_stream_equals_batch_split(spark, data_dir, workdir):
     _run(documents.start_metrics_ingest(spark, table_path(folder, "metric_docs"), out, ck))
     assert same_rows(documents.ingested_metrics(spark, out).collect(), ingest.metric_rows(samples).collect())
     assert same_rows(documents.quarantined(spark, out).collect(), ingest.quarantine(samples).collect())
+
+
+def test_json_document_stream_equals_batch_json_read(spark, data_dir, workdir):
+    import json
+
+    from fleetlens.sources.tables import read_syslog_json
+    from fleetlens.streaming import documents
+
+    # Documents rebuilt from the stored test table as JSON lines, split over two files.
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = read_syslog_docs(spark, table_path(folder, "syslog_docs"), indices=None).collect()
+    inbox = os.path.join(workdir, "json")
+    os.makedirs(inbox)
+    for part in range(2):
+        with open(os.path.join(inbox, f"syslog-part{part}.json"), "w") as f:
+            for row in docs[part::2]:
+                d = row.asDict(recursive=True)
+                body = {"@timestamp": d["at_timestamp"], "message": d["message"], "host": d["host"], "log": d["log"]}
+                f.write(json.dumps(body) + "\n")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    _run(documents.start_syslog_ingest(spark, inbox, out, ck, max_files=1, source="json"))
+    want = ingest.syslog_rows(read_syslog_json(spark, inbox)).collect()
+    assert same_rows(documents.ingested_syslog(spark, out).collect(), want)
+    assert len(want) + documents.quarantined(spark, out).count() == len(docs)
