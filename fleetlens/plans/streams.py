@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.common import with_metrics
-from fleetlens.operators.ingest import SYSLOG_COLUMNS
-from fleetlens.plans.ingest import FEED_INGEST_SQL, SYSLOG_INGEST_SQL, SYSLOG_UPSERT_SQL
+from fleetlens.operators.ingest import METRIC_COLUMNS, SYSLOG_COLUMNS
+from fleetlens.plans.ingest import FEED_INGEST_SQL, METRICS_INGEST_SQL, SYSLOG_INGEST_SQL, SYSLOG_UPSERT_SQL
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import table_path
 from fleetlens.streaming import documents
@@ -43,6 +43,14 @@ def syslog_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return documents.ingested_syslog(spark, out).select(*SYSLOG_COLUMNS)
 
 
+def metrics_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Flatten stored metric samples as a stream; the flat rows written."""
+    base = scratch_path(spark, "metrics_stream_ingest")
+    out, ck = os.path.join(base, "out"), os.path.join(base, "checkpoint")
+    _run(documents.start_metrics_ingest(spark, table_path(tables, "metric_docs"), out, ck))
+    return documents.ingested_metrics(spark, out).select(*METRIC_COLUMNS)
+
+
 def feed_stream_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the feed into the stored syslog table as a stream; the current table."""
     base = scratch_path(spark, "feed_stream_upsert")
@@ -102,6 +110,7 @@ def host_last_seen_stream(spark: SparkSession, tables: str) -> DataFrame:
 FEED_STREAM_INGEST_SQL = FEED_INGEST_SQL
 FEED_STREAM_UPSERT_SQL = SYSLOG_UPSERT_SQL
 SYSLOG_STREAM_INGEST_SQL = SYSLOG_INGEST_SQL
+METRICS_STREAM_INGEST_SQL = METRICS_INGEST_SQL
 
 SEVERITY_MINUTE_STREAM_SQL = f"""
 SELECT date_trunc('minute', ts) AS time_bucket, severity_name, count(*) AS events

@@ -68,6 +68,7 @@ CASES = [
     (jobs, "device_overview_job", "DEVICE_OVERVIEW_JOB_SQL"),
     (streams, "feed_stream_ingest", "FEED_STREAM_INGEST_SQL"),
     (streams, "syslog_stream_ingest", "SYSLOG_STREAM_INGEST_SQL"),
+    (streams, "metrics_stream_ingest", "METRICS_STREAM_INGEST_SQL"),
     (streams, "severity_minute_stream", "SEVERITY_MINUTE_STREAM_SQL"),
     (streams, "failed_login_stream", "FAILED_LOGIN_STREAM_SQL"),
     (streams, "host_last_seen_stream", "HOST_LAST_SEEN_STREAM_SQL"),
