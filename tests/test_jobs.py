@@ -161,3 +161,20 @@ def test_apply_changes_equals_full_merge(spark):
         assert same_rows(shuffled.select(*upsert.UPSERT_COLUMNS).collect(), want)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_upsert_job_rerun_changes_nothing(spark, data_dir, workdir):
+    from fleetlens.operators import upsert
+    from fleetlens.plans import ingest as jobs_ingest
+    from fleetlens.plans.outputs import read_table
+    from fleetlens.sources.tables import table_path
+    from tests.compare import same_rows
+
+    folder = os.path.join(data_dir, "odd")
+    out = os.path.join(workdir, "current")
+    docs, feed = table_path(folder, "syslog_docs"), table_path(folder, "syslog_feed")
+    first = read_table(spark, jobs_ingest.upsert_syslog(spark, docs, feed, out), upsert.UPSERT_COLUMNS).collect()
+    second = read_table(spark, jobs_ingest.upsert_syslog(spark, docs, feed, out), upsert.UPSERT_COLUMNS).collect()
+    assert same_rows(first, second)
+    ids = [r.doc_id for r in second]
+    assert len(ids) == len(set(ids))
