@@ -202,3 +202,18 @@ def test_json_document_stream_equals_batch_json_read(spark, data_dir, workdir):
     want = ingest.syslog_rows(read_syslog_json(spark, inbox)).collect()
     assert same_rows(documents.ingested_syslog(spark, out).collect(), want)
     assert len(want) + documents.quarantined(spark, out).count() == len(docs)
+
+
+def test_stream_reports_accept_tables_stored_as_folders(spark, data_dir, workdir):
+    from fleetlens.plans import streams
+
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = os.path.join(workdir, "tables")
+    for name in ("syslog_feed", "metric_docs"):
+        spark.read.parquet(table_path(folder, name)).repartition(3).write.parquet(table_path(tables, name))
+    assert same_rows(
+        streams.feed_stream_ingest(spark, tables).collect(), streams.feed_stream_ingest(spark, folder).collect()
+    )
+    assert same_rows(
+        streams.host_last_seen_stream(spark, tables).collect(), streams.host_last_seen_stream(spark, folder).collect()
+    )
