@@ -13,7 +13,7 @@ from fleetlens.plans import jobs
 from fleetlens.plans.common import syslog, metrics
 from fleetlens.sources.tables import read_syslog_json
 from fleetlens.streaming import feed as feed_jobs
-from tests.rows import iso, syslog_doc, syslog_docs
+from tests.rows import syslog_doc, syslog_docs
 
 
 def test_ssh_job_writes_outputs_and_empty_window_keeps_schema(spark, data_dir, workdir):
