@@ -6,7 +6,8 @@
 The first argument names a function in ``fleetlens.plans`` as
 ``module.function``; it is called with the session and the tables folder
 (plus ``now`` and ``range_label`` when given and the report takes them) and
-its result is written as Parquet to ``--out``.
+its result is written as Parquet to ``--out``; a page job (``jobs.*_job``)
+writes all of its tables under ``--out`` instead.
 """
 
 from __future__ import annotations
@@ -37,7 +38,11 @@ def main(argv: list[str] | None = None) -> None:
     if ignored:
         parser.error(f"{args.report} takes no {', '.join(ignored)}")
     kwargs = {k: v for k, v in given.items() if v}
-    report(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.out)
+    if "out_dir" in accepted:
+        # A page job writes its own tables, with its summary under <out>/summary.
+        report(spark, args.tables, out_dir=args.out, **kwargs)
+    else:
+        report(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

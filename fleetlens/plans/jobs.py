@@ -138,15 +138,15 @@ def run_host_health(
     return _with_fetched(fetch_metrics(metric_rows, now, range_label, limit, parsed), out_dir, write)
 
 
-# Registered runs over a folder of stored tables, writing under the session's
-# shared checkpoint folder.
+# Runs over a folder of stored tables, writing to ``out_dir`` or, when none is
+# given, to a fresh folder under the session's shared checkpoint folder.
 
 
 def ssh_failures_job(
-    spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, k=10
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, k=10, out_dir=None
 ) -> DataFrame:
     """The security page as a batch job; returns its summary row."""
-    rows, out = syslog_unchecked(spark, tables), scratch_path(spark, "ssh_failures")
+    rows, out = syslog_unchecked(spark, tables), out_dir or scratch_path(spark, "ssh_failures")
     return run_ssh_failures(rows, out, now, range_label, limit, k, parsed=True)
 
 
@@ -159,9 +159,10 @@ def syslog_overview_job(
     hosts=None,
     message=None,
     limit=None,
+    out_dir=None,
 ) -> DataFrame:
     """The syslog page as a batch job; returns its summary row."""
-    rows, out = syslog_unchecked(spark, tables), scratch_path(spark, "syslog_overview")
+    rows, out = syslog_unchecked(spark, tables), out_dir or scratch_path(spark, "syslog_overview")
     return run_syslog_overview(rows, out, now, range_label, preset, hosts, message, limit, parsed=True)
 
 
@@ -174,15 +175,18 @@ def device_overview_job(
     preset="warning",
     message=None,
     limit=None,
+    out_dir=None,
 ) -> DataFrame:
     """The network-device page as a batch job; returns its summary row."""
-    out = scratch_path(spark, "device_overview")
+    out = out_dir or scratch_path(spark, "device_overview")
     return run_device_overview(syslog_unchecked(spark, tables), out, now, range_label, keyword, preset, message, limit, parsed=True)
 
 
-def host_health_job(spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, threshold=75.0) -> DataFrame:
+def host_health_job(
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, threshold=75.0, out_dir=None
+) -> DataFrame:
     """The health page as a batch job; returns the board it wrote."""
-    out = scratch_path(spark, "host_health")
+    out = out_dir or scratch_path(spark, "host_health")
     return run_host_health(metrics_unchecked(spark, tables), out, now, range_label, limit, threshold, parsed=True)
 
 

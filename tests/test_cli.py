@@ -22,3 +22,12 @@ def test_cli_rejects_options_a_report_does_not_take(spark, data_dir, workdir):
 
     with pytest.raises(SystemExit):
         main(["approx.approx_hosts_by_hour", "--tables", data_dir, "--out", workdir, "--now", "2026-03-08T00:00:00Z"])
+
+
+def test_cli_runs_a_page_job_into_the_chosen_folder(spark, data_dir, workdir):
+    folder = os.path.join(data_dir, "sf0.001")
+    main(["jobs.ssh_failures_job", "--tables", folder, "--out", workdir])
+    summary = spark.read.parquet(os.path.join(workdir, "summary")).first()
+    recent = spark.read.parquet(os.path.join(workdir, "recent_failures"))
+    assert recent.count() == summary.failures
+    assert spark.read.parquet(os.path.join(workdir, "top_failed_hosts")).count() <= 10
