@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.filters import time_window
-from fleetlens.operators.ingest import flatten_metrics, flatten_syslog, metric_rows, parse_feed, syslog_rows
-from fleetlens.sources.tables import read_metric_docs, read_syslog_docs, read_syslog_feed, table_path
+from fleetlens.operators.ingest import flatten_metrics, flatten_syslog, metric_rows, syslog_rows
+from fleetlens.sources.tables import read_metric_docs, read_syslog_docs, table_path
 
 # The instant the stored snapshot is evaluated at: the end of its span.
 REPORT_NOW = "2026-03-08T00:00:00Z"
@@ -23,11 +23,6 @@ def metrics(spark: SparkSession, tables: str) -> DataFrame:
     return metric_rows(read_metric_docs(spark, table_path(tables, "metric_docs")))
 
 
-def feed(spark: SparkSession, tables: str) -> DataFrame:
-    """Parsed lines of the ``syslog_feed`` table in ``tables``, with reasons."""
-    return parse_feed(read_syslog_feed(spark, table_path(tables, "syslog_feed")))
-
-
 def syslog_unchecked(spark: SparkSession, tables: str) -> DataFrame:
     """Flat syslog rows with ``ts`` null for invalid times, for callers that
     apply a time range (which drops those rows) and so parse each time once."""

@@ -14,7 +14,6 @@ from fleetlens.operators import ingest, upsert as merge
 from fleetlens.plans.common import (
     METRIC_ROWS_SQL,
     SYSLOG_ROWS_SQL,
-    feed,
     with_metrics,
     with_syslog,
 )
@@ -147,8 +146,10 @@ def syslog_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def syslog_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored syslog documents set aside for a missing or invalid time."""
-    return ingest.quarantine(read_syslog_docs(spark, table_path(tables, "syslog_docs")))
+    """Run the syslog ingestion job and return the documents it set aside
+    (missing or invalid time), written beside the flat table."""
+    out = ingest_syslog(spark, table_path(tables, "syslog_docs"), scratch_path(spark, "syslog_ingest"))
+    return read_quarantined(spark, out)
 
 
 def metrics_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -158,8 +159,10 @@ def metrics_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def metrics_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored metric samples set aside for a missing or invalid time."""
-    return ingest.quarantine(read_metric_docs(spark, table_path(tables, "metric_docs")))
+    """Run the metrics ingestion job and return the samples it set aside
+    (missing or invalid time), written beside the flat table."""
+    out = ingest_metrics(spark, table_path(tables, "metric_docs"), scratch_path(spark, "metrics_ingest"))
+    return read_quarantined(spark, out)
 
 
 def feed_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,8 +172,10 @@ def feed_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw feed lines that cannot be used, with the reason."""
-    return ingest.feed_quarantine(feed(spark, tables))
+    """Run the feed parsing job and return the lines it could not use, with
+    the reason, written beside the parsed rows."""
+    out = ingest_feed(spark, table_path(tables, "syslog_feed"), scratch_path(spark, "feed_ingest"))
+    return read_feed_quarantine(spark, out)
 
 
 def syslog_upsert(spark: SparkSession, tables: str) -> DataFrame:
