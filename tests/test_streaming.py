@@ -217,3 +217,25 @@ def test_stream_reports_accept_tables_stored_as_folders(spark, data_dir, workdir
     assert same_rows(
         streams.host_last_seen_stream(spark, tables).collect(), streams.host_last_seen_stream(spark, folder).collect()
     )
+
+
+def test_json_metric_stream_equals_batch_json_read(spark, data_dir, workdir):
+    import json
+
+    from fleetlens.sources.tables import read_metric_json
+    from fleetlens.streaming import documents
+
+    # Samples rebuilt from the stored test table as JSON lines.
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = read_metric_docs(spark, table_path(folder, "metric_docs"), indices=None).collect()
+    inbox = os.path.join(workdir, "json")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "metricbeat-sample.json"), "w") as f:
+        for row in docs:
+            d = row.asDict(recursive=True)
+            f.write(json.dumps({"@timestamp": d["at_timestamp"], "host": d["host"], "system": d["system"]}) + "\n")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    _run(documents.start_metrics_ingest(spark, inbox, out, ck, source="json"))
+    want = ingest.metric_rows(read_metric_json(spark, inbox)).collect()
+    assert same_rows(documents.ingested_metrics(spark, out).collect(), want)
+    assert len(want) + documents.quarantined(spark, out).count() == len(docs)
