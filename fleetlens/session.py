@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +38,11 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and checkpoints.
 
-    When the session has none and runs in local mode, a fresh local folder is
-    taken; on a cluster a missing setting is an error, because a folder local
-    to one machine is not visible to the executors.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, or, when
+    that is unset, a folder under ``spark.sql.warehouse.dir``, which executors
+    share as well. The rule is the same for every master.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,9 +50,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="fleetlens-checkpoint-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
