@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import packing, quality_classifier, quality_rules, sharding, simhash, toxicity
+from fleetlens.llm import line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, toxicity, warc
 from fleetlens.llm.tables import read
 
 SHARDS = 8
@@ -50,3 +50,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     chain = toxicity.fit(docs, known, categories)
     return toxicity.score(docs, chain, list(categories)).withColumn("is_toxic", F.col("toxic") >= 0.5)
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its lines repeat elsewhere and which documents keep them."""
+    return line_dedup.summary(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it is read back from the WARC archives it was written to."""
+    read_back = warc.archived(read(spark, folder, "pages"))
+    return read_back.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
