@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, toxicity, warc
+from fleetlens.llm import line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, toxicity, warc
 from fleetlens.llm.tables import read
 
 SHARDS = 8
@@ -61,3 +61,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it is read back from the WARC archives it was written to."""
     read_back = warc.archived(read(spark, folder, "pages"))
     return read_back.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once strings of 200 bytes that repeat are removed."""
+    return substring_dedup.with_digests(substring_dedup.without_repeats(read(spark, folder, "documents")))
