@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, toxicity, warc
+from fleetlens.llm import (
+    decontamination,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from fleetlens.llm.tables import read
 
 SHARDS = 8
@@ -66,3 +77,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once strings of 200 bytes that repeat are removed."""
     return substring_dedup.with_digests(substring_dedup.without_repeats(read(spark, folder, "documents")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

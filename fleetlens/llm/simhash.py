@@ -157,3 +157,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, rea
     named = joined.join(smallest, "component").select("print", "component_id")
     digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
     return marked.join(named, "print").select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def first_of_each(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, reach: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their near duplicates; null ids stay."""
+    others = near_duplicates(docs, words_per_shingle, reach).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
