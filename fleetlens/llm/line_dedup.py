@@ -63,11 +63,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs (a, b) of ids of distinct ``lines`` (id, line) within ``edits`` of each other."""
     sized = lines.withColumn("chars", F.char_length("line"))
-    index = sized.select(F.explode(_index_keys(edits)).alias("key"), F.col("id").alias("a"))
-    probes = sized.select(F.explode(F.array_distinct(_probe_keys(edits))).alias("key"), F.col("id").alias("b"))
-    pairs = written(index.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = written(lines.select("id", "line").join(met, "id", "left_semi"), "met-lines")
+    index = sized.select(F.explode(_index_keys(edits)).alias("key"), F.col("id").alias("a"), F.col("chars").alias("a_chars"))
+    probes = sized.select(F.explode(F.array_distinct(_probe_keys(edits))).alias("key"), F.col("id").alias("b"), F.col("chars").alias("b_chars"))
+    # Lines of one length probe each other, of which one direction is enough.
+    met = index.join(probes, "key").where("a < b OR a_chars < b_chars").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = written(met.distinct(), "line-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # The ids grow with the corpus: they are merged, not broadcast, at every size.
+    texts = written(lines.select("id", "line").join(ids.hint("merge"), "id", "left_semi"), "met-lines")
     first, second = texts.select(F.col("id").alias("a"), F.col("line").alias("left")), texts.select(F.col("id").alias("b"), F.col("line").alias("right"))
     return pairs.join(first, "a").join(second, "b").where(F.levenshtein("left", "right", edits) >= 0).select("a", "b")
 
