@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import tiktoken
@@ -14,7 +15,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # with one is not cut at its spaces.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 # Words whose ids are remembered per process.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -59,11 +60,11 @@ class Encoder:
         words = [None if INNER_SPACE.search(text) else text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = set().union(*(w[1:] for w in words if w)).difference(self.known)
+        new = set().union(*filter(None, words)).difference(self.known)
         if new:
             self._learn(list(new))
         get = self.known.__getitem__
-        return [self._plain(t) if w is None else self._plain(w[0]) + b"".join(map(get, w[1:])) for t, w in zip(texts, words)]
+        return [self._plain(t) if w is None else self._plain(w[0]) + b"".join(map(get, islice(w, 1, None))) for t, w in zip(texts, words)]
 
 
 @lru_cache(maxsize=1)
