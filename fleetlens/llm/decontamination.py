@@ -141,7 +141,7 @@ class Items:
     weights: np.ndarray
 
     def __post_init__(self) -> None:
-        self.vectors = _unit(np.array([self.weights[w % TERMS].sum(axis=0) for w in self.words]).reshape(len(self.words), -1))
+        self.vectors = _unit(np.array([self.weights[w % TERMS].sum(axis=0) for w in self.words]).reshape(len(self.words), self.weights.shape[1]))
         self.places, self.answer_places = list(map(_places, self.words)), list(map(_places, self.answers))
         self.lengths = np.array(list(map(len, self.words)))
         self.distinct = np.array([len(np.unique(w & 0xFFFF)) for w in self.words])
