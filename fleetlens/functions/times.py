@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # The shape a document time must have: date, 'T', time to the second, an
 # optional fraction of 1 to 6 digits, then 'Z' or a +HH:MM / -HH:MM offset.
-ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 # The dashboard's trailing ranges; an unknown label means 15 minutes.

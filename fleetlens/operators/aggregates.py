@@ -27,15 +27,24 @@ def widest_range(labels: Sequence[str]) -> str:
 def pivot_values(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values of a column that become pivot columns, sorted.
 
-    Only the values reach the driver, and at most Spark's own pivot bound
-    (``spark.sql.pivotMaxValues``); beyond it the long form is the answer.
+    Only these values reach the driver: they are the columns of the result.
     """
-    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    values = df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column).limit(limit + 1)
-    found = [r[0] for r in values.collect()]
-    if len(found) > limit:
-        raise ValueError(
-            f"more than {limit} distinct {column} values for columns; use the long form "
-            "or raise spark.sql.pivotMaxValues"
-        )
-    return found
+    values = df.where(F.col(column).isNotNull()).select(column).distinct()
+    return sorted(r[0] for r in values.collect())
+
+
+def column_names(values: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A column name for each value, unique whatever the letter case.
+
+    A value that equals an earlier name but for its case gets the next free
+    number, as in ``alert`` and ``alert_2``, so the table can be written.
+    """
+    used, names = {name.lower() for name in taken}, []
+    for value in values:
+        name, number = value, 1
+        while name.lower() in used:
+            number += 1
+            name = f"{value}_{number}"
+        used.add(name.lower())
+        names.append(name)
+    return names

@@ -99,9 +99,15 @@ FEED_QUARANTINE_COLUMNS = ["line_id", "received_at", "doc_id", "body", "reason"]
 
 
 def _json_object(body) -> F.Column:
-    """Whether the text is exactly one JSON object (no cut-off, no trailing text)."""
-    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.coalesce(one_value & F.json_object_keys(body).isNotNull(), F.lit(False))
+    """Whether the text is exactly one JSON object by the rules of JSON itself.
+
+    It is read as a list item and as a field, which text after the closing
+    brace cannot both survive. Repeated keys are legal.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    item = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "b map<string,string>", strict)["b"]
+    return F.coalesce((F.size(item) == 1) & item[0].isNotNull() & field.isNotNull(), F.lit(False))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import contains_ci
 from fleetlens.functions.times import RANGES, minute_bucket, window_start
-from fleetlens.operators.aggregates import pivot_values, share_of_total, widest_range
+from fleetlens.operators.aggregates import column_names, pivot_values,share_of_total, widest_range
 from fleetlens.operators.filters import SEVERITY_NAMES, is_error, time_window
 from fleetlens.operators.ranking import newest_first, number_rows
 
@@ -71,20 +71,16 @@ def severity_pivot(rows: DataFrame, names: Sequence[str] = SEVERITY_NAMES) -> Da
     A minute appears when it has any named row, listed or not; a column
     counts rows whose name equals it exactly, 0 when none. One aggregation
     with a conditional count per column, so no second pass finds the names.
+    Names that differ only in letter case get numbered columns.
     """
-    return (
-        named(rows)
-        .groupBy(minute_bucket("ts").alias("time_bucket"))
-        .agg(*[F.count_if(F.col("severity_name") == name).alias(name) for name in names])
-    )
+    columns = zip(names, column_names(names, ["time_bucket"]))
+    counted = [F.count_if(F.col("severity_name") == name).alias(column) for name, column in columns]
+    minutes = named(rows).groupBy(minute_bucket("ts").alias("time_bucket"))
+    return minutes.agg(*counted) if counted else minutes.count().select("time_bucket")
 
 
 def severity_pivot_all_names(rows: DataFrame) -> DataFrame:
-    """The minute pivot with a column for every severity name present.
-
-    Names differing only in letter case ('Error', 'error') are separate
-    columns; write such a table with ``spark.sql.caseSensitive`` on.
-    """
+    """The minute pivot with a column for every severity name present."""
     return severity_pivot(rows, pivot_values(rows, "severity_name"))
 
 

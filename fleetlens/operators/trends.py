@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import minute_bucket
-from fleetlens.operators.aggregates import pivot_values
+from fleetlens.operators.aggregates import column_names, pivot_values
 from fleetlens.operators.filters import host_in
 
+
 def minute_means(metrics: DataFrame, measure_col: str) -> DataFrame:
     """Mean of a measure per UTC minute and host, times 100, with sample counts."""
     present = metrics.where(F.col("hostname").isNotNull() & F.col(measure_col).isNotNull())
@@ -59,8 +60,10 @@ def resource_trends(metrics: DataFrame, hosts: Sequence[str] | None = None) -> D
 def wide_series(series: DataFrame, value_col: str) -> DataFrame:
     """A long series pivoted to one column per host present, by minute.
 
-    Hostnames differing only in letter case become separate columns; write
-    such a table with ``spark.sql.caseSensitive`` on, or keep the long form.
+    Hostnames differing only in letter case become separate columns, the later
+    ones numbered (see ``column_names``).
     """
     hosts = pivot_values(series, "hostname")
-    return series.groupBy("time_bucket").pivot("hostname", hosts).agg(F.first(value_col))
+    names = column_names(hosts, ["time_bucket"])
+    columns = [F.max(F.when(F.col("hostname") == host, F.col(value_col))).alias(name) for host, name in zip(hosts, names)]
+    return series.groupBy("time_bucket").agg(*columns) if columns else series.select("time_bucket").distinct()

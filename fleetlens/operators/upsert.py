@@ -69,34 +69,16 @@ def upsert(candidates: DataFrame) -> DataFrame:
     return latest_versions(candidates).select(*UPSERT_COLUMNS)
 
 
-# Bytes a changed document id takes in a broadcast hash table, for the size check.
-_KEY_BYTES = 16
-
-
-def _changed_keys(changes: DataFrame) -> DataFrame:
-    """Distinct changed document ids, broadcast when they fit the threshold.
-
-    The ids are counted first; they are broadcast only if that many ids fit
-    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise joined by a
-    shuffle on ``doc_id``.
-    """
-    keys = changes.select(F.col("doc_id").alias("_changed")).distinct()
-    threshold = int(changes.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("b"))
-    if threshold > 0 and keys.count() * _KEY_BYTES <= threshold:
-        return F.broadcast(keys)
-    return keys
-
-
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """``base`` (one version per document) with newer ``changes`` merged in.
 
     Documents without a change are taken from ``base`` as they are; only the
     documents that changed are grouped, together with their base version.
-    Both joins are on ``doc_id`` (null-safe); when the changed ids fit the
-    broadcast threshold they are broadcast, so the base is read once and not
-    shuffled. Both inputs carry the tie-break columns of ``latest_versions``.
+    Both joins are on ``doc_id`` (null-safe), and Spark picks their kind from
+    the size of the changed ids. Both inputs carry the tie-break columns of
+    ``latest_versions``.
     """
-    keys = _changed_keys(changes)
+    keys = changes.select(F.col("doc_id").alias("_changed")).distinct()
     same_doc = F.col("doc_id").eqNullSafe(F.col("_changed"))
     untouched = base.join(keys, same_doc, "left_anti")
     touched = base.join(keys, same_doc, "left_semi")

@@ -82,8 +82,8 @@ def memory_trend(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=D
 def cpu_trend_selected_hosts(
     spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, hosts=tuple(CHOSEN_HOSTS)
 ) -> DataFrame:
-    """The CPU series of the chosen hosts; an empty choice shows nothing."""
-    return trends.cpu_trend(metrics_window(spark, tables, now, range_label), list(hosts))
+    """The CPU series of the chosen hosts; an empty choice shows nothing, None all hosts."""
+    return trends.cpu_trend(metrics_window(spark, tables, now, range_label), hosts)
 
 
 def cpu_trend_wide_all_hosts(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:

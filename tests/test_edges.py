@@ -253,7 +253,7 @@ def test_pivot_counts_only_exact_names(spark):
     assert len(pivot) == 2
     assert [r.Error for r in pivot] == [0, 1]
     assert all(r.Debug == 0 for r in pivot)
-    assert set(page.severity_pivot_all_names(rows).columns) == {"time_bucket", "Error", "error"}
+    assert set(page.severity_pivot_all_names(rows).columns) == {"time_bucket", "Error", "error_2"}
 
 
 def test_share_columns_add_up(spark):
@@ -364,3 +364,21 @@ def test_index_wildcard_keeps_only_matching_indices(spark, workdir):
     kept = sorted(r.doc_id for r in read_syslog_docs(spark, path).collect())
     assert kept == [1, 2]
     assert read_syslog_docs(spark, path, indices=None).count() == 5
+
+
+def test_feed_bodies_follow_the_rules_of_json(spark):
+    # Made-up bodies, some of them broken on purpose.
+    time = '"@timestamp":"2026-03-07T00:00:00Z"'
+    wanted = {
+        "{%s}" % time: None,
+        '{%s,"a":1,"a":2}' % time: None,
+        "{'@timestamp':'2026-03-07T00:00:00Z'}": "malformed",
+        "{%s}] junk" % time: "malformed",
+        '{%s,"message":"a\tb"}' % time: "malformed",
+        "{%s},{}" % time: "malformed",
+        '{"@timestamp":"2026-03-07T00:00:00Z\\n"}': "bad_time",
+    }
+    lines = spark.createDataFrame([(b,) for b in wanted], "body string").selectExpr(
+        "1L line_id", "timestamp'2026-03-07' received_at", "1L doc_id", "'syslog-x' index_name", "body"
+    )
+    assert {r.body: r.reason for r in ingest.parse_feed(lines).collect()} == wanted

@@ -150,15 +150,12 @@ def test_apply_changes_equals_full_merge(spark):
     messages = {r.doc_id: r.message for r in got}
     assert messages == {1: "newer", 2: "m", 3: "m", None: "null newer", 4: "tie feed wins", 5: "new doc"}
 
-    plan = upsert.apply_changes(base, upsert.latest_versions(changes))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        shuffled = upsert.apply_changes(base, upsert.latest_versions(changes))
-        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-        assert same_rows(shuffled.select(*upsert.UPSERT_COLUMNS).collect(), want)
+        for setting in ("-1", "100MB"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+            merged = upsert.apply_changes(base, upsert.latest_versions(changes))
+            assert same_rows(merged.select(*upsert.UPSERT_COLUMNS).collect(), want)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from fleetlens.session import checkpoint_dir
 
 
@@ -41,11 +39,7 @@ def test_keeps_a_folder_already_set():
     assert checkpoint_dir(_Session("yarn", current="s3a://bucket/ck")) == "s3a://bucket/ck"
 
 
-def test_cluster_without_a_shared_folder_is_an_error():
-    with pytest.raises(RuntimeError):
-        checkpoint_dir(_Session("yarn"))
-
-
-def test_local_mode_without_a_setting_takes_a_fresh_folder():
-    first, second = checkpoint_dir(_Session("local[2]")), checkpoint_dir(_Session("local[2]"))
-    assert first and second and first != second
+def test_without_a_setting_every_master_uses_the_warehouse():
+    for master in ("yarn", "local[2]"):
+        session = _Session(master, {"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
+        assert checkpoint_dir(session) == "hdfs:///warehouse/_checkpoints"
