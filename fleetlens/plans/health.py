@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import health, syslog as page, trends
 from fleetlens.operators.ranking import newest
 from fleetlens.plans.common import DEFAULT_RANGE, REPORT_NOW, metrics_window, sql_window, with_metrics
+from fleetlens.plans.outputs import write_table
+from fleetlens.session import scratch_path
 
 METRICS_CAP = 3000
 THRESHOLD = 75.0
@@ -92,10 +94,13 @@ def cpu_trend_wide_all_hosts(spark: SparkSession, tables: str, now=REPORT_NOW, r
 
 
 def resource_trends(
-    spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, hosts=None
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, hosts=None, out_dir=None
 ) -> DataFrame:
-    """CPU and memory series in one long table."""
-    return trends.resource_trends(metrics_window(spark, tables, now, range_label), hosts)
+    """CPU and memory series in one long table, written by day and read back."""
+    series = trends.resource_trends(metrics_window(spark, tables, now, range_label), hosts)
+    out = out_dir or scratch_path(spark, "resource_trends")
+    write_table(series, out, by_day="time_bucket")
+    return spark.read.schema(series.schema).parquet(out).select(series.columns)
 
 
 def metrics_host_list(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:

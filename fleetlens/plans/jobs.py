@@ -183,11 +183,14 @@ def device_overview_job(
 
 
 def host_health_job(
-    spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, threshold=75.0, out_dir=None
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, threshold=75.0, hosts=None, out_dir=None
 ) -> DataFrame:
-    """The health page as a batch job; returns the board it wrote."""
+    """The health page as a batch job; returns the board it wrote.
+
+    The minute series cover ``hosts``: all when None, none when empty.
+    """
     out = out_dir or scratch_path(spark, "host_health")
-    return run_host_health(metrics_unchecked(spark, tables), out, now, range_label, limit, threshold, parsed=True)
+    return run_host_health(metrics_unchecked(spark, tables), out, now, range_label, limit, threshold, hosts, parsed=True)
 
 
 # Reference SQL (DuckDB) over the stored tables, for the summaries above.
