@@ -7,12 +7,11 @@ hostname never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import contains_ci
 from fleetlens.functions.times import hour_bucket
-from fleetlens.operators.aggregates import share_of_total
 from fleetlens.operators.filters import hostname_search, is_error
 
 DEVICE_KEYWORD = "vyos"
@@ -42,7 +41,8 @@ def events_by_device(devices: DataFrame) -> DataFrame:
     grouped = devices.groupBy("hostname").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(is_error()).alias("errors")
     )
-    return grouped.withColumn("share", share_of_total("events"))
+    total = devices.agg(F.count(F.lit(1))).scalar()
+    return grouped.withColumn("share", F.col("events") / total)
 
 
 def link_down_by_device(devices: DataFrame, text: str = "link down") -> DataFrame:
@@ -67,18 +67,36 @@ def link_flaps(devices: DataFrame) -> DataFrame:
 
     The interface is the first ``ethN`` named in the message, lower-cased;
     'link down' and 'link up' are matched in any letter case with a single
-    blank. ``flaps`` counts complete down/up cycles (the smaller of the two),
-    so a link that went down and came back three times in an hour has 3.
+    blank. ``flaps`` counts complete cycles: link-ups whose previous event of
+    the interface is a link-down, in the order of time, then document id and
+    index. A cycle counts in the hour in which the link came back. Copies of
+    an event add to ``downs`` or ``ups`` but never to ``flaps``.
     """
     interface = F.lower(F.regexp_extract("message", INTERFACE, 1))
     down, up = contains_ci("message", "link down"), contains_ci("message", "link up")
     events = devices.where((down | up) & (interface != "")).select(
-        "hostname", interface.alias("interface"), hour_bucket("ts").alias("hour"), down.alias("down")
+        "hostname",
+        interface.alias("interface"),
+        hour_bucket("ts").alias("hour"),
+        F.struct("ts", "doc_id", "index_name").alias("at"),
+        down.alias("down"),
     )
-    grouped = events.groupBy("hostname", "interface", "hour").agg(
-        F.count_if("down").alias("downs"), F.count_if(~F.col("down")).alias("ups")
+    # Events are ordered within an hour; across hours only the last event before each matters.
+    in_hour = Window.partitionBy("hostname", "interface", "hour").orderBy("at")
+    hours = (
+        events.withColumn("after_down", F.lag("down").over(in_hour))
+        .groupBy("hostname", "interface", "hour")
+        .agg(
+            F.count_if("down").alias("downs"),
+            F.count_if(~F.col("down")).alias("ups"),
+            F.count_if(~F.col("down") & F.col("after_down")).alias("cycles"),
+            F.min_by("down", "at").alias("first_down"),
+            F.max_by("down", "at").alias("last_down"),
+        )
     )
-    return grouped.withColumn("flaps", F.least("downs", "ups"))
+    was_down = F.lag("last_down", 1, False).over(Window.partitionBy("hostname", "interface").orderBy("hour"))
+    flaps = F.col("cycles") + (~F.col("first_down") & was_down).cast("long")
+    return hours.select("hostname", "interface", "hour", "downs", "ups", flaps.alias("flaps"))
 
 
 def errors_by_device_and_severity(devices: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import contains_ci
 from fleetlens.functions.times import RANGES, minute_bucket, window_start
-from fleetlens.operators.aggregates import column_names, pivot_values,share_of_total, widest_range
+from fleetlens.operators.aggregates import column_names, pivot_values, share_of_total, widest_range
 from fleetlens.operators.filters import SEVERITY_NAMES, is_error, time_window
 from fleetlens.operators.ranking import newest_first, number_rows
 

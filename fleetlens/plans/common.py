@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.filters import time_window
 from fleetlens.operators.ingest import flatten_metrics, flatten_syslog, metric_rows, syslog_rows
-from fleetlens.sources.tables import read_metric_docs, read_syslog_docs, table_path
+from fleetlens.sources.tables import (
+    FlatTables,
+    read_flat_metrics,
+    read_flat_syslog,
+    read_metric_docs,
+    read_syslog_docs,
+    table_path,
+)
 
 # The instant the stored snapshot is evaluated at: the end of its span.
 REPORT_NOW = "2026-03-08T00:00:00Z"
@@ -23,25 +30,34 @@ def metrics(spark: SparkSession, tables: str) -> DataFrame:
     return metric_rows(read_metric_docs(spark, table_path(tables, "metric_docs")))
 
 
-def syslog_unchecked(spark: SparkSession, tables: str) -> DataFrame:
+def syslog_unchecked(spark: SparkSession, tables: str | FlatTables, now=None, range_label=None) -> DataFrame:
     """Flat syslog rows with ``ts`` null for invalid times, for callers that
-    apply a time range (which drops those rows) and so parse each time once."""
+    apply a time range (which drops those rows) and so parse each time once.
+
+    Of flat tables only the days that the range touches are read.
+    """
+    if isinstance(tables, FlatTables):
+        return read_flat_syslog(spark, tables.syslog, now, range_label)
     return flatten_syslog(read_syslog_docs(spark, table_path(tables, "syslog_docs")))
 
 
-def metrics_unchecked(spark: SparkSession, tables: str) -> DataFrame:
+def metrics_unchecked(spark: SparkSession, tables: str | FlatTables, now=None, range_label=None) -> DataFrame:
     """Flat metric rows with ``ts`` null for invalid times; see ``syslog_unchecked``."""
+    if isinstance(tables, FlatTables):
+        return read_flat_metrics(spark, tables.metrics, now, range_label)
     return flatten_metrics(read_metric_docs(spark, table_path(tables, "metric_docs")))
 
 
-def syslog_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
+def syslog_window(spark: SparkSession, tables: str | FlatTables, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat syslog rows of the trailing range; the range test drops invalid times."""
-    return time_window(syslog_unchecked(spark, tables), now, range_label, parsed=True)
+    rows = syslog_unchecked(spark, tables, now, range_label)
+    return time_window(rows, now, range_label, parsed=not isinstance(tables, FlatTables))
 
 
-def metrics_window(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
+def metrics_window(spark: SparkSession, tables: str | FlatTables, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat metric rows of the trailing range; the range test drops invalid times."""
-    return time_window(metrics_unchecked(spark, tables), now, range_label, parsed=True)
+    rows = metrics_unchecked(spark, tables, now, range_label)
+    return time_window(rows, now, range_label, parsed=not isinstance(tables, FlatTables))
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

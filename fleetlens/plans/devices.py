@@ -145,13 +145,14 @@ WHERE regexp_matches(hostname, '{DEVICE_KEYWORD}', 'i') AND regexp_matches(messa
 GROUP BY 1""")
 
 DEVICE_LINK_FLAPS_SQL = with_syslog(f"""
-SELECT hostname, interface, hour, downs, ups, least(downs, ups) AS flaps
-FROM (SELECT hostname, lower(regexp_extract(message, '(?i)\\b(eth[0-9]+)\\b', 1)) AS interface,
-             date_trunc('hour', ts) AS hour,
-             count_if(regexp_matches(message, 'link down', 'i')) AS downs,
-             count_if(NOT regexp_matches(message, 'link down', 'i')) AS ups
-      FROM s
-      WHERE regexp_matches(hostname, '{DEVICE_KEYWORD}', 'i')
-        AND (regexp_matches(message, 'link down', 'i') OR regexp_matches(message, 'link up', 'i'))
-        AND regexp_extract(message, '(?i)\\b(eth[0-9]+)\\b', 1) <> ''
-      GROUP BY 1, 2, 3)""")
+, links AS (
+  SELECT hostname, lower(regexp_extract(message, '(?i)\\b(eth[0-9]+)\\b', 1)) AS interface,
+         ts, doc_id, index_name, regexp_matches(message, 'link down', 'i') AS down
+  FROM s
+  WHERE regexp_matches(hostname, '{DEVICE_KEYWORD}', 'i') AND regexp_matches(message, 'link (down|up)', 'i')),
+ordered AS (
+  SELECT *, lag(down, 1, false) OVER (PARTITION BY hostname, interface ORDER BY ts, doc_id, index_name) AS after_down
+  FROM links WHERE interface <> '')
+SELECT hostname, interface, date_trunc('hour', ts) AS hour, count_if(down) AS downs, count_if(NOT down) AS ups,
+       count_if(NOT down AND after_down) AS flaps
+FROM ordered GROUP BY 1, 2, 3""")

@@ -33,9 +33,13 @@ OK, QUARANTINE = "ok", "quarantine"
 
 
 def _write_split(rows: DataFrame, bad, path: str) -> dict[str, str]:
-    """Write ``rows`` once, partitioned by status (``bad`` marks quarantine) and day."""
+    """Write ``rows`` once, partitioned by status (``bad`` marks quarantine) and day.
+
+    Rows of a day are brought together first, so that the number of files
+    follows a day's size and not the number of tasks; large days stay split.
+    """
     marked = rows.withColumn("status", F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(OK)))
-    marked.withColumn("day", utc_day("ts")).write.mode("overwrite").partitionBy("status", "day").parquet(path)
+    marked.withColumn("day", utc_day("ts")).hint("rebalance", "status", "day").write.mode("overwrite").partitionBy("status", "day").parquet(path)
     return {"rows": os.path.join(path, f"status={OK}"), "quarantine": os.path.join(path, f"status={QUARANTINE}")}
 
 

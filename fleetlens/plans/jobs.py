@@ -6,7 +6,7 @@ under ``out_dir`` and returns the page's one-row summary. ``limit`` caps the
 rows to the newest ``limit`` after the time and severity filters and before
 the host, keyword and message filters, as the dashboard fetches them;
 ``None`` uses every row of the range. ``parsed`` is as in
-``filters.time_window``. The fetched rows are persisted for the
+``filters.time_window``. The rows that the outputs need are persisted for the
 duration of the job (memory, spilling to disk), so the source is scanned and
 parsed once for all outputs; the summary is written too and returned as read
 back from storage.
@@ -59,7 +59,8 @@ def run_ssh_failures(
         write_table(security.top_failed_hosts(window, k), os.path.join(out_dir, "top_failed_hosts"))
         return security.security_summary(window)
 
-    return _with_fetched(fetch_syslog(rows, now, range_label, None, limit, parsed), out_dir, write)
+    fetched = fetch_syslog(rows, now, range_label, None, limit, parsed)
+    return _with_fetched(security.failures(fetched), out_dir, write)
 
 
 def run_syslog_overview(
@@ -104,14 +105,14 @@ def run_device_overview(
 ) -> DataFrame:
     """Device page: write minute series, severity mix and details of devices."""
 
-    def write(fetched: DataFrame) -> DataFrame:
-        chosen = message_search(devices.device_rows(fetched, keyword), message)
+    def write(chosen: DataFrame) -> DataFrame:
         write_table(page.severity_by_minute(chosen), os.path.join(out_dir, "severity_by_minute"))
         write_table(page.severity_mix(chosen), os.path.join(out_dir, "severity_mix"))
         write_table(page.event_details(chosen), os.path.join(out_dir, "event_details"))
         return devices.device_summary(chosen)
 
-    return _with_fetched(fetch_syslog(rows, now, range_label, preset, limit, parsed), out_dir, write)
+    fetched = fetch_syslog(rows, now, range_label, preset, limit, parsed)
+    return _with_fetched(message_search(devices.device_rows(fetched, keyword), message), out_dir, write)
 
 
 def run_host_health(
@@ -146,7 +147,7 @@ def ssh_failures_job(
     spark: SparkSession, tables: str, now=REPORT_NOW, range_label="24h", limit=None, k=10, out_dir=None
 ) -> DataFrame:
     """The security page as a batch job; returns its summary row."""
-    rows, out = syslog_unchecked(spark, tables), out_dir or scratch_path(spark, "ssh_failures")
+    rows, out = syslog_unchecked(spark, tables, now, range_label), out_dir or scratch_path(spark, "ssh_failures")
     return run_ssh_failures(rows, out, now, range_label, limit, k, parsed=True)
 
 
@@ -162,7 +163,7 @@ def syslog_overview_job(
     out_dir=None,
 ) -> DataFrame:
     """The syslog page as a batch job; returns its summary row."""
-    rows, out = syslog_unchecked(spark, tables), out_dir or scratch_path(spark, "syslog_overview")
+    rows, out = syslog_unchecked(spark, tables, now, range_label), out_dir or scratch_path(spark, "syslog_overview")
     return run_syslog_overview(rows, out, now, range_label, preset, hosts, message, limit, parsed=True)
 
 
@@ -179,7 +180,7 @@ def device_overview_job(
 ) -> DataFrame:
     """The network-device page as a batch job; returns its summary row."""
     out = out_dir or scratch_path(spark, "device_overview")
-    return run_device_overview(syslog_unchecked(spark, tables), out, now, range_label, keyword, preset, message, limit, parsed=True)
+    return run_device_overview(syslog_unchecked(spark, tables, now, range_label), out, now, range_label, keyword, preset, message, limit, parsed=True)
 
 
 def host_health_job(
@@ -190,7 +191,7 @@ def host_health_job(
     The minute series cover ``hosts``: all when None, none when empty.
     """
     out = out_dir or scratch_path(spark, "host_health")
-    return run_host_health(metrics_unchecked(spark, tables), out, now, range_label, limit, threshold, hosts, parsed=True)
+    return run_host_health(metrics_unchecked(spark, tables, now, range_label), out, now, range_label, limit, threshold, hosts, parsed=True)
 
 
 # Reference SQL (DuckDB) over the stored tables, for the summaries above.

@@ -13,13 +13,12 @@ def write_table(df: DataFrame, path: str, by_day: str | None = None) -> None:
     With ``by_day`` naming a timestamp column, the table is partitioned by
     that column's UTC day, so readers of a time range prune whole days.
     Rows with a null time go to the ``__HIVE_DEFAULT_PARTITION__`` folder.
+    Rows of a day are brought together first, and large days stay split.
     """
-    writer = df
     if by_day:
-        writer = df.withColumn("day", utc_day(by_day))
-        writer.write.mode("overwrite").partitionBy("day").parquet(path)
+        df.withColumn("day", utc_day(by_day)).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     else:
-        writer.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -66,7 +66,7 @@ def failures_by_minute(spark: SparkSession, tables: str, now=REPORT_NOW, range_l
 
 def failures_by_range(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
     """Failed attempts and failing hosts over each of the four trailing ranges."""
-    return security.failures_by_range(syslog_unchecked(spark, tables), now, parsed=True)
+    return security.failures_by_range(syslog_unchecked(spark, tables, now, "24h"), now, parsed=True)
 
 
 def ssh_accepted_logins(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:

@@ -12,11 +12,10 @@ from fleetlens.operators.filters import (
     message_search,
     severity_in,
 )
-from fleetlens.operators.filters import time_window
 from fleetlens.operators.ranking import newest
 from fleetlens.plans.ingest import ingest_syslog
 from fleetlens.session import scratch_path
-from fleetlens.sources.tables import read_flat_syslog, table_path
+from fleetlens.sources.tables import FlatTables, table_path
 from fleetlens.plans.common import (
     DEFAULT_RANGE,
     REPORT_NOW,
@@ -40,22 +39,23 @@ def syslog_counts(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=
 
 
 def syslog_counts_from_flat(
-    spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE
+    spark: SparkSession, tables: str | FlatTables, now=REPORT_NOW, range_label=DEFAULT_RANGE
 ) -> DataFrame:
     """The headline counts from the flat table that ingestion writes.
 
-    Runs the syslog ingestion job into a fresh folder, then reads back only
-    the day partitions the range touches, with the exact range test pushed to
-    Parquet: the path repeated reports take once documents are ingested.
+    Given a folder of stored documents, runs the syslog ingestion job first;
+    given flat tables, reads them as they are. Only the days that the range
+    touches are read, with the exact range test pushed to Parquet.
     """
-    out = ingest_syslog(spark, table_path(tables, "syslog_docs"), scratch_path(spark, "syslog_flat"))
-    flat = read_flat_syslog(spark, out["rows"], now, range_label)
-    return page.counts(time_window(flat, now, range_label))
+    if not isinstance(tables, FlatTables):
+        out = ingest_syslog(spark, table_path(tables, "syslog_docs"), scratch_path(spark, "syslog_flat"))
+        tables = FlatTables(syslog=out["rows"])
+    return syslog_counts(spark, tables, now, range_label)
 
 
 def syslog_counts_by_range(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
     """Total and error events for each of the four trailing ranges."""
-    return page.counts_by_range(syslog_unchecked(spark, tables), now, parsed=True)
+    return page.counts_by_range(syslog_unchecked(spark, tables, now, "24h"), now, parsed=True)
 
 
 def syslog_newest_n(

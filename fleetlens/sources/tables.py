@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,14 @@ def _day(micros: int) -> dt.date:
     return dt.date(1970, 1, 1) + dt.timedelta(days=micros // 86_400_000_000)
 
 
+@dataclass(frozen=True)
+class FlatTables:
+    """Where ingestion wrote the flat rows; windowed reports take it in place of a folder of stored documents."""
+
+    syslog: str | None = None
+    metrics: str | None = None
+
+
 def read_flat(
     spark: SparkSession,
     path: str,

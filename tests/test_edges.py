@@ -324,24 +324,52 @@ def test_latest_root_disk_ignores_other_mounts(spark):
     assert tuple(summary) == (0, 0, 0, 0, 0)
 
 
-def test_link_flaps_count_cycles_per_interface_and_hour(spark):
+def test_link_flaps_follow_the_order_of_events(spark):
     from fleetlens.operators.devices import link_flaps
 
-    m = dt.timedelta(minutes=1)
+    down, up = "Interface %s link down", "%s: Link Up, 1000Mbps, full-duplex"
+    events = [
+        # eth0: up then down is no cycle.
+        (1, -50, up % "eth0"),
+        (2, -40, down % "eth0"),
+        # eth1: three downs, then three ups are one cycle.
+        *((10 + i, -50 + i, down % "ETH1") for i in range(3)),
+        *((13 + i, -40 + i, up % "eth1") for i in range(3)),
+        # eth2: a cycle over the full hour counts in the hour of the up.
+        (20, -65, down % "eth2"),
+        (21, -55, up % "eth2"),
+        (22, -54, down % "eth2"),
+        (23, -53, up % "eth2"),
+        # eth3: copies of both events, and a document of the same instant.
+        *[(30, -30, down % "eth3"), (31, -30, up % "eth3")] * 2,
+        # No interface, or another wording: not counted.
+        (40, -10, "link down somewhere"),
+        (41, -10, "bond0: link status definitely down for interface eth1"),
+    ]
+    docs = [syslog_doc(i, iso(dt.timedelta(minutes=m)), host="edge-vyos-01", message=text) for i, m, text in events]
+    got = sorted((r.interface, r.hour.hour, r.downs, r.ups, r.flaps) for r in link_flaps(flat(spark, docs)).collect())
+    assert got == [("eth0", 23, 1, 1, 0), ("eth1", 23, 3, 3, 1), ("eth2", 22, 1, 0, 0), ("eth2", 23, 1, 2, 2), ("eth3", 23, 2, 2, 1)]
+
+
+def test_device_counts_and_shares(spark):
+    from fleetlens.operators import devices
+
     rows = flat(
         spark,
         [
-            syslog_doc(1, iso(-50 * m), host="edge-vyos-01", message="Interface eth1 link down"),
-            syslog_doc(2, iso(-49 * m), host="edge-vyos-01", message="eth1: link up, 1000Mbps, full-duplex"),
-            syslog_doc(3, iso(-40 * m), host="edge-vyos-01", message="Interface ETH1 Link Down"),
-            syslog_doc(4, iso(-30 * m), host="edge-vyos-01", message="bond0: link status definitely down for interface eth1"),
-            syslog_doc(5, iso(-20 * m), host="edge-vyos-01", message="Interface eth0 link down"),
-            syslog_doc(6, iso(-10 * m), host="edge-vyos-01", message="link down somewhere"),
-            syslog_doc(7, iso(-90 * m), host="edge-vyos-01", message="eth1: link up, 100Mbps, half-duplex"),
+            syslog_doc(1, iso(-H), host="vyos-a", code=3, name="Error", message="eth0 Link Down"),
+            syslog_doc(2, iso(-2 * H), host="vyos-a", message="eth0 link down"),
+            syslog_doc(3, iso(-H), host="vyos-a"),
+            syslog_doc(4, iso(-H), host="VyOS-b", code=0, name="Emergency"),
+            syslog_doc(5, iso(-H), host="srv-1", code=0),
         ],
     )
-    got = sorted((r.interface, r.hour.hour, r.downs, r.ups, r.flaps) for r in link_flaps(rows).collect())
-    assert got == [("eth0", 23, 1, 0, 0), ("eth1", 22, 0, 1, 0), ("eth1", 23, 2, 1, 1)]
+    found = devices.device_rows(rows)
+    assert tuple(devices.device_counts(found).first()) == (4, 2)
+    assert sorted(map(tuple, devices.events_by_device(found).collect())) == [("VyOS-b", 1, 1, 0.25), ("vyos-a", 3, 1, 0.75)]
+    down = devices.link_down_by_device(found).first()
+    assert (down.hostname, down.events, (down.last_ts - down.first_ts)) == ("vyos-a", 2, H)
+    assert devices.events_by_device(found.where("false")).collect() == []
 
 
 def test_index_wildcard_keeps_only_matching_indices(spark, workdir):

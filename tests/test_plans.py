@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from fleetlens.plans import health, ingest, security, syslog_page
+from fleetlens.plans import health, ingest, jobs, security, syslog_page
 from fleetlens.plans.common import REPORT_NOW
 from fleetlens.operators.filters import time_window
 from fleetlens.operators.ingest import SYSLOG_COLUMNS
 from fleetlens.plans.common import syslog_window
-from fleetlens.sources.tables import read_flat_syslog, table_path
+from fleetlens.sources.tables import FlatTables, read_flat_syslog, table_path
 from tests.compare import same_rows
 
 
@@ -59,3 +59,34 @@ def test_flat_metrics_table_matches_documents(spark, data_dir, workdir):
     paths = ingest.ingest_metrics(spark, table_path(folder, "metric_docs"), workdir)
     flat = time_window(read_flat_metrics(spark, paths["rows"], REPORT_NOW, "24h"), REPORT_NOW, "24h")
     assert same_rows(host_health(flat).collect(), host_health(metrics_window(spark, folder)).collect())
+
+
+def test_windowed_reports_take_flat_tables(spark, data_dir, workdir):
+    folder = os.path.join(data_dir, "odd")
+    flat = FlatTables(
+        syslog=ingest.ingest_syslog(spark, table_path(folder, "syslog_docs"), workdir)["rows"],
+        metrics=ingest.ingest_metrics(spark, table_path(folder, "metric_docs"), workdir)["rows"],
+    )
+    reports = [
+        security.failures_by_host,
+        security.failures_by_range,
+        syslog_page.syslog_counts_by_range,
+        syslog_page.syslog_counts_from_flat,
+        jobs.ssh_failures_job,
+        jobs.device_overview_job,
+        health.cpu_trend,
+        health.host_stats,
+    ]
+    for report in reports:
+        assert same_rows(report(spark, flat).collect(), report(spark, folder).collect()), report.__name__
+    for report in (security.failures_by_host, health.cpu_trend):
+        assert "PartitionFilters: [isnotnull(day" in plan(report(spark, flat))
+
+
+def test_files_of_a_day_do_not_grow_with_the_tasks(spark, data_dir, workdir):
+    docs = spark.read.parquet(table_path(os.path.join(data_dir, "sf0.001"), "syslog_docs"))
+    docs.repartition(16).write.parquet(os.path.join(workdir, "docs"))
+    rows = ingest.ingest_syslog(spark, os.path.join(workdir, "docs"), workdir)["rows"]
+    days = [day for day in os.listdir(rows) if day.startswith("day=")]
+    files = [name for day in days for name in os.listdir(os.path.join(rows, day)) if name.endswith(".parquet")]
+    assert len(files) == len(days) > 1
