@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from fleetlens.llm.models import WORD_BYTES
 from fleetlens.llm.texts import blocks
@@ -208,6 +209,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     empty table gives no rows, and other columns are ignored.
     """
     spark, weights, found = docs.sparkSession, latent_weights(docs), None
+    item_ids = to_arrow_type(benchmark.schema["item_id"].dataType)
     id_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
 
     def search(rows: list) -> DataFrame:
@@ -218,7 +220,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for part, texts in blocks(batches):
                 pairs = [(i, items.ids[k], *shares) for i, t in enumerate(texts) for k, shares in items.found(words_of(t)).items()]
                 owner, item, share, answer = zip(*pairs) if pairs else ((), (), (), ())
-                columns = [pa.array(item), pa.array(share, pa.float64()), pa.array(answer, pa.float64())]
+                columns = [pa.array(item, item_ids), pa.array(share, pa.float64()), pa.array(answer, pa.float64())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner, pa.int64())), *columns], ["doc_id", "item_id", "shared", "answer_shared"])
 
         return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, item_id {item_type}, shared double, answer_shared double")
