@@ -35,8 +35,8 @@ PASSAGE_STEPS = (2, 5)
 MIN_COSINE = 0.65
 MIN_SHARED = 0.8
 MIN_ANSWER = 0.6
-# Benchmark items looked for in one pass over the documents.
-ITEMS_PER_PASS = 10_000
+# Benchmark items looked for in one pass over the documents; each takes 64 KiB in a task's word table.
+ITEMS_PER_PASS = 2_000
 
 
 def words_of(text: bytes) -> np.ndarray:
