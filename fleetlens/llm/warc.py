@@ -25,8 +25,8 @@ from fleetlens.session import scratch_path
 
 SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4_096
-# Records per archive are chosen so that an archive has about this many bytes.
-ARCHIVE_BYTES = 32_000_000
+# An archive closes after this many records, so that it has at most about 128 MB and can be read at once.
+ARCHIVE_RECORDS = 7_500
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _PAGE = "page_id long, record_type string, refers_to long"
@@ -102,8 +102,6 @@ def write_archives(pages: DataFrame, path: str, dedup_from_bytes: int = 0) -> No
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("text"))
     rows = rows.withColumns({"key": F.sha1("text"), "size": F.octet_length("text")})
     firsts = rows.groupBy("key").agg(F.min("page_id").alias("first"))
-    bytes_in_all = rows.agg(F.sum(F.col("size") + 600)).first()[0] or 0
-    archives = max(1, -(-bytes_in_all // ARCHIVE_BYTES))
     revisit = (F.col("size") >= dedup_from_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     known = rows.join(firsts, "key").select("row", "page_id", "url", "text", "first", revisit.alias("revisit"))
 
@@ -114,9 +112,9 @@ def write_archives(pages: DataFrame, path: str, dedup_from_bytes: int = 0) -> No
             made = [r for text, (row, page, url, first, again) in zip(texts, values) for r in page_records(row, page, url, text, first, again)]
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
-    records = known.mapInArrow(run, "record binary").repartition(archives, F.xxhash64("record"))
+    records = known.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
     # The text writer adds the second line end that closes a record.
-    records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
+    records.write.options(lineSep="\r\n", compression="gzip", maxRecordsPerFile=ARCHIVE_RECORDS).text(path)
 
 
 def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
