@@ -1,6 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or with a few typos.
 
-Equal lines are grouped first. Distinct lines within an edit distance of
+Equal lines are grouped first, whatever their length; blank lines always stay.
+Distinct lines of ``MIN_CHARS`` characters or more within an edit distance of
 ``edits`` are then found by segments: a line is cut into ``edits`` + 1
 segments, and of two lines that close, one segment of the shorter line occurs
 in the longer one unchanged and near its own place. Every line's segments are
@@ -21,7 +22,7 @@ from fleetlens.llm.components import components
 from fleetlens.llm.tables import written
 
 MAX_EDITS = 1
-# Shorter lines (headings, dates, single words) repeat by chance and always stay.
+# Shorter lines (headings, dates, single words) often say something else when one character differs: only equal ones repeat.
 MIN_CHARS = 40
 
 
@@ -55,9 +56,9 @@ def _probe_keys(edits: int) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is long enough, with its document."""
+    """Every line that is not blank, with its document."""
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.char_length("line") >= MIN_CHARS)
+    return lines.where(F.col("line").rlike(r"(?U)\S"))
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -79,7 +80,7 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Per distinct line (``id``, its hash) its class, and the document and line that stay for it."""
     grouped = _lines(docs).groupBy("line").agg(F.min("doc_id").alias("first_doc"))
     lines = written(grouped.select(F.xxhash64("line").alias("id"), "line", "first_doc"), "distinct-lines")
-    classes = components(near_lines(lines, edits))
+    classes = components(near_lines(lines.where(F.char_length("line") >= MIN_CHARS), edits))
     named = lines.select("id", "first_doc").join(classes, F.col("id") == F.col("node"), "left")
     named = written(named.select("id", "first_doc", F.coalesce("component", "id").alias("line_class")), "line-classes")
     kept = named.groupBy("line_class").agg(F.min(F.struct("first_doc", "id")).alias("kept"))
@@ -132,9 +133,8 @@ def without_repeats(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
     def stays(line: Column, i: Column) -> Column:
         key = F.xxhash64(line)
-        long = F.char_length(line) >= MIN_CHARS
         again = F.array_contains(repeats, key) & (F.array_position(lines, line) <= i)
-        return ~(long & (F.array_contains(removed, key) | again))
+        return ~(F.array_contains(removed, key) | again)
 
     cut = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n"))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_repeats.at")), "left")
