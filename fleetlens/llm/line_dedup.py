@@ -6,8 +6,10 @@ Distinct lines of ``MIN_CHARS`` characters or more within an edit distance of
 segments, and of two lines that close, one segment of the shorter line occurs
 in the longer one unchanged and near its own place. Every line's segments are
 indexed by line length, and every line probes the index for its own length and
-the lengths just below. The pairs found are verified with the edit distance in
-a band of that width. Lines tied together form a class, of which the first
+the lengths just below. The same search over words instead of characters finds
+lines in which some words were replaced, added or left out; how many grows with
+the length of the line. The pairs found are verified with the edit distance,
+which may be ``edits`` or a tenth of the longer line. Lines tied together form a class, of which the first
 line in the document with the smallest id stays.
 """
 
@@ -24,9 +26,11 @@ from fleetlens.llm.tables import written
 MAX_EDITS = 1
 # Shorter lines (headings, dates, single words) often say something else when one character differs: only equal ones repeat.
 MIN_CHARS = 40
+# Near copies differ in this share of their characters at most.
+MAX_SHARE = 0.1
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
+def _segment(length: Column, i: int | Column, edits: int | Column) -> tuple[Column, Column]:
     """First position (from 1) and length of segment ``i`` of a line of ``length``; later ones take the remainder."""
     parts = edits + 1
     base, longer = F.floor(length / parts), length % parts
@@ -55,32 +59,78 @@ def _probe_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def _changes(words: Column) -> Column:
+    """How many words may differ between a line of so many ``words`` and a longer one.
+
+    The number of keys grows with its cube, so with a cube root the keys grow as the text.
+    """
+    return F.when(words < 12, 1).otherwise(F.floor(F.cbrt(words))).cast("int")
+
+
+def _index_word_keys(words: Column) -> Column:
+    """As ``_index_keys``, of an array of words."""
+    length = F.size(words)
+    changes = _changes(length)
+    return F.transform(F.sequence(F.lit(0), changes), lambda i: F.xxhash64(length, i, F.slice(words, *_segment(length, i, changes))))
+
+
+def _probe_word_keys(words: Column) -> Column:
+    """As ``_probe_keys``, of an array of words."""
+
+    def of_length(shorter: Column) -> Column:
+        length = F.size(words) - shorter
+        changes = _changes(length)
+
+        def of_segment(i: Column) -> Column:
+            start, size = _segment(length, i, changes)
+            shifts = F.sequence(F.greatest(-i, shorter - changes + i), F.least(i, shorter + changes - i))
+            return F.transform(shifts, lambda shift: F.xxhash64(length, i, F.slice(words, start + shift, size)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), changes), of_segment))
+
+    lengths = F.filter(F.sequence(F.lit(0), _changes(F.size(words))), lambda n: (F.size(words) - n >= 2) & (n <= _changes(F.size(words) - n)))
+    return F.array_distinct(F.flatten(F.transform(lengths, of_length)))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its document."""
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     return lines.where(F.col("line").rlike(r"(?U)\S"))
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of ids of distinct ``lines`` (id, line) within ``edits`` of each other."""
+def near_lines(lines: DataFrame, edits: int, share: float = 0) -> DataFrame:
+    """Pairs (a, b) of ids of distinct ``lines`` (id, line) within ``edits`` of each other.
+
+    With a ``share`` also those that differ in a few words and in that share
+    of the longer line's characters at most.
+    """
     sized = lines.withColumn("chars", F.char_length("line"))
-    index = sized.select(F.explode(_index_keys(edits)).alias("key"), F.col("id").alias("a"), F.col("chars").alias("a_chars"))
-    probes = sized.select(F.explode(F.array_distinct(_probe_keys(edits))).alias("key"), F.col("id").alias("b"), F.col("chars").alias("b_chars"))
+    index = sized.select(F.explode(_index_keys(edits)).alias("key"), F.col("id").alias("a"), F.col("chars").alias("a_size"))
+    probes = sized.select(F.explode(F.array_distinct(_probe_keys(edits))).alias("key"), F.col("id").alias("b"), F.col("chars").alias("b_size"))
+    if share:
+        # The hashed words are bound to a name in a lambda, so that they are computed once a line.
+        words = F.array(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+        several = lines.where(F.col("line").contains(" "))
+        count = F.size(F.split("line", " "))
+        index = index.union(several.select(F.explode(F.flatten(F.transform(words, _index_word_keys))), "id", count))
+        probes = probes.union(several.select(F.explode(F.flatten(F.transform(words, _probe_word_keys))), "id", count))
     # Lines of one length probe each other, of which one direction is enough.
-    met = index.join(probes, "key").where("a < b OR a_chars < b_chars").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = written(met.distinct(), "line-pairs")
+    met = index.join(probes, "key").where("a < b OR a_size < b_size").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = written(met.where("a != b").distinct(), "line-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # The ids grow with the corpus: they are merged, not broadcast, at every size.
     texts = written(lines.select("id", "line").join(ids.hint("merge"), "id", "left_semi"), "met-lines")
     first, second = texts.select(F.col("id").alias("a"), F.col("line").alias("left")), texts.select(F.col("id").alias("b"), F.col("line").alias("right"))
-    return pairs.join(first, "a").join(second, "b").where(F.levenshtein("left", "right", edits) >= 0).select("a", "b")
+    longer = F.greatest(F.char_length("left"), F.char_length("right"))
+    both = pairs.join(first, "a").join(second, "b").withColumn("allowed", F.greatest(F.lit(edits), F.floor(longer * share).cast("int")))
+    return both.where("levenshtein(left, right, allowed) >= 0").select("a", "b")
 
 
 def line_classes(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Per distinct line (``id``, its hash) its class, and the document and line that stay for it."""
     grouped = _lines(docs).groupBy("line").agg(F.min("doc_id").alias("first_doc"))
     lines = written(grouped.select(F.xxhash64("line").alias("id"), "line", "first_doc"), "distinct-lines")
-    classes = components(near_lines(lines.where(F.char_length("line") >= MIN_CHARS), edits))
+    classes = components(near_lines(lines.where(F.char_length("line") >= MIN_CHARS), edits, MAX_SHARE))
     named = lines.select("id", "first_doc").join(classes, F.col("id") == F.col("node"), "left")
     named = written(named.select("id", "first_doc", F.coalesce("component", "id").alias("line_class")), "line-classes")
     kept = named.groupBy("line_class").agg(F.min(F.struct("first_doc", "id")).alias("kept"))
