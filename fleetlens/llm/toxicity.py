@@ -22,7 +22,11 @@ BUCKETS = 1 << 18
 STEM_BYTES = 4
 FOLDS = 3
 # Words in fewer sampled documents than this have no weight: they would only be learnt by heart.
-MIN_DOCUMENTS = 20
+MIN_DOCUMENTS = 3
+# Pulls the weights of rare words towards 0, which a few documents say little about.
+DECAY = 1e-3
+# With few labels the documents are gone through more often, so that weights have time to settle.
+MIN_STEPS = 100
 # Labelled documents that the chain is fitted on, at most.
 SAMPLE_ROWS = 12000
 
@@ -53,7 +57,8 @@ class Chain:
             earlier = np.column_stack([earlier, unseen])
 
     def _fit(self, rows: Rows, truth: np.ndarray) -> Model:
-        return Model(BUCKETS + 1 + len(self.categories), rank=0).fit(rows, truth, epochs=12, rate=0.1, decay=1e-5)
+        epochs = max(12, -(-MIN_STEPS // -(-len(rows) // 256)))
+        return Model(BUCKETS + 1 + len(self.categories), rank=0).fit(rows, truth, epochs=epochs, rate=0.1, decay=DECAY, batch=256)
 
     def _rows(self, words: list[np.ndarray], earlier: np.ndarray) -> Rows:
         return Rows.of(words, np.column_stack([np.ones(len(words)), earlier]), BUCKETS, scaled=False)
