@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import (
     decontamination,
+    exact_dedup,
     line_dedup,
     packing,
     quality_classifier,
     quality_rules,
     sharding,
     simhash,
+    source_divergence,
     substring_dedup,
     toxicity,
     warc,
+    whitening,
 )
 from fleetlens.llm.tables import read
 
@@ -82,3 +85,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the words that tell them apart."""
+    return source_divergence.divergence(read(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays for its text."""
+    found = exact_dedup.duplicates(read(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the 32 leading components, a row for each."""
+    vectors = whitening.whole_vectors(read(spark, folder, "embeddings"))
+    model = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    values = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.element_at(explained, F.col("i") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

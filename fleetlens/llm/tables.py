@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.session import scratch_path
 
@@ -22,3 +23,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group, where one group may hold much of all rows.
+
+    ``groups`` has one row per ``key`` and in ``size`` its number of rows.
+    Groups of over a thousandth of all rows, fewer than a thousand, are
+    broadcast; only the rows of the others are shuffled.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large, others = groups.where(F.col(size) * 1000 > total), groups.where(F.col(size) * 1000 <= total)
+    spread = rows.join(F.broadcast(large), key)
+    rest = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return spread.unionByName(rest.join(others, key))
