@@ -2,12 +2,14 @@
 
     python -m fleetlens security.top_failed_hosts --tables DIR --out DIR
         [--now 2026-03-08T00:00:00Z] [--range 24h] [--master local[8]]
+    python -m fleetlens refresh.dashboard_refresh_job --tables DIR --out DIR
+        [--ranges 1h,24h] [--severity errors] [--host web-01 --host web-02]
+        [--keyword vyos] [--message 'link (down|up)']
 
 The first argument names a function in ``fleetlens.plans`` as
-``module.function``; it is called with the session and the tables folder
-(plus ``now`` and ``range_label`` when given and the report takes them) and
-its result is written as Parquet to ``--out``; a page job (``jobs.*_job``)
-writes all of its tables under ``--out`` instead.
+``module.function``; it is called with the session, the tables folder and the
+options given, which it must take. Its result is written as Parquet to
+``--out``; a job writes all of its tables under ``--out`` instead.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="where to write the result as Parquet")
     parser.add_argument("--now", help="evaluation instant, ISO-8601 with offset")
     parser.add_argument("--range", dest="range_label", help="trailing range: 15m, 1h, 6h or 24h")
+    parser.add_argument("--ranges", type=lambda text: text.split(","), help="trailing ranges of a refresh, parted by commas")
+    parser.add_argument("--severity", dest="preset", help="severity preset: all, critical, errors, warning or notice")
+    parser.add_argument("--host", dest="hosts", action="append", help="a host to show; may be given several times")
+    parser.add_argument("--keyword", help="regular expression that names of network devices match")
+    parser.add_argument("--message", help="regular expression that messages match")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
@@ -33,13 +40,13 @@ def main(argv: list[str] | None = None) -> None:
     report = getattr(importlib.import_module(f"fleetlens.plans.{module_name}"), func_name)
     spark = build_session(args.master)
     accepted = inspect.signature(report).parameters
-    given = {"now": args.now, "range_label": args.range_label}
-    ignored = [k for k, v in given.items() if v and k not in accepted]
+    options = ("now", "range_label", "ranges", "preset", "hosts", "keyword", "message")
+    kwargs = {name: value for name in options if (value := getattr(args, name))}
+    ignored = [name for name in kwargs if name not in accepted]
     if ignored:
         parser.error(f"{args.report} takes no {', '.join(ignored)}")
-    kwargs = {k: v for k, v in given.items() if v}
     if "out_dir" in accepted:
-        # A page job writes its own tables, with its summary under <out>/summary.
+        # A job writes its own tables.
         report(spark, args.tables, out_dir=args.out, **kwargs)
     else:
         report(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.out)

@@ -18,7 +18,7 @@ def to_percent(fraction: Column | str) -> Column:
 
 
 def format_last_seen(ts: Column | str) -> Column:
-    """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone."""
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone; 'N/A' for a null one."""
     c = F.col(ts) if isinstance(ts, str) else ts
     utc_wall = F.to_utc_timestamp(c, F.current_timezone())
-    return F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss")
+    return F.coalesce(F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss"), F.lit("N/A"))

@@ -47,6 +47,33 @@ def accepted_login(message: Column | str = "message") -> Column:
     return search_regex(message, "|".join(_quoted(text) for text in ACCEPTED_LOGINS))
 
 
+def login_part(message: Column | str, words: str) -> tuple[Column, Column]:
+    """The user and the source address of a login message, both null unless it names a source.
+
+    ``words`` are what comes before the user, such as 'failed password for '. The
+    user goes on to the last ' from ', so a user name may hold ' from ' itself;
+    it may be empty too. The source ends at white space. Letter case of the
+    fixed words does not matter.
+    """
+    # The user never starts with 'invalid user ' itself, so that part is not given back.
+    shape = f"(?isU){_quoted(words)}(?:invalid user )?+(.*) from ([^ \\t\\r\\n]*)"
+    source = F.nullif(F.regexp_extract(_col(message), shape, 2), F.lit(""))
+    return F.when(source.isNotNull(), F.regexp_extract(_col(message), shape, 1)), source
+
+
+def named_field(message: Column | str, name: str) -> Column:
+    """The value of the first ``NAME=value`` among the words of a message; null when absent or empty."""
+    value = F.regexp_extract(_col(message), f"(?<![^ \\t\\r\\n]){name}=([^ \\t\\r\\n]*)", 1)
+    return F.nullif(value, F.lit(""))
+
+
+def wording(message: Column | str) -> Column:
+    """A message with every word that holds a digit masked as '#', and single blanks between words."""
+    # A match can only start at a word's start, so long words without digits are read once.
+    masked = F.regexp_replace(_col(message), "(?<![^ \\t\\r\\n])[^ \\t\\r\\n0-9]*+[0-9][^ \\t\\r\\n]*+", "#")
+    return F.trim(F.regexp_replace(masked, "[ \\t\\r\\n]+", " "))
+
+
 def normalize_ip(ip: Column | str) -> Column:
     """A host address as one string.
 

@@ -115,6 +115,11 @@ def hour_bucket(ts: Column | str = "ts") -> Column:
     return _floor_to(ts, _HOUR_US)
 
 
+def time_cell(ts: Column | str, length: dt.timedelta) -> Column:
+    """The start of the cell of ``length`` that holds a timestamp; cells count from the epoch."""
+    return _floor_to(ts, length // dt.timedelta(microseconds=1))
+
+
 def utc_day(ts: Column | str = "ts") -> Column:
     """The UTC calendar day of a timestamp, used to partition written tables."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import contains_ci
+from fleetlens.functions.text import contains_ci, named_field
 from fleetlens.functions.times import hour_bucket
+from fleetlens.operators.aggregates import share_of_total
 from fleetlens.operators.filters import hostname_search, is_error
 
 DEVICE_KEYWORD = "vyos"
@@ -41,8 +42,7 @@ def events_by_device(devices: DataFrame) -> DataFrame:
     grouped = devices.groupBy("hostname").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(is_error()).alias("errors")
     )
-    total = devices.agg(F.count(F.lit(1))).scalar()
-    return grouped.withColumn("share", F.col("events") / total)
+    return grouped.withColumn("share", share_of_total("events"))
 
 
 def link_down_by_device(devices: DataFrame, text: str = "link down") -> DataFrame:
@@ -99,6 +99,22 @@ def link_flaps(devices: DataFrame) -> DataFrame:
     return hours.select("hostname", "interface", "hour", "downs", "ups", flaps.alias("flaps"))
 
 
+def firewall_hits(devices: DataFrame) -> DataFrame:
+    """Packets that device firewalls logged, per source address, protocol and destination port.
+
+    Fields are read from the message as ``SRC=``, ``PROTO=`` and ``DPT=``; rows
+    without a source are left out. A missing protocol or port is a group of
+    its own, and a port that is no number up to 65535 counts as missing.
+    """
+    port = named_field("message", "DPT")
+    number = F.when(port.rlike("^[0-9]+$"), port.try_cast("long"))
+    fields = [named_field("message", "SRC").alias("source"), named_field("message", "PROTO").alias("protocol"), F.when(number <= 65535, number).cast("int").alias("port")]
+    hits = devices.select(*fields, "hostname", "ts").where(F.col("source").isNotNull())
+    return hits.groupBy("source", "protocol", "port").agg(
+        F.count(F.lit(1)).alias("packets"), F.count_distinct("hostname").alias("devices"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
 def errors_by_device_and_severity(devices: DataFrame) -> DataFrame:
     """Rows per device hostname and severity name; a null name is its own group."""
     return devices.groupBy("hostname", "severity_name").agg(F.count(F.lit(1)).alias("events"))

@@ -9,10 +9,13 @@ large share of the samples does not make one task large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import format_last_seen, to_percent
+from fleetlens.functions.times import epoch_micros, instant
 from fleetlens.operators.filters import root_mount
 
 DEFAULT_THRESHOLD = 75.0
@@ -98,6 +101,33 @@ def host_health(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     return flagged.select(*BOARD_COLUMNS)
 
 
+def disk_forecast(metrics: DataFrame, now: str | dt.datetime, flag: float = DEFAULT_THRESHOLD, full: float = 100.0, horizon_days: float = 365.0) -> DataFrame:
+    """How fast each host's root disk fills, and the days from ``now`` until it reaches ``flag`` and ``full`` percent.
+
+    The growth is the slope of the least-squares line through all samples up to
+    ``now``, computed in one pass. Times count from ``now`` in days: large
+    numbers would drown the slope in rounding errors. A limit that is reached
+    already takes 0 days; one that is not reached within the horizon has none.
+    """
+    known = root_mount(named_hosts(metrics)).where(F.col("fs_used_pct").isNotNull() & (F.col("ts") <= instant(now)))
+    days = (F.unix_micros("ts") - F.lit(epoch_micros(now))) / F.lit(86_400_000_000.0)
+    points = known.select("hostname", "ts", "doc_id", "index_name", (F.col("fs_used_pct") * F.lit(100.0)).alias("pct"), days.alias("day"))
+    lines = points.groupBy("hostname").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.max_by("pct", _newest_key()).alias("used_pct"),
+        F.when(F.min("ts") < F.max("ts"), F.struct(F.regr_slope("pct", "day").alias("slope"), F.regr_intercept("pct", "day").alias("today"))).alias("line"),
+    )
+    slope, today = F.col("line.slope"), F.col("line.today")
+
+    def until(limit: float) -> Column:
+        ahead = (F.lit(float(limit)) - today) / F.when(slope > 0, slope)
+        return F.when(today >= limit, F.lit(0.0)).when(ahead <= horizon_days, ahead)
+
+    return lines.select(
+        "hostname", "samples", "used_pct", F.round(slope, 6).alias("growth_pct_per_day"), until(flag).alias("days_to_flag"), until(full).alias("days_to_full")
+    )
+
+
 def flag_summary(board: DataFrame) -> DataFrame:
     """One row: hosts on the board and how many carry each flag; zeros when empty."""
     return board.agg(

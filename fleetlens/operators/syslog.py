@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import contains_ci
-from fleetlens.functions.times import RANGES, minute_bucket, window_start
+from fleetlens.functions.text import contains_ci, wording
+from fleetlens.functions.times import RANGES, instant, minute_bucket, window_start
 from fleetlens.operators.aggregates import column_names, pivot_values, share_of_total, widest_range
 from fleetlens.operators.filters import SEVERITY_NAMES, is_error, time_window
 from fleetlens.operators.ranking import newest_first, number_rows
@@ -71,10 +71,11 @@ def severity_pivot(rows: DataFrame, names: Sequence[str] = SEVERITY_NAMES) -> Da
     A minute appears when it has any named row, listed or not; a column
     counts rows whose name equals it exactly, 0 when none. One aggregation
     with a conditional count per column, so no second pass finds the names.
-    Names that differ only in letter case get numbered columns.
+    Names that differ only in letter case get numbered columns; the exact name
+    is in the column's metadata under ``value``.
     """
     columns = zip(names, column_names(names, ["time_bucket"]))
-    counted = [F.count_if(F.col("severity_name") == name).alias(column) for name, column in columns]
+    counted = [F.count_if(F.col("severity_name") == name).alias(column, metadata={"value": name}) for name, column in columns]
     minutes = named(rows).groupBy(minute_bucket("ts").alias("time_bucket"))
     return minutes.agg(*counted) if counted else minutes.count().select("time_bucket")
 
@@ -138,6 +139,26 @@ def severity_mix_by_host(rows: DataFrame) -> DataFrame:
     return grouped.withColumn("share", share_of_total("events", ["hostname"]))
 
 
+def patterns(rows: DataFrame, now: str | dt.datetime, range_label: str | dt.timedelta = "24h") -> DataFrame:
+    """Messages up to ``now`` grouped by their wording, with words that hold a digit masked.
+
+    ``is_new`` marks wordings that were first seen in the trailing range. Rows
+    are counted per host first, so one wording that fills the log does not
+    bring all its rows to one task.
+    """
+    known = rows.where(F.col("message").isNotNull() & (F.col("ts") <= instant(now)))
+    counts = {"events": F.count(F.lit(1)), "errors": F.count_if(is_error()), "first_ts": F.min("ts"), "last_ts": F.max("ts")}
+    per_host = known.groupBy(wording("message").alias("pattern"), "hostname").agg(*(c.alias(n) for n, c in counts.items()))
+    return per_host.groupBy("pattern").agg(
+        F.sum("events").alias("events"),
+        F.sum("errors").alias("errors"),
+        F.count("hostname").alias("hosts"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        (F.min("first_ts") >= window_start(now, range_label)).alias("is_new"),
+    )
+
+
 def overview_summary(rows: DataFrame) -> DataFrame:
     """One row: rows, error rows, distinct names and distinct named minutes."""
     return rows.agg(

@@ -61,9 +61,10 @@ def wide_series(series: DataFrame, value_col: str) -> DataFrame:
     """A long series pivoted to one column per host present, by minute.
 
     Hostnames differing only in letter case become separate columns, the later
-    ones numbered (see ``column_names``).
+    ones numbered (see ``column_names``). Each column keeps its host's exact name
+    in its metadata under ``value``, also when the table is written.
     """
     hosts = pivot_values(series, "hostname")
     names = column_names(hosts, ["time_bucket"])
-    columns = [F.max(F.when(F.col("hostname") == host, F.col(value_col))).alias(name) for host, name in zip(hosts, names)]
+    columns = [F.max(F.when(F.col("hostname") == host, F.col(value_col))).alias(name, metadata={"value": host}) for host, name in zip(hosts, names)]
     return series.groupBy("time_bucket").agg(*columns) if columns else series.select("time_bucket").distinct()

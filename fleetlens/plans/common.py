@@ -20,13 +20,22 @@ REPORT_NOW = "2026-03-08T00:00:00Z"
 DEFAULT_RANGE = "24h"
 
 
-def syslog(spark: SparkSession, tables: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Flat syslog rows of the stored ``syslog_docs`` table in ``tables``."""
+def parses(tables: str | FlatTables) -> bool:
+    """Whether times are parsed from document text in the plan; see ``filters.time_window``."""
+    return not isinstance(tables, FlatTables)
+
+
+def syslog(spark: SparkSession, tables: str | FlatTables, extra: tuple[str, ...] = ()) -> DataFrame:
+    """All flat syslog rows, of flat tables or of the stored ``syslog_docs`` table in ``tables``."""
+    if isinstance(tables, FlatTables):
+        return read_flat_syslog(spark, tables.syslog)
     return syslog_rows(read_syslog_docs(spark, table_path(tables, "syslog_docs")), extra)
 
 
-def metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """Flat metric rows of the stored ``metric_docs`` table in ``tables``."""
+def metrics(spark: SparkSession, tables: str | FlatTables) -> DataFrame:
+    """All flat metric rows, of flat tables or of the stored ``metric_docs`` table in ``tables``."""
+    if isinstance(tables, FlatTables):
+        return read_flat_metrics(spark, tables.metrics)
     return metric_rows(read_metric_docs(spark, table_path(tables, "metric_docs")))
 
 
@@ -51,13 +60,13 @@ def metrics_unchecked(spark: SparkSession, tables: str | FlatTables, now=None, r
 def syslog_window(spark: SparkSession, tables: str | FlatTables, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat syslog rows of the trailing range; the range test drops invalid times."""
     rows = syslog_unchecked(spark, tables, now, range_label)
-    return time_window(rows, now, range_label, parsed=not isinstance(tables, FlatTables))
+    return time_window(rows, now, range_label, parsed=parses(tables))
 
 
 def metrics_window(spark: SparkSession, tables: str | FlatTables, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Flat metric rows of the trailing range; the range test drops invalid times."""
     rows = metrics_unchecked(spark, tables, now, range_label)
-    return time_window(rows, now, range_label, parsed=not isinstance(tables, FlatTables))
+    return time_window(rows, now, range_label, parsed=parses(tables))
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

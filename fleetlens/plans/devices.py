@@ -39,6 +39,13 @@ def device_counts_capped(
     return devices.device_counts(device_rows(capped, keyword))
 
 
+def device_firewall_hits(
+    spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, keyword=DEVICE_KEYWORD
+) -> DataFrame:
+    """Packets that device firewalls logged, per source address, protocol and destination port."""
+    return devices.firewall_hits(_devices(spark, tables, now, range_label, keyword))
+
+
 def device_severity_by_minute(
     spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, keyword=DEVICE_KEYWORD
 ) -> DataFrame:
@@ -156,3 +163,16 @@ ordered AS (
 SELECT hostname, interface, date_trunc('hour', ts) AS hour, count_if(down) AS downs, count_if(NOT down) AS ups,
        count_if(NOT down AND after_down) AS flaps
 FROM ordered GROUP BY 1, 2, 3""")
+
+
+def _field_sql(name: str) -> str:
+    words = "regexp_split_to_array(message, '[ \\t\\r\\n]')"
+    return f"nullif(substr(list_filter({words}, lambda w: starts_with(w, '{name}='))[1], {len(name) + 2}), '')"
+
+
+DEVICE_FIREWALL_HITS_SQL = with_syslog(f"""
+, h AS (SELECT {_field_sql('SRC')} AS source, {_field_sql('PROTO')} AS protocol, {_field_sql('DPT')} AS dpt, hostname, ts
+        FROM s WHERE {sql_window()} AND regexp_matches(hostname, 'vyos', 'i'))
+SELECT source, protocol, CASE WHEN regexp_full_match(dpt, '[0-9]+') AND try_cast(dpt AS HUGEINT) <= 65535 THEN CAST(dpt AS INTEGER) END AS port,
+       count(*) AS packets, count(DISTINCT hostname) AS devices, min(ts) AS first_ts, max(ts) AS last_ts
+FROM h WHERE source IS NOT NULL GROUP BY 1, 2, 3""")

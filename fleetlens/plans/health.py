@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import health, syslog as page, trends
+from fleetlens.operators import health, spans, syslog as page, trends
 from fleetlens.operators.ranking import newest
-from fleetlens.plans.common import DEFAULT_RANGE, REPORT_NOW, metrics_window, sql_window, with_metrics
+from fleetlens.plans.common import DEFAULT_RANGE, REPORT_NOW, SQL_NOW, metrics, metrics_window, sql_window, with_metrics
 from fleetlens.plans.outputs import write_table
 from fleetlens.session import scratch_path
 
@@ -71,6 +71,16 @@ def health_flag_summary(
     return health.flag_summary(host_health(spark, tables, now, range_label, threshold))
 
 
+def root_disk_forecast(spark: SparkSession, tables: str, now=REPORT_NOW, threshold: float = THRESHOLD) -> DataFrame:
+    """How fast each host's root disk fills, and in how many days it is flagged and full."""
+    return health.disk_forecast(metrics(spark, tables), now, threshold)
+
+
+def health_alert_episodes(spark: SparkSession, tables: str, now=REPORT_NOW, threshold: float = THRESHOLD) -> DataFrame:
+    """When each host's CPU, memory or root disk was over the threshold, how high it rose and when it recovered."""
+    return spans.alert_episodes(metrics(spark, tables), now, threshold)
+
+
 def cpu_trend(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE, hosts=None) -> DataFrame:
     """Mean CPU percent per minute and host."""
     return trends.cpu_trend(metrics_window(spark, tables, now, range_label), hosts)
@@ -179,3 +189,26 @@ SELECT time_bucket, hostname, 'memory', mem_used_pct, samples FROM ({_trend_sql(
 METRICS_HOST_LIST_SQL = with_metrics(f"""
 SELECT CAST(row_number() OVER (ORDER BY hostname) AS INTEGER) AS pos, hostname
 FROM (SELECT DISTINCT hostname FROM m WHERE {_W} AND hostname IS NOT NULL)""")
+
+ROOT_DISK_FORECAST_SQL = with_metrics(f"""
+, p AS (SELECT *, fs_used_pct * 100.0 AS pct, (epoch_us(ts) - epoch_us({SQL_NOW})) / 86400e6 AS day
+        FROM m WHERE ts <= {SQL_NOW} AND hostname IS NOT NULL AND fs_mount = '/' AND fs_used_pct IS NOT NULL)
+, l AS (SELECT hostname, count(*) AS samples, arg_max(pct, (ts, doc_id, index_name)) AS used_pct,
+               CASE WHEN min(ts) < max(ts) THEN regr_slope(pct, day) END AS slope, avg(pct) AS y, avg(day) AS x
+        FROM p GROUP BY hostname)
+, n AS (SELECT *, y - slope * x AS today FROM l)
+SELECT hostname, samples, used_pct, round(slope, 6) AS growth_pct_per_day,
+       CASE WHEN today >= 75 THEN 0.0 WHEN slope > 0 AND (75 - today) / slope <= 365 THEN (75 - today) / slope END AS days_to_flag,
+       CASE WHEN today >= 100 THEN 0.0 WHEN slope > 0 AND (100 - today) / slope <= 365 THEN (100 - today) / slope END AS days_to_full
+FROM n""")
+
+HEALTH_ALERT_EPISODES_SQL = with_metrics(f"""
+, v AS (SELECT hostname, ts, 'cpu' AS measure, cpu_pct AS value FROM m UNION ALL SELECT hostname, ts, 'memory', mem_used_pct FROM m
+        UNION ALL SELECT hostname, ts, 'disk', fs_used_pct FROM m WHERE fs_mount = '/')
+, r AS (SELECT hostname, measure, ts, max(value) AS value, round_even(max(value) * 100.0 * 10.0, 0) / 10.0 > 75 AS over
+        FROM v WHERE value IS NOT NULL AND hostname IS NOT NULL AND ts <= {SQL_NOW} GROUP BY ALL)
+, n AS (SELECT *, lead(ts) OVER w AS following, row_number() OVER w - row_number() OVER (PARTITION BY hostname, measure, over ORDER BY ts) AS run
+        FROM r WINDOW w AS (PARTITION BY hostname, measure ORDER BY ts))
+SELECT hostname, measure, min(ts) AS started_at, max(ts) AS last_over_at, arg_max_null(following, ts) AS cleared_at,
+       count(*) AS readings, max(value) * 100.0 AS peak_pct
+FROM n WHERE over GROUP BY hostname, measure, run""")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import devices, health, security, syslog as page, trends
 from fleetlens.operators.fetch import fetch_metrics, fetch_syslog
 from fleetlens.operators.filters import host_in, message_search
-from fleetlens.plans.common import REPORT_NOW, metrics_unchecked, sql_window, syslog_unchecked, with_syslog
+from fleetlens.plans.common import REPORT_NOW, metrics_unchecked, parses, sql_window, syslog_unchecked, with_syslog
 from fleetlens.plans.outputs import write_table
 from fleetlens.session import scratch_path
 
@@ -148,7 +148,7 @@ def ssh_failures_job(
 ) -> DataFrame:
     """The security page as a batch job; returns its summary row."""
     rows, out = syslog_unchecked(spark, tables, now, range_label), out_dir or scratch_path(spark, "ssh_failures")
-    return run_ssh_failures(rows, out, now, range_label, limit, k, parsed=True)
+    return run_ssh_failures(rows, out, now, range_label, limit, k, parsed=parses(tables))
 
 
 def syslog_overview_job(
@@ -164,7 +164,7 @@ def syslog_overview_job(
 ) -> DataFrame:
     """The syslog page as a batch job; returns its summary row."""
     rows, out = syslog_unchecked(spark, tables, now, range_label), out_dir or scratch_path(spark, "syslog_overview")
-    return run_syslog_overview(rows, out, now, range_label, preset, hosts, message, limit, parsed=True)
+    return run_syslog_overview(rows, out, now, range_label, preset, hosts, message, limit, parsed=parses(tables))
 
 
 def device_overview_job(
@@ -180,7 +180,7 @@ def device_overview_job(
 ) -> DataFrame:
     """The network-device page as a batch job; returns its summary row."""
     out = out_dir or scratch_path(spark, "device_overview")
-    return run_device_overview(syslog_unchecked(spark, tables, now, range_label), out, now, range_label, keyword, preset, message, limit, parsed=True)
+    return run_device_overview(syslog_unchecked(spark, tables, now, range_label), out, now, range_label, keyword, preset, message, limit, parsed=parses(tables))
 
 
 def host_health_job(
@@ -191,7 +191,7 @@ def host_health_job(
     The minute series cover ``hosts``: all when None, none when empty.
     """
     out = out_dir or scratch_path(spark, "host_health")
-    return run_host_health(metrics_unchecked(spark, tables, now, range_label), out, now, range_label, limit, threshold, hosts, parsed=True)
+    return run_host_health(metrics_unchecked(spark, tables, now, range_label), out, now, range_label, limit, threshold, hosts, parsed=parses(tables))
 
 
 # Reference SQL (DuckDB) over the stored tables, for the summaries above.

@@ -21,6 +21,12 @@ def write_table(df: DataFrame, path: str, by_day: str | None = None) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
+def replace_days(df: DataFrame, path: str, by_day: str) -> None:
+    """Write ``df`` as Parquet partitioned by the UTC day of ``by_day``, replacing only the days that it has rows of."""
+    dated = df.withColumn("day", utc_day(by_day)).hint("rebalance", "day")
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A written table with exactly ``columns`` (a day partition column dropped)."""
     return spark.read.parquet(path).select(*columns)

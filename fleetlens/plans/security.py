@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import approx, security
+from fleetlens.operators import approx, logins, security
 from fleetlens.operators.ranking import newest
 from fleetlens.plans.common import (
     DEFAULT_RANGE,
     REPORT_NOW,
+    SQL_NOW,
+    parses,
     sql_window,
     syslog,
     syslog_unchecked,
@@ -66,7 +68,7 @@ def failures_by_minute(spark: SparkSession, tables: str, now=REPORT_NOW, range_l
 
 def failures_by_range(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
     """Failed attempts and failing hosts over each of the four trailing ranges."""
-    return security.failures_by_range(syslog_unchecked(spark, tables, now, "24h"), now, parsed=True)
+    return security.failures_by_range(syslog_unchecked(spark, tables, now, "24h"), now, parsed=parses(tables))
 
 
 def ssh_accepted_logins(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
@@ -74,6 +76,16 @@ def ssh_accepted_logins(spark: SparkSession, tables: str, now=REPORT_NOW, range_
     return security.accepted_logins_by_host(syslog_window(spark, tables, now, range_label))
 
 
+def ssh_attack_sources(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
+    """Failed attempts per source address, with the hosts and users that each one tried."""
+    return logins.attack_sources(syslog_window(spark, tables, now, range_label))
+
+
+def ssh_logins_after_failures(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
+    """Accepted password logins within an hour of failed attempts for the same user and host: guesses that may have succeeded."""
+    return logins.logins_after_failures(syslog(spark, tables), now)
+
+
 def approx_top_failed_hosts(spark: SparkSession, tables: str, k: int = TOP_K) -> DataFrame:
     """The top failing hosts over the whole stored span, in one pass."""
     return approx.top_failed_hosts_estimate(syslog(spark, tables), k)
@@ -130,3 +142,33 @@ SELECT CAST(row_number() OVER (ORDER BY failures DESC, hostname) AS INTEGER) AS
 FROM (SELECT hostname, count(*) AS failures FROM s
       WHERE regexp_matches(message, 'failed password', 'i') AND hostname IS NOT NULL GROUP BY hostname)
 ORDER BY failures DESC, hostname LIMIT 10""")
+
+
+def _login_sql(kind: str) -> str:
+    """``logins``: the rows of one kind of password message with their user and source, read by position rather than by pattern."""
+    words = f"{kind} password for "
+    return f"""
+, start AS (SELECT *, contains(lower(message), '{words}') AS complete,
+                   substr(message, strpos(lower(message), '{words}') + {len(words)}) AS rest
+            FROM s WHERE contains(lower(message), '{kind} password'))
+, named AS (SELECT * REPLACE (CASE WHEN starts_with(lower(rest), 'invalid user ') THEN substr(rest, 14) ELSE rest END AS rest) FROM start)
+, cut AS (SELECT *, strpos(reverse(lower(rest)), ' morf ') AS tail FROM named)
+, parts AS (SELECT *, complete AND tail > 0 AS whole, regexp_extract(right(rest, tail - 1), '^[^ \\t\\r\\n]*') AS found FROM cut)
+, logins AS (SELECT *, CASE WHEN whole AND found <> '' THEN found END AS source,
+                    CASE WHEN whole AND found <> '' THEN left(rest, length(rest) - tail - 5) END AS user_name FROM parts)"""
+
+
+SSH_ATTACK_SOURCES_SQL = with_syslog(f"""{_login_sql('failed')}
+SELECT source, count(*) AS attempts, count(DISTINCT hostname) AS hosts, count(DISTINCT user_name) AS users,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM logins WHERE {sql_window()} GROUP BY source""")
+
+SSH_LOGINS_AFTER_FAILURES_SQL = f"""
+WITH failed AS ({with_syslog(_login_sql('failed') + " SELECT * FROM logins")}),
+accepted AS ({with_syslog(_login_sql('accepted') + " SELECT * FROM logins")})
+SELECT a.hostname, a.user_name, a.source, a.ts, count(DISTINCT f.doc_id) AS failures_before,
+       count(DISTINCT f.doc_id) FILTER (WHERE f.source = a.source) AS same_source, max(f.ts) AS last_failure_ts
+FROM (SELECT DISTINCT hostname, user_name, source, ts FROM accepted
+      WHERE source IS NOT NULL AND hostname IS NOT NULL AND ts <= {SQL_NOW}) a
+JOIN failed f ON f.hostname = a.hostname AND f.user_name = a.user_name AND f.ts < a.ts AND f.ts >= a.ts - INTERVAL 1 HOUR
+GROUP BY ALL"""

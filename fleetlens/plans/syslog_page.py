@@ -19,6 +19,8 @@ from fleetlens.sources.tables import FlatTables, table_path
 from fleetlens.plans.common import (
     DEFAULT_RANGE,
     REPORT_NOW,
+    SQL_NOW,
+    parses,
     sql_window,
     syslog,
     syslog_unchecked,
@@ -55,7 +57,7 @@ def syslog_counts_from_flat(
 
 def syslog_counts_by_range(spark: SparkSession, tables: str, now=REPORT_NOW) -> DataFrame:
     """Total and error events for each of the four trailing ranges."""
-    return page.counts_by_range(syslog_unchecked(spark, tables, now, "24h"), now, parsed=True)
+    return page.counts_by_range(syslog_unchecked(spark, tables, now, "24h"), now, parsed=parses(tables))
 
 
 def syslog_newest_n(
@@ -119,6 +121,11 @@ def syslog_event_details(
     return page.event_details(severity_in(syslog_window(spark, tables, now, range_label), preset))
 
 
+def log_patterns(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
+    """Kinds of messages over the whole stored span, marking those that are new in the range."""
+    return page.patterns(syslog(spark, tables), now, range_label)
+
+
 def syslog_host_list(spark: SparkSession, tables: str, now=REPORT_NOW, range_label=DEFAULT_RANGE) -> DataFrame:
     """Sorted distinct hosts of the range: the choices of the host filter."""
     return page.host_list(syslog_window(spark, tables, now, range_label))
@@ -236,3 +243,11 @@ SEVERITY_MIX_BY_HOST_SQL = with_syslog(f"""
 SELECT hostname, severity_name, events, events / sum(events) OVER (PARTITION BY hostname) AS share
 FROM (SELECT hostname, severity_name, count(*) AS events FROM s
       WHERE {_W} AND hostname IS NOT NULL AND severity_name IS NOT NULL GROUP BY 1, 2)""")
+
+LOG_PATTERNS_SQL = with_syslog(f"""
+, w AS (SELECT *, list_filter(regexp_split_to_array(message, '[ \\t\\r\\n]+'), lambda w: w <> '') AS words
+        FROM s WHERE message IS NOT NULL AND ts <= {SQL_NOW})
+SELECT coalesce(array_to_string(list_transform(words, lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), ' '), '') AS pattern,
+       count(*) AS events, count_if(coalesce(severity_code <= 3, false)) AS errors, count(DISTINCT hostname) AS hosts,
+       min(ts) AS first_ts, max(ts) AS last_ts, min(ts) >= {SQL_NOW} - INTERVAL 1 DAY AS is_new
+FROM w GROUP BY 1""")

@@ -48,13 +48,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
 
 def _cells(wide, key: str, skip_zero: bool):
-    out = []
+    out, values = [], {f.name: f.metadata.get("value") for f in wide.schema}
     for row in wide.collect():
         d = row.asDict()
         for name, value in d.items():
             if name == key or value is None or (skip_zero and value == 0):
                 continue
-            out.append((d[key], name, value))
+            out.append((d[key], values[name], value))
     return out
 
 

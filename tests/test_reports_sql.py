@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from fleetlens.plans import devices, health, ingest, jobs, security, streams, syslog_page
+from fleetlens.plans import devices, fleet, health, ingest, jobs, security, streams, syslog_page
 from tests.compare import diff, duckdb_rows, same_rows, spark_rows
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (security, "failures_by_minute", "FAILURES_BY_MINUTE_SQL"),
     (security, "failures_by_range", "FAILURES_BY_RANGE_SQL"),
     (security, "ssh_accepted_logins", "SSH_ACCEPTED_LOGINS_SQL"),
+    (security, "ssh_attack_sources", "SSH_ATTACK_SOURCES_SQL"),
+    (security, "ssh_logins_after_failures", "SSH_LOGINS_AFTER_FAILURES_SQL"),
     (security, "approx_top_failed_hosts", "APPROX_TOP_FAILED_HOSTS_SQL"),
     (syslog_page, "syslog_counts", "SYSLOG_COUNTS_SQL"),
     (syslog_page, "syslog_counts_by_range", "SYSLOG_COUNTS_BY_RANGE_SQL"),
@@ -40,6 +42,7 @@ CASES = [
     (syslog_page, "syslog_message_search", "SYSLOG_MESSAGE_SEARCH_SQL"),
     (syslog_page, "syslog_unicode_search", "SYSLOG_UNICODE_SEARCH_SQL"),
     (syslog_page, "syslog_filtered_overview", "SYSLOG_FILTERED_OVERVIEW_SQL"),
+    (syslog_page, "log_patterns", "LOG_PATTERNS_SQL"),
     (syslog_page, "errors_by_host", "ERRORS_BY_HOST_SQL"),
     (syslog_page, "severity_mix_by_host", "SEVERITY_MIX_BY_HOST_SQL"),
     (devices, "device_counts", "DEVICE_COUNTS_SQL"),
@@ -50,6 +53,7 @@ CASES = [
     (devices, "device_event_details", "DEVICE_EVENT_DETAILS_SQL"),
     (devices, "device_error_search", "DEVICE_ERROR_SEARCH_SQL"),
     (devices, "device_events_by_host", "DEVICE_EVENTS_BY_HOST_SQL"),
+    (devices, "device_firewall_hits", "DEVICE_FIREWALL_HITS_SQL"),
     (devices, "device_link_down_by_host", "DEVICE_LINK_DOWN_BY_HOST_SQL"),
     (devices, "device_link_flaps", "DEVICE_LINK_FLAPS_SQL"),
     (health, "host_health", "HOST_HEALTH_SQL"),
@@ -58,6 +62,14 @@ CASES = [
     (health, "host_stats", "HOST_STATS_SQL"),
     (health, "latest_root_disk", "LATEST_ROOT_DISK_SQL"),
     (health, "health_flag_summary", "HEALTH_FLAG_SUMMARY_SQL"),
+    (health, "root_disk_forecast", "ROOT_DISK_FORECAST_SQL"),
+    (health, "health_alert_episodes", "HEALTH_ALERT_EPISODES_SQL"),
+    (fleet, "host_silent_spans", "HOST_SILENT_SPANS_SQL"),
+    (fleet, "error_host_state", "ERROR_HOST_STATE_SQL"),
+    (fleet, "host_inventory", "HOST_INVENTORY_SQL"),
+    (fleet, "intake_quality", "INTAKE_QUALITY_SQL"),
+    (fleet, "error_surges", "ERROR_SURGES_SQL"),
+    (fleet, "host_hourly_history", "HOST_HOURLY_HISTORY_SQL"),
     (health, "cpu_trend", "CPU_TREND_SQL"),
     (health, "memory_trend", "MEMORY_TREND_SQL"),
     (health, "cpu_trend_selected_hosts", "CPU_TREND_SELECTED_HOSTS_SQL"),
