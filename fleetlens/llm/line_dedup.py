@@ -1,36 +1,48 @@
-"""Removing lines that repeat across a corpus, exactly or with a few typos.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
 Equal lines are grouped first, whatever their length; blank lines always stay.
-Distinct lines of ``MIN_CHARS`` characters or more within an edit distance of
-``edits`` are then found by segments: a line is cut into ``edits`` + 1
-segments, and of two lines that close, one segment of the shorter line occurs
-in the longer one unchanged and near its own place. Every line's segments are
-indexed by line length, and every line probes the index for its own length and
-the lengths just below. The same search over words instead of characters finds
-lines in which some words were replaced, added or left out; how many grows with
-the length of the line. The pairs found are verified with the edit distance,
-which may be ``edits`` or a tenth of the longer line. Lines tied together form a class, of which the first
-line in the document with the smallest id stays.
+Two distinct lines of ``min_chars`` characters or more are near when
+
+* one edit of a character turns one into the other, or
+* at most ``changes`` words differ (one word in short lines, the cube root of
+  the number of words in longer ones), and at most a tenth of the characters.
+
+Near lines are found by segments: of a line cut into one segment more than there
+may be edits, one segment stands in the other line unchanged. Short lines index
+their segments by the line's length, and probe the index with their substrings
+that can equal one. In a long line there are too many such substrings. Both lines
+hold a window of words as long as a segment, so each line indexes one group of
+words for every such window, the one with the smallest hash, which is the same in
+equal windows. Lines that meet are verified with Spark's banded edit distance, over
+words and over characters.
+
+Lines tied together form a class, of which the first line in the document with the
+smallest id stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
-from fleetlens.llm.tables import written
+from fleetlens.llm.tables import bucketed, written
 
 MAX_EDITS = 1
 # Shorter lines (headings, dates, single words) often say something else when one character differs: only equal ones repeat.
 MIN_CHARS = 40
 # Near copies differ in this share of their characters at most.
 MAX_SHARE = 0.1
+# Lines of this many words or more are long; in shorter ones a single word may differ.
+LONG_WORDS = 12
+# Words of the groups by which long lines are indexed.
+GROUP_WORDS = 3
 
 
-def _segment(length: Column, i: int | Column, edits: int | Column) -> tuple[Column, Column]:
+def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     """First position (from 1) and length of segment ``i`` of a line of ``length``; later ones take the remainder."""
     parts = edits + 1
     base, longer = F.floor(length / parts), length % parts
@@ -39,57 +51,113 @@ def _segment(length: Column, i: int | Column, edits: int | Column) -> tuple[Colu
     return (base * i + extra_before + 1).cast("int"), size.cast("int")
 
 
-def _index_keys(edits: int) -> Column:
-    """Hashes of a line's own segments with its length and their number."""
-    length = F.col("chars")
-    spans = [_segment(length, i, edits) for i in range(edits + 1)]
-    return F.array(*(F.xxhash64(length, F.lit(i), F.col("line").substr(start, size)) for i, (start, size) in enumerate(spans)))
+def _index_keys(kind: str, length: Column, part: Callable[[Column, Column], Column], edits: int) -> Column:
+    """Hashes of a line's own segments with its length and their number; ``part`` cuts a line from a position on."""
+    return F.array(*(F.xxhash64(F.lit(kind), length, F.lit(i), part(*_segment(length, i, edits))) for i in range(edits + 1)))
 
 
-def _probe_keys(edits: int) -> Column:
+def _probe_keys(kind: str, length: Column, part: Callable[[Column, Column], Column], edits: int) -> Column:
     """Hashes of the substrings that can equal a segment of a line up to ``edits`` shorter."""
     keys = []
     for shorter in range(edits + 1):
-        length = F.col("chars") - shorter
         for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
+            start, size = _segment(length - shorter, i, edits)
             # Edits before the segment shift it by at most i, edits after it leave at most edits - i.
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(length, F.lit(i), F.col("line").substr(start + shift, size)))
-    return F.array(*keys)
-
+                keys.append(F.xxhash64(F.lit(kind), length - shorter, F.lit(i), part(start + shift, size)))
+    return F.array_distinct(F.array(*keys))
+
+
+def _met_in_segments(lines: DataFrame, edits: int, by_words: bool) -> DataFrame:
+    """Pairs of lines with a segment of characters in common or, with ``by_words``, one of words for a single edit."""
+    words = F.split("line", " ")
+    kinds = [("characters", F.char_length("line"), F.col("line").substr, edits)]
+    if by_words:
+        kinds.append(("words", F.size(words), lambda start, size: F.slice(words, start, size), 1))
+    index = [lines.select(F.explode(_index_keys(*kind)).alias("key"), F.col("id").alias("a"), kind[1].alias("a_size")) for kind in kinds]
+    probes = [lines.select(F.explode(_probe_keys(*kind)).alias("key"), F.col("id").alias("b"), kind[1].alias("b_size")) for kind in kinds]
+    met = reduce(DataFrame.union, index).join(reduce(DataFrame.union, probes), "key")
+    # Lines of one length probe each other, of which one direction is enough.
+    return met.where("a != b AND (a < b OR a_size < b_size)").select("a", "b")
 
-def _changes(words: Column) -> Column:
-    """How many words may differ between a line of so many ``words`` and a longer one.
 
-    The number of keys grows with its cube, so with a cube root the keys grow as the text.
-    """
-    return F.when(words < 12, 1).otherwise(F.floor(F.cbrt(words))).cast("int")
+def changes(words: Column) -> Column:
+    """How many words may differ between a line of so many ``words`` and one that is no shorter."""
+    return F.when(words < LONG_WORDS, 1).otherwise(F.floor(F.cbrt(words) + 1e-9)).cast("int")
 
 
-def _index_word_keys(words: Column) -> Column:
-    """As ``_index_keys``, of an array of words."""
-    length = F.size(words)
-    changes = _changes(length)
-    return F.transform(F.sequence(F.lit(0), changes), lambda i: F.xxhash64(length, i, F.slice(words, *_segment(length, i, changes))))
+def _band(words: Column) -> Column:
+    """Lines are compared in bands of length, two for each doubling."""
+    return F.floor(F.log2(words) * 2 + 1e-9).cast("int")
 
 
-def _probe_word_keys(words: Column) -> Column:
-    """As ``_probe_keys``, of an array of words."""
+def _least_segment(band: Column) -> Column:
+    """Words that a segment of a line in ``band`` has at least."""
+    first, last = F.greatest(F.ceil(F.pow(F.lit(2.0), band / 2) - 1e-9), F.lit(LONG_WORDS)), F.ceil(F.pow(F.lit(2.0), (band + 1) / 2) - 1e-9) - 1
+    return F.floor(first / (changes(last) + 1)).cast("int")
 
-    def of_length(shorter: Column) -> Column:
-        length = F.size(words) - shorter
-        changes = _changes(length)
 
-        def of_segment(i: Column) -> Column:
-            start, size = _segment(length, i, changes)
-            shifts = F.sequence(F.greatest(-i, shorter - changes + i), F.least(i, shorter + changes - i))
-            return F.transform(shifts, lambda shift: F.xxhash64(length, i, F.slice(words, start + shift, size)))
+def _met_in_groups(lines: DataFrame) -> DataFrame:
+    """Pairs of long lines that hold the same words over the length of a segment.
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), changes), of_segment))
-
-    lengths = F.filter(F.sequence(F.lit(0), _changes(F.size(words))), lambda n: (F.size(words) - n >= 2) & (n <= _changes(F.size(words) - n)))
-    return F.array_distinct(F.flatten(F.transform(lengths, of_length)))
+    ``marks`` has a bit for each of 64 kinds of words, set if their number is odd.
+    It differs in at most two bits for each word that does, which rules out
+    most lines that only share a passage before they become pairs.
+    """
+    size = F.size("words")
+    # A line can be near shorter ones of the band below, too.
+    bands = F.array_distinct(F.array(_band(F.greatest(size - changes(size), F.lit(LONG_WORDS))), _band(size)))
+    groups = F.transform(F.sequence(F.lit(0), size - GROUP_WORDS), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(GROUP_WORDS))))
+    marks = F.aggregate("words", F.lit(0).cast("long"), lambda found, word: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
+    hashed = lines.select("id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
+    known = hashed.select("id", changes(size).alias("changes"), marks.alias("marks"), groups.alias("groups"), F.explode(bands).alias("band"))
+    window = _least_segment(F.col("band")) - GROUP_WORDS + 1
+    least = F.transform(F.sequence(F.lit(1), F.size("groups") - F.col("window") + 1), lambda i: F.array_min(F.slice("groups", i, F.col("window"))))
+    chosen = known.withColumn("window", window).select("id", "changes", "marks", "band", F.explode(F.array_distinct(least)).alias("group"))
+    keys = chosen.select(F.xxhash64("band", "group").alias("key"), "id", "changes", "marks")
+    x, y = keys.alias("x"), keys.alias("y")
+    few = F.bit_count(F.col("x.marks").bitwiseXOR(F.col("y.marks"))) <= 2 * F.least("x.changes", "y.changes")
+    return x.join(y, F.col("x.key") == F.col("y.key")).where((F.col("x.id") < F.col("y.id")) & few).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
+def _word_signs(line: str) -> Column:
+    """A line with one character for each word, so that an edit distance counts words."""
+    signs = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(50_000)) + 256), 4, "0"))
+    return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
+
+
+def near_lines(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
+    """Pairs (a, b) of ids of distinct ``lines`` (id, line) within ``edits`` characters of each other.
+
+    With a ``share`` also those that differ in a few words (see ``changes``) and
+    in that share of the longer line's characters at most. ``lines`` should be
+    in buckets of ``id``, so that they are not moved to be verified.
+    """
+    words = F.size(F.split("line", " "))
+    if share and edits == 1:
+        # One character changes two words at most, so words find all that is near in long lines.
+        met = _met_in_segments(lines.where(words <= LONG_WORDS + 1), edits, True).union(_met_in_groups(lines.where(words >= LONG_WORDS)))
+    elif share:
+        met = _met_in_segments(lines, edits, True).union(_met_in_groups(lines.where(words >= LONG_WORDS)))
+    else:
+        met = _met_in_segments(lines, edits, False)
+    pairs = written(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    # The pairs go to the lines, which stay in their buckets.
+    first = pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("left")).hint("merge"), "a")
+    both = first.join(lines.select(F.col("id").alias("b"), F.col("line").alias("right")).hint("merge"), "b")
+    typos = F.levenshtein("left", "right", edits) >= 0
+    if not share:
+        return both.where(typos).select("a", "b")
+    sized = both.withColumns(
+        {
+            "allowed": F.floor(F.greatest(F.char_length("left"), F.char_length("right")) * share).cast("int"),
+            "changes": changes(F.least(F.size(F.split("left", " ")), F.size(F.split("right", " ")))),
+            "left_words": _word_signs("left"),
+            "right_words": _word_signs("right"),
+        }
+    )
+    few = F.expr("levenshtein(left_words, right_words, changes) >= 0 AND levenshtein(left, right, allowed) >= 0")
+    return sized.where(typos | few).select("a", "b")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -98,46 +166,18 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"(?U)\S"))
 
 
-def near_lines(lines: DataFrame, edits: int, share: float = 0) -> DataFrame:
-    """Pairs (a, b) of ids of distinct ``lines`` (id, line) within ``edits`` of each other.
-
-    With a ``share`` also those that differ in a few words and in that share
-    of the longer line's characters at most.
-    """
-    sized = lines.withColumn("chars", F.char_length("line"))
-    index = sized.select(F.explode(_index_keys(edits)).alias("key"), F.col("id").alias("a"), F.col("chars").alias("a_size"))
-    probes = sized.select(F.explode(F.array_distinct(_probe_keys(edits))).alias("key"), F.col("id").alias("b"), F.col("chars").alias("b_size"))
-    if share:
-        # The hashed words are bound to a name in a lambda, so that they are computed once a line.
-        words = F.array(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
-        several = lines.where(F.col("line").contains(" "))
-        count = F.size(F.split("line", " "))
-        index = index.union(several.select(F.explode(F.flatten(F.transform(words, _index_word_keys))), "id", count))
-        probes = probes.union(several.select(F.explode(F.flatten(F.transform(words, _probe_word_keys))), "id", count))
-    # Lines of one length probe each other, of which one direction is enough.
-    met = index.join(probes, "key").where("a < b OR a_size < b_size").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = written(met.where("a != b").distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # The ids grow with the corpus: they are merged, not broadcast, at every size.
-    texts = written(lines.select("id", "line").join(ids.hint("merge"), "id", "left_semi"), "met-lines")
-    first, second = texts.select(F.col("id").alias("a"), F.col("line").alias("left")), texts.select(F.col("id").alias("b"), F.col("line").alias("right"))
-    longer = F.greatest(F.char_length("left"), F.char_length("right"))
-    both = pairs.join(first, "a").join(second, "b").withColumn("allowed", F.greatest(F.lit(edits), F.floor(longer * share).cast("int")))
-    return both.where("levenshtein(left, right, allowed) >= 0").select("a", "b")
-
-
-def line_classes(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per distinct line (``id``, its hash) its class, and the document and line that stay for it."""
     grouped = _lines(docs).groupBy("line").agg(F.min("doc_id").alias("first_doc"))
-    lines = written(grouped.select(F.xxhash64("line").alias("id"), "line", "first_doc"), "distinct-lines")
-    classes = components(near_lines(lines.where(F.char_length("line") >= MIN_CHARS), edits, MAX_SHARE))
+    lines = bucketed(grouped.select(F.xxhash64("line").alias("id"), "line", "first_doc"), "id", "distinct_lines")
+    classes = components(near_lines(lines.where(F.char_length("line") >= min_chars), edits, MAX_SHARE))
     named = lines.select("id", "first_doc").join(classes, F.col("id") == F.col("node"), "left")
     named = written(named.select("id", "first_doc", F.coalesce("component", "id").alias("line_class")), "line-classes")
     kept = named.groupBy("line_class").agg(F.min(F.struct("first_doc", "id")).alias("kept"))
     return named.join(kept, "line_class").select("id", "line_class", F.col("kept.first_doc").alias("kept_doc"), F.col("kept.id").alias("kept_line"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per document with lines to remove: their ids, classes and the documents where they stay.
 
     Returns doc_id, ``removed`` (hashes of lines of which no copy stays in
@@ -145,7 +185,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     stays here) and ``kept_in`` (documents that keep a removed line).
     """
     found = _lines(docs).groupBy("doc_id", F.xxhash64("line").alias("id")).agg(F.count("*").alias("copies"))
-    classes = line_classes(docs, edits)
+    classes = line_classes(docs, edits, min_chars)
     joined = found.join(classes, "id")
     stays = F.col("doc_id").eqNullSafe(F.col("kept_doc")) & (F.col("id") == F.col("kept_line"))
     marked = joined.select("doc_id", "id", "copies", "kept_doc", stays.alias("stays")).where("NOT stays OR copies > 1")
@@ -157,7 +197,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     )
 
 
-def summary(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def summary(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """doc_id, n_lines, n_removed and ``kept_in`` for every row of ``docs``.
 
     ``kept_in`` lists the documents that keep the lines removed here. A null
@@ -166,18 +206,18 @@ def summary(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """
     counts = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     counts = counts.withColumn("n_lines", F.greatest("n_lines", F.lit(0)).cast("long"))
-    found = repeated_lines(docs, edits).select(F.col("doc_id").alias("at"), "n_removed", "kept_in")
+    found = repeated_lines(docs, edits, min_chars).select(F.col("doc_id").alias("at"), "n_removed", "kept_in")
     return counts.join(found, F.col("doc_id").eqNullSafe(F.col("at")), "left").select(
         "doc_id", "n_lines", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_in", F.array().cast(found.schema["kept_in"].dataType)).alias("kept_in")
     )
 
 
-def without_repeats(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the repeated lines cut from ``text``; all rows and columns stay.
 
     A text whose lines all stand in earlier documents becomes empty.
     """
-    found = repeated_lines(docs, edits).select(F.struct(F.col("doc_id").alias("at"), "removed", "repeats").alias("_repeats"))
+    found = repeated_lines(docs, edits, min_chars).select(F.struct(F.col("doc_id").alias("at"), "removed", "repeats").alias("_repeats"))
     lines = F.split("text", "\n")
     removed, repeats = F.col("_repeats.removed"), F.col("_repeats.repeats")
 
@@ -187,5 +227,7 @@ def without_repeats(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
         return ~(F.array_contains(removed, key) | again)
 
     cut = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n"))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_repeats.at")), "left")
-    return joined.select(*(cut.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    # The columns of the documents travel as one, so none can clash.
+    rows = docs.select(F.col("doc_id"), F.col("text"), F.struct(*map(F.col, docs.columns)).alias("_row"))
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_repeats.at")), "left")
+    return joined.select(*(cut.alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns))

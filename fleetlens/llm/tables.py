@@ -25,6 +25,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """As ``written``, in buckets of ``key``: joins and groups by it do not move the rows again."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{purpose}_{path.rsplit('/', 1)[-1]}"
+    df.repartition(buckets, key).write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return spark.table(table)
+
+
 def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """``rows`` with the columns of their group, where one group may hold much of all rows.
 
