@@ -97,6 +97,23 @@ def _least_segment(band: Column) -> Column:
     return F.floor(first / (changes(last) + 1)).cast("int")
 
 
+def _least_in_windows(known: DataFrame) -> DataFrame:
+    """Adds ``least``, the smallest of ``groups`` in each run of ``window`` of them.
+
+    The runs double in length until two of them, which may overlap, cover a window.
+    """
+
+    def smaller(values: Column, shift: Column) -> Column:
+        return F.zip_with(values, F.slice(values, shift + 1, F.size(values)), lambda a, b: F.least(a, b))
+
+    doublings = F.floor(F.log2("window") + 1e-9).cast("int")
+    shifts = F.slice(F.array(*(F.lit(1 << k) for k in range(30))), F.lit(1), doublings)
+    doubled = known.withColumn("doubled", F.aggregate(shifts, F.col("groups"), smaller)).withColumn("run", F.element_at(F.array(*(F.lit(1 << k) for k in range(30))), doublings + 1))
+    # Runs that reach over the end of the line are no windows.
+    whole = F.slice(smaller(F.col("doubled"), F.col("window") - F.col("run")), F.lit(1), F.size("groups") - F.col("window") + 1)
+    return doubled.withColumn("least", whole)
+
+
 def _met_in_groups(lines: DataFrame) -> DataFrame:
     """Pairs of long lines that hold the same words over the length of a segment.
 
@@ -112,11 +129,12 @@ def _met_in_groups(lines: DataFrame) -> DataFrame:
     hashed = lines.select("id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
     known = hashed.select("id", changes(size).alias("changes"), marks.alias("marks"), groups.alias("groups"), F.explode(bands).alias("band"))
     window = _least_segment(F.col("band")) - GROUP_WORDS + 1
-    least = F.transform(F.sequence(F.lit(1), F.size("groups") - F.col("window") + 1), lambda i: F.array_min(F.slice("groups", i, F.col("window"))))
-    chosen = known.withColumn("window", window).select("id", "changes", "marks", "band", F.explode(F.array_distinct(least)).alias("group"))
+    chosen = _least_in_windows(known.withColumn("window", window)).select("id", "changes", "marks", "band", F.explode(F.array_distinct("least")).alias("group"))
     keys = chosen.select(F.xxhash64("band", "group").alias("key"), "id", "changes", "marks")
     x, y = keys.alias("x"), keys.alias("y")
     few = F.bit_count(F.col("x.marks").bitwiseXOR(F.col("y.marks"))) <= 2 * F.least("x.changes", "y.changes")
+    # A default keeps Spark from testing marks for nulls, for which it would compute them once more.
+    few = F.coalesce(few, F.lit(True))
     return x.join(y, F.col("x.key") == F.col("y.key")).where((F.col("x.id") < F.col("y.id")) & few).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
