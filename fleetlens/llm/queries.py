@@ -59,11 +59,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities of the toxicity categories for every document and the verdict ``is_toxic``."""
-    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    categories = toxicity.category_labels()
-    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
-    chain = toxicity.fit(docs, known, categories)
-    return toxicity.score(docs, chain, list(categories)).withColumn("is_toxic", F.col("toxic") >= 0.5)
+    docs = read(spark, folder, "documents")
+    chain = toxicity.fit(docs, read(spark, folder, "labels"))
+    return toxicity.score(docs, chain).withColumn("is_toxic", F.col("toxic") >= 0.5)
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
