@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fleetlens.llm.models import WORD_BYTES
+from fleetlens.llm.tables import written
 from fleetlens.llm.texts import blocks
 
 # Hash buckets of words and dimensions of the latent space; they bound what is broadcast.
@@ -132,6 +133,10 @@ def _places(words: np.ndarray) -> dict[int, int]:
     return out
 
 
+# Words looked up at once, whole steps of them, so that a long text does not need a table of its length.
+WORDS_AT_ONCE = 1_000 * STEP_WORDS
+
+
 @dataclass
 class Items:
     """Benchmark items prepared for the search."""
@@ -150,12 +155,17 @@ class Items:
         for i, words in enumerate(self.words):
             self.has[words & 0xFFFF, i] = True
 
+    def _met(self, words: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Per step of words how many of them each of the ``items`` has."""
+        return np.add.reduceat(self.has[np.ix_(words & 0xFFFF, items)], np.arange(0, len(words), STEP_WORDS), dtype=np.int32)
+
     def found(self, words: np.ndarray) -> dict[int, tuple[float, float]]:
         """Per item in the text: its share of words in order and that of its answer."""
         if not len(words) or not self.ids:
             return {}
         # The cheapest test first: most of an item's words must occur in the text at all.
-        present = self.has[np.unique(words & 0xFFFF)].sum(axis=0, dtype=np.int32)
+        distinct = np.unique(words & 0xFFFF)
+        present = sum(self.has[distinct[i : i + WORDS_AT_ONCE]].sum(axis=0, dtype=np.int32) for i in range(0, len(distinct), WORDS_AT_ONCE))
         items = np.flatnonzero(present >= self.distinct - (1 - MIN_SHARED) * self.lengths)
         if not len(items):
             return {}
@@ -168,7 +178,7 @@ class Items:
             for shift in range(width):
                 near[shift : shift + len(close)] |= close
         # Around a candidate there must be enough of the item's words at all, in whatever order.
-        met = np.add.reduceat(self.has[words & 0xFFFF][:, items], np.arange(0, len(words), STEP_WORDS), dtype=np.int32)
+        met = np.vstack([self._met(words[i : i + WORDS_AT_ONCE], items) for i in range(0, len(words), WORDS_AT_ONCE)])
         met = np.vstack([np.zeros((1, len(items)), np.int32), np.cumsum(met, axis=0)])
         first, reach = np.arange(len(steps))[:, None], -(-self.lengths[items] // STEP_WORDS) + 1
         last = np.minimum(first + reach, len(steps))
@@ -232,6 +242,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; null ids stay."""
-    leaked = leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that contain a benchmark item, whatever their ids."""
+    numbered = written(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    leaked = leaks(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), benchmark)
+    return numbered.join(leaked.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("row.*")

@@ -160,6 +160,18 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, rea
 
 
 def first_of_each(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, reach: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near duplicates; null ids stay."""
-    others = near_duplicates(docs, words_per_shingle, reach).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near duplicates: that with the smallest id.
+
+    Rows are told apart by numbers of their own, so one row stays of repeated
+    rows and of groups without ids too.
+    """
+    ids = docs.schema["doc_id"].dataType
+    numbered = written(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    # Structures order by id first, null ids last, and then by number.
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").cast(ids).alias("id"), F.col("number"))
+    prints = fingerprints(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), words_per_shingle)
+    keyed = written(prints.withColumnRenamed("doc_id", "number").join(numbered.select("number", key.alias("key")), "number"), "fingerprints")
+    firsts = written(keyed.groupBy("print").agg(F.min("key").alias("key")), "distinct-fingerprints")
+    groups = components(near_prints(firsts.select("print"), reach))
+    named = firsts.join(groups, F.col("print") == F.col("node"), "left").groupBy(F.coalesce("component", "print")).agg(F.min("key").alias("key"))
+    return numbered.join(named.select(F.col("key.number").alias("number")), "number", "left_semi").select("row.*")

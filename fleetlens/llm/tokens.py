@@ -31,17 +31,23 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         alphabet = _byte_alphabet()
-        special = {t["content"] for t in spec["added_tokens"]}
+        self.special = special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self.lengths[i] = len(token)
         self.known: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
+        if self._has_special(text):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
+    def _has_special(self, text: str) -> bool:
+        """Whether the text spells out a token such as an end mark, which is that one token then."""
+        return any(token in text for token in self.special)
+
     def _learn(self, words: list[str]) -> None:
         """Ids of words that follow a space, encoded in one call and cut at the words' ends."""
         joined = " " + " ".join(words)
@@ -57,7 +63,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [None if INNER_SPACE.search(text) else text.split(" ") for text in texts]
+        words = [None if INNER_SPACE.search(text) or self._has_special(text) else text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = set().union(*filter(None, words)).difference(self.known)

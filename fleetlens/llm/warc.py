@@ -176,8 +176,8 @@ def reassembled(records: DataFrame) -> DataFrame:
     first = [F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in kept]
     parts = F.sort_array(F.collect_list(F.struct("segment", "block")))
     split = records.where("segment IS NOT NULL").groupBy("record").agg(*first, parts.alias("parts"), F.max("total_length").alias("total"))
-    block = F.concat(F.lit(b""), F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["block"])))
-    joined = split.withColumn("block", block)
+    # Joined at once as text of digits: adding one part after the other would copy all earlier ones each time.
+    joined = split.withColumn("block", F.unhex(F.array_join(F.transform("parts", lambda part: F.hex(part["block"])), "")))
     complete = F.coalesce((F.col("parts")[F.size("parts") - 1]["segment"] == F.size("parts")) & (F.octet_length("block") == F.col("total")), F.lit(False))
     return whole.union(joined.select(*kept, "block", complete))
 
