@@ -8,22 +8,25 @@ Two distinct lines of ``min_chars`` characters or more are near when
   the number of words in longer ones), and at most a tenth of the characters.
 
 Near lines are found by segments: of a line cut into one segment more than there
-may be edits, one segment stands in the other line unchanged. Short lines index
-their segments by the line's length, and probe the index with their substrings
-that can equal one. In a long line there are too many such substrings. Both lines
-hold a window of words as long as a segment, so each line indexes one group of
-words for every such window, the one with the smallest hash, which is the same in
-equal windows. Lines that meet are verified with Spark's banded edit distance, over
-words and over characters.
+may be edits, one segment stands in the other line unchanged, and edits before it
+shift it by few places. Short lines index their segments by the line's length, and
+probe the index with their substrings that can equal one. In a long line there are
+too many such substrings. Instead of a segment, the group of words in it with the
+smallest hash is indexed: places next to each other mostly have the same one. Lines
+that meet are verified with Spark's banded edit distance, first over words, then
+over characters.
 
 Lines tied together form a class, of which the first line in the document with the
-smallest id stays.
+smallest id stays. To find the classes not every pair is needed: the lines of a key
+are first compared with a few of them, and then only with lines of other classes,
+so that thousands of near copies don't become millions of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +43,8 @@ MAX_SHARE = 0.1
 LONG_WORDS = 12
 # Words of the groups by which long lines are indexed.
 GROUP_WORDS = 3
+# Lines of each key with which its others are compared first. More of them leave fewer pairs for the second step.
+FIRST_COMPARED = 8
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -68,17 +73,15 @@ def _probe_keys(kind: str, length: Column, part: Callable[[Column, Column], Colu
     return F.array_distinct(F.array(*keys))
 
 
-def _met_in_segments(lines: DataFrame, edits: int, by_words: bool) -> DataFrame:
-    """Pairs of lines with a segment of characters in common or, with ``by_words``, one of words for a single edit."""
+def _segment_keys(lines: DataFrame, edits: int, by_words: bool) -> DataFrame:
+    """Keys of segments of characters and, with ``by_words``, of words for a single edit (see ``_keys``)."""
     words = F.split("line", " ")
     kinds = [("characters", F.char_length("line"), F.col("line").substr, edits)]
     if by_words:
         kinds.append(("words", F.size(words), lambda start, size: F.slice(words, start, size), 1))
-    index = [lines.select(F.explode(_index_keys(*kind)).alias("key"), F.col("id").alias("a"), kind[1].alias("a_size")) for kind in kinds]
-    probes = [lines.select(F.explode(_probe_keys(*kind)).alias("key"), F.col("id").alias("b"), kind[1].alias("b_size")) for kind in kinds]
-    met = reduce(DataFrame.union, index).join(reduce(DataFrame.union, probes), "key")
-    # Lines of one length probe each other, of which one direction is enough.
-    return met.where("a != b AND (a < b OR a_size < b_size)").select("a", "b")
+    own = [lines.select(F.explode(_index_keys(*kind)).alias("key"), "id", kind[1].alias("size"), F.lit("own").alias("role")) for kind in kinds]
+    sought = [lines.select(F.explode(_probe_keys(*kind)).alias("key"), "id", kind[1].alias("size"), F.lit("sought").alias("role")) for kind in kinds]
+    return reduce(DataFrame.union, own + sought)
 
 
 def changes(words: Column) -> Column:
@@ -91,51 +94,58 @@ def _band(words: Column) -> Column:
     return F.floor(F.log2(words) * 2 + 1e-9).cast("int")
 
 
-def _least_segment(band: Column) -> Column:
-    """Words that a segment of a line in ``band`` has at least."""
-    first, last = F.greatest(F.ceil(F.pow(F.lit(2.0), band / 2) - 1e-9), F.lit(LONG_WORDS)), F.ceil(F.pow(F.lit(2.0), (band + 1) / 2) - 1e-9) - 1
-    return F.floor(first / (changes(last) + 1)).cast("int")
+def _group_keys(lines: DataFrame) -> DataFrame:
+    """Keys that two long lines share if they hold the same words over the length of a segment (see ``_keys``).
 
-
-def _least_in_windows(known: DataFrame) -> DataFrame:
-    """Adds ``least``, the smallest of ``groups`` in each run of ``window`` of them.
-
-    The runs double in length until two of them, which may overlap, cover a window.
+    In each band of length, lines have one number of segments, and windows
+    as long as the shortest segment there. A line takes the windows at all
+    places where a segment of a line up to ``edits`` words shorter can stand.
     """
+    size = F.size("words")
+    # A line can be near shorter ones of the band below, too.
+    bands = F.array_distinct(F.array(_band(F.greatest(size - changes(size), F.lit(LONG_WORDS))), _band(size)))
+    groups = F.transform(F.sequence(F.lit(0), size - GROUP_WORDS), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(GROUP_WORDS))))
+    known = lines.select("id", F.split("line", " ").alias("words")).select("id", size.alias("size"), groups.alias("groups"), F.explode(bands).alias("band"))
+    shortest = F.greatest(F.ceil(F.pow(F.lit(2.0), F.col("band") / 2) - 1e-9), F.lit(LONG_WORDS))
+    longest = F.ceil(F.pow(F.lit(2.0), (F.col("band") + 1) / 2) - 1e-9) - 1
+    known = known.withColumn("edits", changes(longest))
+    known = known.withColumn("window", (F.floor(shortest / (F.col("edits") + 1)) - GROUP_WORDS + 1).cast("int"))
+    edits, window = F.col("edits"), F.col("window")
+
+    def least_groups(i: Column) -> Column:
+        # At most i edits stand before segment i and edits - i after it, in a line up to ``edits`` words shorter.
+        def start(shorter: Column) -> Column:
+            return F.floor((F.col("size") - shorter) * i / (edits + 1))
 
-    def smaller(values: Column, shift: Column) -> Column:
-        return F.zip_with(values, F.slice(values, shift + 1, F.size(values)), lambda a, b: F.least(a, b))
+        first = F.greatest(start(F.greatest(edits - i * 2, F.lit(0))) - F.least(i, edits - i), F.lit(0))
+        last = F.least(start(F.greatest(i * 2 - edits, F.lit(0))) + i, F.size("groups") - window)
+        places = F.sequence(F.least(first, last).cast("int"), last.cast("int"))
+        return F.array_distinct(F.transform(places, lambda at: F.xxhash64("band", i, F.array_min(F.slice("groups", at + 1, window)))))
 
-    doublings = F.floor(F.log2("window") + 1e-9).cast("int")
-    shifts = F.slice(F.array(*(F.lit(1 << k) for k in range(30))), F.lit(1), doublings)
-    doubled = known.withColumn("doubled", F.aggregate(shifts, F.col("groups"), smaller)).withColumn("run", F.element_at(F.array(*(F.lit(1 << k) for k in range(30))), doublings + 1))
-    # Runs that reach over the end of the line are no windows.
-    whole = F.slice(smaller(F.col("doubled"), F.col("window") - F.col("run")), F.lit(1), F.size("groups") - F.col("window") + 1)
-    return doubled.withColumn("least", whole)
+    keys = F.flatten(F.transform(F.sequence(F.lit(0), edits), least_groups))
+    return known.select(F.explode(keys).alias("key"), "id", F.lit(0).alias("size"), F.lit("both").alias("role"))
 
 
-def _met_in_groups(lines: DataFrame) -> DataFrame:
-    """Pairs of long lines that hold the same words over the length of a segment.
+def _keys(lines: DataFrame, edits: int, share: float) -> DataFrame:
+    """What near lines have in common: ``key``, with the line's ``id`` and ``size``.
 
-    ``marks`` has a bit for each of 64 kinds of words, set if their number is odd.
-    It differs in at most two bits for each word that does, which rules out
-    most lines that only share a passage before they become pairs.
+    A key is of the line's ``own`` segments, or ``sought`` by it in others, or ``both``.
     """
-    size = F.size("words")
-    # A line can be near shorter ones of the band below, too.
-    bands = F.array_distinct(F.array(_band(F.greatest(size - changes(size), F.lit(LONG_WORDS))), _band(size)))
-    groups = F.transform(F.sequence(F.lit(0), size - GROUP_WORDS), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(GROUP_WORDS))))
-    marks = F.aggregate("words", F.lit(0).cast("long"), lambda found, word: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
-    hashed = lines.select("id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
-    known = hashed.select("id", changes(size).alias("changes"), marks.alias("marks"), groups.alias("groups"), F.explode(bands).alias("band"))
-    window = _least_segment(F.col("band")) - GROUP_WORDS + 1
-    chosen = _least_in_windows(known.withColumn("window", window)).select("id", "changes", "marks", "band", F.explode(F.array_distinct("least")).alias("group"))
-    keys = chosen.select(F.xxhash64("band", "group").alias("key"), "id", "changes", "marks")
-    x, y = keys.alias("x"), keys.alias("y")
-    few = F.bit_count(F.col("x.marks").bitwiseXOR(F.col("y.marks"))) <= 2 * F.least("x.changes", "y.changes")
-    # A default keeps Spark from testing marks for nulls, for which it would compute them once more.
-    few = F.coalesce(few, F.lit(True))
-    return x.join(y, F.col("x.key") == F.col("y.key")).where((F.col("x.id") < F.col("y.id")) & few).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    words = F.size(F.split("line", " "))
+    if not share:
+        return _segment_keys(lines, edits, False)
+    # One character changes two words at most, so with a single edit words find all that is near in long lines.
+    short = lines.where(words <= LONG_WORDS + 1) if edits == 1 else lines
+    return _segment_keys(short, edits, True).union(_group_keys(lines.where(words >= LONG_WORDS)))
+
+
+def _met(keys: DataFrame, on: Column, apart: Column) -> DataFrame:
+    """Pairs (a, b) of lines that share a key; ``on`` and ``apart`` say more about the rows ``x`` and ``y`` of a pair."""
+    x, y = keys.where("role != 'sought'").alias("x"), keys.where("role != 'own'").alias("y")
+    # Lines of one length seek each other, of which one direction is enough.
+    once = F.expr("x.id != y.id AND (x.id < y.id OR x.size < y.size)")
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & on).where(once & apart)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _word_signs(line: str) -> Column:
@@ -144,38 +154,81 @@ def _word_signs(line: str) -> Column:
     return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
 
 
+def _verified(pairs: DataFrame, lines: DataFrame, edits: int, share: float) -> DataFrame:
+    """Those of the ``pairs`` that are near.
+
+    Words are compared first, as short strings; only pairs with few other
+    words fetch their lines.
+    """
+    pairs = written(pairs, "line-pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    signs = written(lines.join(met, "id").select("id", _word_signs("line").alias("signs")), "line-signs")
+    both = pairs.join(signs.toDF("a", "left_words"), "a").join(signs.toDF("b", "right_words"), "b")
+    allowed = changes(F.least(F.char_length("left_words"), F.char_length("right_words"))) if share else F.lit(0)
+    # An edit of a character changes two words at most: a blank can part or join them.
+    both = both.withColumn("changes", allowed).withColumn("limit", F.greatest("changes", F.lit(2 * edits)))
+    both = both.withColumn("differ", F.expr("levenshtein(left_words, right_words, limit)"))
+    close = written(both.where("differ >= 0").select("a", "b", (F.col("differ") <= F.col("changes")).alias("few")), "line-pairs")
+    # The pairs go to the lines, which stay in their buckets.
+    first = close.join(lines.select(F.col("id").alias("a"), F.col("line").alias("left")), "a")
+    texts = first.join(lines.select(F.col("id").alias("b"), F.col("line").alias("right")), "b")
+    longer = F.greatest(F.char_length("left"), F.char_length("right"))
+    texts = texts.withColumn("limit", F.when(F.col("few"), F.greatest(F.floor(longer * share), F.lit(edits))).otherwise(edits).cast("int"))
+    return texts.where("levenshtein(left, right, limit) >= 0").select("a", "b")
+
+
+def _marks(lines: DataFrame, edits: int, share: float) -> DataFrame:
+    """Per line ``marks``, a bit for each of 64 kinds of words that is set if their number is odd, and ``flips``.
+
+    Marks of near lines differ in at most two bits for each word that does,
+    and so in at most ``flips`` bits of either line. That rules out most lines
+    that only share a passage before they become pairs.
+    """
+
+    def flipped(found: Column, word: Column) -> Column:
+        return found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(63).cast("int")))
+
+    words = F.split("line", " ")
+    differ = F.greatest(changes(F.size(words)) if share else F.lit(0), F.lit(2 * edits))
+    return lines.select("id", F.aggregate(words, F.lit(0).cast("long"), flipped).alias("marks"), (differ * 2).alias("flips"))
+
+
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
     """Pairs (a, b) of ids of distinct ``lines`` (id, line) within ``edits`` characters of each other.
 
     With a ``share`` also those that differ in a few words (see ``changes``) and
-    in that share of the longer line's characters at most. ``lines`` should be
-    in buckets of ``id``, so that they are not moved to be verified.
+    in that share of the longer line's characters at most.
     """
-    words = F.size(F.split("line", " "))
-    if share and edits == 1:
-        # One character changes two words at most, so words find all that is near in long lines.
-        met = _met_in_segments(lines.where(words <= LONG_WORDS + 1), edits, True).union(_met_in_groups(lines.where(words >= LONG_WORDS)))
-    elif share:
-        met = _met_in_segments(lines, edits, True).union(_met_in_groups(lines.where(words >= LONG_WORDS)))
-    else:
-        met = _met_in_segments(lines, edits, False)
-    pairs = written(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    # The pairs go to the lines, which stay in their buckets.
-    first = pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("left")).hint("merge"), "a")
-    both = first.join(lines.select(F.col("id").alias("b"), F.col("line").alias("right")).hint("merge"), "b")
-    typos = F.levenshtein("left", "right", edits) >= 0
-    if not share:
-        return both.where(typos).select("a", "b")
-    sized = both.withColumns(
-        {
-            "allowed": F.floor(F.greatest(F.char_length("left"), F.char_length("right")) * share).cast("int"),
-            "changes": changes(F.least(F.size(F.split("left", " ")), F.size(F.split("right", " ")))),
-            "left_words": _word_signs("left"),
-            "right_words": _word_signs("right"),
-        }
-    )
-    few = F.expr("levenshtein(left_words, right_words, changes) >= 0 AND levenshtein(left, right, allowed) >= 0")
-    return sized.where(typos | few).select("a", "b")
+    return _verified(_met(_keys(lines, edits, share), F.lit(True), F.lit(True)), lines, edits, share)
+
+
+def near_classes(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
+    """``node`` and ``component``: the lines that pairs of ``near_lines`` tie together, without listing all pairs.
+
+    The lines of each key are compared with ``FIRST_COMPARED`` of them. Then
+    lines of one key that are not tied yet are compared with each other, so
+    the classes are those that all pairs would give.
+    """
+    keys = written(_keys(lines, edits, share), "line-keys")
+    # Ids are hashes: each mask puts them in another order, whose first line is as good as drawn.
+    masks = [0, -1, *(Random(1).getrandbits(63) for _ in range(FIRST_COMPARED - 2))]
+    drawn = F.array_distinct(F.array(*(F.min(F.col("id").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in masks)))
+    several = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    shared = written(keys.join(several.select("key"), "key"), "line-keys")
+    compared = shared.join(shared.groupBy("key").agg(drawn.alias("drawn")), "key").select("id", F.explode("drawn").alias("other")).where("id != other")
+    pairs = compared.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    links = written(_verified(pairs, lines, edits, share), "line-links")
+    tied = components(links)
+    named = shared.join(tied, F.col("id") == F.col("node"), "left").withColumn("class", F.coalesce("component", "id")).drop("node", "component")
+    named = written(named, "line-keys")
+    # Lines of the class that leads a key meet only those outside it.
+    leads = named.groupBy("key").agg(F.min("class").alias("lead"), F.max("class").alias("last")).where("lead != last").select("key", "lead")
+    untied = named.join(leads, "key").withColumn("leads", F.expr("class = lead")).drop("lead")
+    marks = _marks(lines.join(untied.select("id").distinct(), "id"), edits, share)
+    untied = written(untied.join(marks, "id"), "line-keys")
+    apart = F.expr("x.class != y.class AND bit_count(x.marks ^ y.marks) <= least(x.flips, y.flips)")
+    rest = _met(untied, F.expr("NOT (x.leads AND y.leads)"), apart)
+    return components(links.union(_verified(rest, lines, edits, share)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -186,9 +239,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per distinct line (``id``, its hash) its class, and the document and line that stay for it."""
-    grouped = _lines(docs).groupBy("line").agg(F.min("doc_id").alias("first_doc"))
-    lines = bucketed(grouped.select(F.xxhash64("line").alias("id"), "line", "first_doc"), "id", "distinct_lines")
-    classes = components(near_lines(lines.where(F.char_length("line") >= min_chars), edits, MAX_SHARE))
+    grouped = _lines(docs).groupBy(F.xxhash64("line").alias("id")).agg(F.any_value("line").alias("line"), F.min("doc_id").alias("first_doc"))
+    lines = bucketed(grouped, "id", "distinct_lines")
+    classes = near_classes(lines.where(F.char_length("line") >= min_chars), edits, MAX_SHARE)
     named = lines.select("id", "first_doc").join(classes, F.col("id") == F.col("node"), "left")
     named = written(named.select("id", "first_doc", F.coalesce("component", "id").alias("line_class")), "line-classes")
     kept = named.groupBy("line_class").agg(F.min(F.struct("first_doc", "id")).alias("kept"))

@@ -26,12 +26,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def bucketed(df: DataFrame, key: str, purpose: str) -> DataFrame:
-    """As ``written``, in buckets of ``key``: joins and groups by it do not move the rows again."""
+    """As ``written``, in buckets of ``key``: joins and groups by it do not move the rows again.
+
+    ``df`` should come grouped by ``key``, so that each task has whole buckets.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{purpose}_{path.rsplit('/', 1)[-1]}"
-    df.repartition(buckets, key).write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    df.write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
     return spark.table(table)
 
 
