@@ -24,8 +24,8 @@ GRAM_BYTES = 4
 BUCKETS = 1 << 16
 # Mean log ratio from which a document is kept.
 THRESHOLD = -0.5
-# About so many trusted documents are counted at most; their ids are broadcast, 8 bytes each.
-TRUSTED_ROWS = 200_000
+# Up to so many ids of trusted documents are broadcast to the texts; with more, ids and texts are shuffled.
+BROADCAST_IDS = 5_000_000
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 SPACES = " \t\n\r\x0b\x0c"
@@ -149,22 +149,21 @@ def keep_good(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def trusted_sample(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """The ids of the documents labelled ``quality`` 1, or about ``rows`` of them, chosen by their hash, where there are more."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    share = rows / max(1, good.count())
-    return good if share >= 1 else good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """The ids of all documents labelled ``quality`` 1."""
+    return labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
-def with_trusted(docs: DataFrame, labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """doc_id, text and ``trusted``, true for the sampled trusted documents.
+def with_trusted(docs: DataFrame, labels: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """doc_id, text and ``trusted``, true for every trusted document.
 
-    The ids are moved to the texts, whatever their number: texts stay where they are.
+    Up to ``broadcast_ids`` ids are moved to the texts, which stay where they are.
     """
-    good = trusted_sample(labels, rows).withColumn("trusted", F.lit(True))
-    return docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
+    good = trusted_ids(labels)
+    marks = good.withColumn("trusted", F.lit(True))
+    return docs.select("doc_id", "text").join(F.broadcast(marks) if good.count() <= broadcast_ids else marks, "doc_id", "left")
 
 
-def trusted_ratios(docs: DataFrame, labels: DataFrame, rows: int = TRUSTED_ROWS) -> np.ndarray:
-    """The log ratios of a bounded sample of documents labelled ``quality`` 1 to the raw corpus, which is counted whole."""
-    return log_ratios(count_grams(with_trusted(docs, labels, rows)))
+def trusted_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """The log ratios of all documents labelled ``quality`` 1 to the raw corpus."""
+    return log_ratios(count_grams(with_trusted(docs, labels)))

@@ -194,8 +194,14 @@ def test_trusted_documents_are_marked_without_moving_texts(spark, docs):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    few = quality_rules.trusted_sample(spark.range(0, 4000).selectExpr("id AS doc_id", "1 AS quality"), 400).count()
-    assert 300 < few < 500
+    assert quality_rules.trusted_ids(spark.range(0, 4000).selectExpr("id AS doc_id", "1 AS quality")).count() == 4000
+
+
+def test_every_trusted_document_counts_however_many_there_are(spark, docs):
+    labels = spark.range(0, 40).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality")
+    marked = quality_rules.with_trusted(docs, labels, 5)
+    assert {r.doc_id for r in marked.where("trusted").collect()} == set(range(1, 40, 2))
+    assert marked.count() == len(ROWS)
 
 
 def test_text_unlike_the_trusted_is_rejected(spark):
