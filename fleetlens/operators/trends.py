@@ -65,6 +65,11 @@ def wide_series(series: DataFrame, value_col: str) -> DataFrame:
     in its metadata under ``value``, also when the table is written.
     """
     hosts = pivot_values(series, "hostname")
+    if not hosts:
+        return series.select("time_bucket").distinct()
     names = column_names(hosts, ["time_bucket"])
-    columns = [F.max(F.when(F.col("hostname") == host, F.col(value_col))).alias(name, metadata={"value": host}) for host, name in zip(hosts, names)]
-    return series.groupBy("time_bucket").agg(*columns) if columns else series.select("time_bucket").distinct()
+    # Minutes are brought together as long rows: partial wide ones would have a cell for every host in each task.
+    minutes = series.select("time_bucket", "hostname", value_col).repartition("time_bucket").groupBy("time_bucket")
+    wide = minutes.pivot("hostname", hosts).agg(F.max(value_col)).toDF("time_bucket", *names)
+    exact = [F.col(f"`{name.replace('`', '``')}`").alias(name, metadata={"value": host}) for host, name in zip(hosts, names)]
+    return wide.select("time_bucket", *exact)
