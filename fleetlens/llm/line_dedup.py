@@ -14,7 +14,8 @@ that can equal one. In a long line there are too many such substrings. Both line
 hold a window of words as long as a segment, so each line indexes one group of
 words for every such window, the one with the smallest hash, which is the same in
 equal windows. Lines that meet are verified with Spark's banded edit distance, over
-words and over characters.
+words and over characters. Of many lines that meet, each is compared with a few
+first, and then only with those that these links leave in another class.
 
 Lines tied together form a class, of which the first line in the document with the
 smallest id stays.
@@ -25,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
@@ -40,6 +41,12 @@ MAX_SHARE = 0.1
 LONG_WORDS = 12
 # Words of the groups by which long lines are indexed.
 GROUP_WORDS = 3
+# Ways to part words into kinds, by which lines are told apart before they are compared.
+WAYS = 3
+# Roles of a key: of the line's own segments, sought in other lines.
+OWN, SOUGHT = 1, 2
+# Orders in which the first line of a key is compared with all others of the key.
+MASKS = (0, -1, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -68,17 +75,17 @@ def _probe_keys(kind: str, length: Column, part: Callable[[Column, Column], Colu
     return F.array_distinct(F.array(*keys))
 
 
-def _met_in_segments(lines: DataFrame, edits: int, by_words: bool) -> DataFrame:
-    """Pairs of lines with a segment of characters in common or, with ``by_words``, one of words for a single edit."""
+def _segment_keys(lines: DataFrame, edits: int, by_words: bool) -> DataFrame:
+    """Keys (see ``_keys``) of segments of characters and, with ``by_words``, of words for a single edit."""
     words = F.split("line", " ")
     kinds = [("characters", F.char_length("line"), F.col("line").substr, edits)]
     if by_words:
         kinds.append(("words", F.size(words), lambda start, size: F.slice(words, start, size), 1))
-    index = [lines.select(F.explode(_index_keys(*kind)).alias("key"), F.col("id").alias("a"), kind[1].alias("a_size")) for kind in kinds]
-    probes = [lines.select(F.explode(_probe_keys(*kind)).alias("key"), F.col("id").alias("b"), kind[1].alias("b_size")) for kind in kinds]
-    met = reduce(DataFrame.union, index).join(reduce(DataFrame.union, probes), "key")
-    # Lines of one length probe each other, of which one direction is enough.
-    return met.where("a != b AND (a < b OR a_size < b_size)").select("a", "b")
+
+    def keys(of: Callable, role: int) -> list[DataFrame]:
+        return [lines.select(F.explode(of(*kind)).alias("key"), "id", F.lit(role).alias("role")) for kind in kinds]
+
+    return reduce(DataFrame.union, keys(_index_keys, OWN) + keys(_probe_keys, SOUGHT))
 
 
 def changes(words: Column) -> Column:
@@ -114,28 +121,62 @@ def _least_in_windows(known: DataFrame) -> DataFrame:
     return doubled.withColumn("least", whole)
 
 
-def _met_in_groups(lines: DataFrame) -> DataFrame:
-    """Pairs of long lines that hold the same words over the length of a segment.
-
-    ``marks`` has a bit for each of 64 kinds of words, set if their number is odd.
-    It differs in at most two bits for each word that does, which rules out
-    most lines that only share a passage before they become pairs.
-    """
+def _group_keys(lines: DataFrame) -> DataFrame:
+    """Keys (see ``_keys``) of the words that long lines hold over the length of a segment."""
     size = F.size("words")
     # A line can be near shorter ones of the band below, too.
     bands = F.array_distinct(F.array(_band(F.greatest(size - changes(size), F.lit(LONG_WORDS))), _band(size)))
     groups = F.transform(F.sequence(F.lit(0), size - GROUP_WORDS), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(GROUP_WORDS))))
-    marks = F.aggregate("words", F.lit(0).cast("long"), lambda found, word: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
     hashed = lines.select("id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
-    known = hashed.select("id", changes(size).alias("changes"), marks.alias("marks"), groups.alias("groups"), F.explode(bands).alias("band"))
+    known = hashed.select("id", groups.alias("groups"), F.explode(bands).alias("band"))
     window = _least_segment(F.col("band")) - GROUP_WORDS + 1
-    chosen = _least_in_windows(known.withColumn("window", window)).select("id", "changes", "marks", "band", F.explode(F.array_distinct("least")).alias("group"))
-    keys = chosen.select(F.xxhash64("band", "group").alias("key"), "id", "changes", "marks")
-    x, y = keys.alias("x"), keys.alias("y")
-    few = F.bit_count(F.col("x.marks").bitwiseXOR(F.col("y.marks"))) <= 2 * F.least("x.changes", "y.changes")
-    # A default keeps Spark from testing marks for nulls, for which it would compute them once more.
-    few = F.coalesce(few, F.lit(True))
-    return x.join(y, F.col("x.key") == F.col("y.key")).where((F.col("x.id") < F.col("y.id")) & few).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    chosen = _least_in_windows(known.withColumn("window", window)).select("id", "band", F.explode(F.array_distinct("least")).alias("group"))
+    return chosen.select(F.xxhash64("band", "group").alias("key"), "id", F.lit(OWN | SOUGHT).alias("role"))
+
+
+def _keys(lines: DataFrame, edits: int, share: float) -> DataFrame:
+    """What near lines have in common: ``key``, with the line's ``id``.
+
+    ``role`` tells whether the key is of the line's own segments, sought by it in others, or both.
+    """
+    words = F.size(F.split("line", " "))
+    if not share:
+        return _segment_keys(lines, edits, False)
+    # One character changes two words at most, so with a single edit words find all that is near in long lines.
+    short = lines.where(words <= LONG_WORDS + 1) if edits == 1 else lines
+    return _segment_keys(short, edits, True).union(_group_keys(lines.where(words >= LONG_WORDS)))
+
+
+def _marked(keys: DataFrame, lines: DataFrame, edits: int, share: float) -> DataFrame:
+    """``keys`` with ``marks`` of their lines: a bit for each of 64 kinds of words, set if their number is odd.
+
+    There are marks for several ways to part words into kinds. Those of near lines
+    differ in at most ``flips`` bits each, two for each word that does. That rules out
+    most lines that only share a passage before they become pairs.
+    """
+
+    def marks(way: int) -> Column:
+        def flipped(found: Column, word: Column) -> Column:
+            kind = F.shiftright(word, 6 * way).bitwiseAND(63).cast("int")
+            return found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), kind))
+
+        return F.aggregate("words", F.lit(0).cast("long"), flipped).alias(f"m{way}")
+
+    words = F.split("line", " ")
+    # An edit of a character changes two words at most: a blank can part or join them.
+    differ = F.greatest(changes(F.size(words)) if share else F.lit(0), F.lit(2 * edits))
+    met = lines.join(keys.select("id").distinct(), "id").select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("words"), (differ * 2).alias("flips"))
+    return keys.join(met.select("id", F.struct(*map(marks, range(WAYS))).alias("marks"), "flips"), "id")
+
+
+def _alike(x: str, y: str) -> Column:
+    """Whether the marks of two rows of keys allow their lines to be near."""
+    few = (f"bit_count({x}.marks.m{way} ^ {y}.marks.m{way}) <= least({x}.flips, {y}.flips)" for way in range(WAYS))
+    return F.expr(" AND ".join([f"{x}.id != {y}.id", *few]))
+
+
+def _pairs(x: str, y: str) -> list[Column]:
+    return [F.least(f"{x}.id", f"{y}.id").alias("a"), F.greatest(f"{x}.id", f"{y}.id").alias("b")]
 
 
 def _word_signs(line: str) -> Column:
@@ -144,6 +185,44 @@ def _word_signs(line: str) -> Column:
     return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
 
 
+def _few_swapped(changes: Column, allowed: Column) -> Column:
+    """True for lines that are surely near: few words in the same places differ, and these are short."""
+
+    def longer(a: Column, b: Column) -> Column:
+        return F.when(a == b, 0).otherwise(F.greatest(F.char_length(a), F.char_length(b), F.lit(1)))
+
+    def few(words: Column) -> Column:
+        return (F.size(words) <= changes) & (F.aggregate(words, F.lit(0), lambda n, size: n + size) <= allowed)
+
+    left, right = F.split("left", " "), F.split("right", " ")
+    swapped = F.filter(F.zip_with(left, right, lambda a, b: F.coalesce(longer(a, b), F.lit(1 << 20))), lambda size: size > 0)
+    return (F.size(left) == F.size(right)) & F.exists(F.array(swapped), few)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, edits: int, share: float) -> DataFrame:
+    """Those of the ``pairs`` whose ``lines`` are near.
+
+    Words are compared first, as short strings; only pairs with few other words fetch their lines.
+    """
+    pairs = written(pairs, "line-pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    signs = written(lines.join(met, "id").select("id", _word_signs("line").alias("signs")), "line-signs")
+    both = pairs.join(signs.toDF("a", "left_words"), "a").join(signs.toDF("b", "right_words"), "b")
+    allowed = changes(F.least(F.char_length("left_words"), F.char_length("right_words"))) if share else F.lit(0)
+    both = both.withColumn("changes", allowed).withColumn("limit", F.greatest("changes", F.lit(2 * edits)))
+    both = both.withColumn("differ", F.expr("levenshtein(left_words, right_words, limit)"))
+    close = written(both.select("a", "b", "changes", "differ").where("differ >= 0"), "line-pairs")
+    # The pairs go to the lines, which stay in their buckets.
+    first = close.join(lines.select(F.col("id").alias("a"), F.col("line").alias("left")).hint("merge"), "a")
+    texts = first.join(lines.select(F.col("id").alias("b"), F.col("line").alias("right")).hint("merge"), "b")
+    longer = F.greatest(F.char_length("left"), F.char_length("right"))
+    few = F.col("differ") <= F.col("changes")
+    limit = F.when(few, F.greatest(F.floor(longer * share), F.lit(edits))).otherwise(edits).cast("int")
+    texts = texts.withColumn("limit", limit)
+    near = F.expr("levenshtein(left, right, limit) >= 0")
+    return texts.where(_few_swapped(F.col("changes"), F.col("limit")) | near if share else near).select("a", "b")
+
+
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
     """Pairs (a, b) of ids of distinct ``lines`` (id, line) within ``edits`` characters of each other.
 
@@ -151,31 +230,35 @@ def near_lines(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> Da
     in that share of the longer line's characters at most. ``lines`` should be
     in buckets of ``id``, so that they are not moved to be verified.
     """
-    words = F.size(F.split("line", " "))
-    if share and edits == 1:
-        # One character changes two words at most, so words find all that is near in long lines.
-        met = _met_in_segments(lines.where(words <= LONG_WORDS + 1), edits, True).union(_met_in_groups(lines.where(words >= LONG_WORDS)))
-    elif share:
-        met = _met_in_segments(lines, edits, True).union(_met_in_groups(lines.where(words >= LONG_WORDS)))
-    else:
-        met = _met_in_segments(lines, edits, False)
-    pairs = written(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    # The pairs go to the lines, which stay in their buckets.
-    first = pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("left")).hint("merge"), "a")
-    both = first.join(lines.select(F.col("id").alias("b"), F.col("line").alias("right")).hint("merge"), "b")
-    typos = F.levenshtein("left", "right", edits) >= 0
-    if not share:
-        return both.where(typos).select("a", "b")
-    sized = both.withColumns(
-        {
-            "allowed": F.floor(F.greatest(F.char_length("left"), F.char_length("right")) * share).cast("int"),
-            "changes": changes(F.least(F.size(F.split("left", " ")), F.size(F.split("right", " ")))),
-            "left_words": _word_signs("left"),
-            "right_words": _word_signs("right"),
-        }
-    )
-    few = F.expr("levenshtein(left_words, right_words, changes) >= 0 AND levenshtein(left, right, allowed) >= 0")
-    return sized.where(typos | few).select("a", "b")
+    keys = _marked(_keys(lines, edits, share), lines, edits, share)
+    met = keys.alias("x").join(keys.alias("y"), "key").where(_alike("x", "y") & F.expr("x.role | y.role = 3"))
+    return _verified(met.select(*_pairs("x", "y")).distinct(), lines, edits, share)
+
+
+def near_classes(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
+    """``node`` and ``component``: the lines that pairs of ``near_lines`` tie together, without listing all pairs.
+
+    The lines of each key are first compared with a few of them. Then lines of
+    one key that are not tied yet are compared with each other, so the classes
+    are those that all pairs would give.
+    """
+    of_key = Window.partitionBy("key")
+    # Ids are hashes: each mask puts them in another order, whose first line is as good as drawn.
+    drawn = [F.min(F.struct(F.col("id").bitwiseXOR(F.lit(mask)), "id", "marks", "flips")).over(of_key) for mask in MASKS]
+    keys = _keys(lines, edits, share).withColumns({"first": F.min("id").over(of_key), "last": F.max("id").over(of_key)}).where("first != last")
+    shared = written(_marked(written(keys.drop("first", "last"), "line-keys"), lines, edits, share), "line-keys")
+    compared = shared.select(F.struct("id", "marks", "flips").alias("x"), F.array(*drawn).alias("drawn")).select("x", F.explode("drawn").alias("y"))
+    pairs = compared.where(_alike("x", "y")).select(*_pairs("x", "y")).distinct()
+    links = written(_verified(pairs, lines, edits, share), "line-links")
+    tied = components(links)
+    named = shared.join(tied, F.col("id") == F.col("node"), "left").withColumn("class", F.coalesce("component", "id")).drop("node", "component")
+    named = named.withColumns({"lead": F.min("class").over(of_key), "last": F.max("class").over(of_key)}).where("lead != last").drop("last")
+    named = written(named, "line-keys")
+    # Lines of the class that leads a key meet only those outside it.
+    others, every = named.where("class != lead").alias("x"), named.alias("y")
+    apart = others.join(every, "key").where(_alike("x", "y") & F.expr("x.class != y.class AND x.role | y.role = 3"))
+    rest = apart.select(*_pairs("x", "y")).distinct()
+    return components(links.union(_verified(rest, lines, edits, share)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -188,7 +271,7 @@ def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
     """Per distinct line (``id``, its hash) its class, and the document and line that stay for it."""
     grouped = _lines(docs).groupBy("line").agg(F.min("doc_id").alias("first_doc"))
     lines = bucketed(grouped.select(F.xxhash64("line").alias("id"), "line", "first_doc"), "id", "distinct_lines")
-    classes = components(near_lines(lines.where(F.char_length("line") >= min_chars), edits, MAX_SHARE))
+    classes = near_classes(lines.where(F.char_length("line") >= min_chars), edits, MAX_SHARE)
     named = lines.select("id", "first_doc").join(classes, F.col("id") == F.col("node"), "left")
     named = written(named.select("id", "first_doc", F.coalesce("component", "id").alias("line_class")), "line-classes")
     kept = named.groupBy("line_class").agg(F.min(F.struct("first_doc", "id")).alias("kept"))

@@ -370,6 +370,30 @@ def test_lines_with_replaced_words_are_near(spark):
     assert want <= got <= near and any(distance(listed[i], listed[j]) > 4 for i, j in want)
 
 
+def test_near_copies_of_a_line_are_tied_without_comparing_all_pairs(spark, monkeypatch):
+    # Made-up copies of a line, each with one other word, and chains of lines that differ more and more.
+    base, rows = RANDOM.choices(WORDS, k=40), []
+    for i in range(150):
+        rows.append(" ".join([*base[: i % 40], f"x{i}", *base[i % 40 + 1 :]]))
+    for n in (6, 9, 14, 30):
+        chain = RANDOM.choices(WORDS, k=n)
+        for i in range(n):
+            chain[i] = "of"
+            rows.append(" ".join(chain))
+    lines = spark.createDataFrame(list(enumerate(dict.fromkeys(rows))), "id long, line string").cache()
+    want = {tuple(r) for r in components.components(line_dedup.near_lines(lines, 1, 0.1)).collect()}
+    compared, written = [], line_dedup.written
+
+    def counted(rows, purpose):
+        rows = written(rows, purpose)
+        compared.append(rows.count() if purpose == "line-pairs" else 0)
+        return rows
+
+    monkeypatch.setattr(line_dedup, "written", counted)
+    assert {tuple(r) for r in line_dedup.near_classes(lines, 1, 0.1).collect()} == want
+    assert len({c for _, c in want}) > 1 and 0 < sum(compared) < 150 * 149 / 4
+
+
 def test_a_line_with_one_other_word_repeats(spark):
     line = "The committee will meet again in the spring to settle what is still open."
     frame = spark.createDataFrame([(1, line), (2, line.replace(" in ", " by "))], "doc_id long, text string")
