@@ -10,12 +10,13 @@ Two distinct lines of ``min_chars`` characters or more are near when
 Near lines are found by segments: of a line cut into one segment more than there
 may be edits, one segment stands in the other line unchanged. Short lines index
 their segments by the line's length, and probe the index with their substrings
-that can equal one. In a long line there are too many such substrings. Both lines
-hold a window of words as long as a segment, so each line indexes one group of
-words for every such window, the one with the smallest hash, which is the same in
-equal windows. Lines that meet are verified with Spark's banded edit distance, over
-words and over characters. Of many lines that meet, each is compared with a few
-first, and then only with those that these links leave in another class.
+that can equal one. In a long line there are too many such substrings, so it is
+indexed by its longest pairs of neighbouring words, which few other lines hold. Each
+changed word takes two pairs from a line at most. So if all pairs are put in one order,
+the first pair that two near lines share is among the first few of both. Lines that
+meet are verified with Spark's banded edit distance, over words and over characters.
+Of many lines that meet, each is compared with a few first, and then only with those
+that these links leave in another class.
 
 Lines tied together form a class, of which the first line in the document with the
 smallest id stays.
@@ -24,7 +25,6 @@ smallest id stays.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,14 +39,12 @@ MIN_CHARS = 40
 MAX_SHARE = 0.1
 # Lines of this many words or more are long; in shorter ones a single word may differ.
 LONG_WORDS = 12
-# Words of the groups by which long lines are indexed.
-GROUP_WORDS = 3
-# Ways to part words into kinds, by which lines are told apart before they are compared.
-WAYS = 3
-# Roles of a key: of the line's own segments, sought in other lines.
-OWN, SOUGHT = 1, 2
+# Numbers of 64 bits that mark the kinds of words in a line; a power of two.
+MARKS = 4
+# Pairs of words in more lines than this are too frequent to compare all lines that have them.
+FREQUENT = 4_000
 # Orders in which the first line of a key is compared with all others of the key.
-MASKS = (0, -1, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
+MASKS = (0, 0x2545F4914F6CDD1D)
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -75,17 +73,12 @@ def _probe_keys(kind: str, length: Column, part: Callable[[Column, Column], Colu
     return F.array_distinct(F.array(*keys))
 
 
-def _segment_keys(lines: DataFrame, edits: int, by_words: bool) -> DataFrame:
+def _segment_keys(words: Column, edits: int, by_words: bool) -> Column:
     """Keys (see ``_keys``) of segments of characters and, with ``by_words``, of words for a single edit."""
-    words = F.split("line", " ")
     kinds = [("characters", F.char_length("line"), F.col("line").substr, edits)]
     if by_words:
         kinds.append(("words", F.size(words), lambda start, size: F.slice(words, start, size), 1))
-
-    def keys(of: Callable, role: int) -> list[DataFrame]:
-        return [lines.select(F.explode(of(*kind)).alias("key"), "id", F.lit(role).alias("role")) for kind in kinds]
-
-    return reduce(DataFrame.union, keys(_index_keys, OWN) + keys(_probe_keys, SOUGHT))
+    return F.concat(*(of(*kind) for kind in kinds for of in (_index_keys, _probe_keys)))
 
 
 def changes(words: Column) -> Column:
@@ -93,86 +86,84 @@ def changes(words: Column) -> Column:
     return F.when(words < LONG_WORDS, 1).otherwise(F.floor(F.cbrt(words) + 1e-9)).cast("int")
 
 
-def _band(words: Column) -> Column:
-    """Lines are compared in bands of length, two for each doubling."""
-    return F.floor(F.log2(words) * 2 + 1e-9).cast("int")
-
-
-def _least_segment(band: Column) -> Column:
-    """Words that a segment of a line in ``band`` has at least."""
-    first, last = F.greatest(F.ceil(F.pow(F.lit(2.0), band / 2) - 1e-9), F.lit(LONG_WORDS)), F.ceil(F.pow(F.lit(2.0), (band + 1) / 2) - 1e-9) - 1
-    return F.floor(first / (changes(last) + 1)).cast("int")
+def _pair_keys(words: Column, common: int = 1) -> Column:
+    """Keys (see ``_keys``) of long lines: their first pairs of neighbouring words, the longest before others.
 
-
-def _least_in_windows(known: DataFrame) -> DataFrame:
-    """Adds ``least``, the smallest of ``groups`` in each run of ``window`` of them.
-
-    The runs double in length until two of them, which may overlap, cover a window.
+    A change of one word takes two pairs from a line at most. So of one pair more
+    than all changes can take, near lines share one, and of more pairs as many more (``common``).
     """
 
-    def smaller(values: Column, shift: Column) -> Column:
-        return F.zip_with(values, F.slice(values, shift + 1, F.size(values)), lambda a, b: F.least(a, b))
-
-    doublings = F.floor(F.log2("window") + 1e-9).cast("int")
-    shifts = F.slice(F.array(*(F.lit(1 << k) for k in range(30))), F.lit(1), doublings)
-    doubled = known.withColumn("doubled", F.aggregate(shifts, F.col("groups"), smaller)).withColumn("run", F.element_at(F.array(*(F.lit(1 << k) for k in range(30))), doublings + 1))
-    # Runs that reach over the end of the line are no windows.
-    whole = F.slice(smaller(F.col("doubled"), F.col("window") - F.col("run")), F.lit(1), F.size("groups") - F.col("window") + 1)
-    return doubled.withColumn("least", whole)
+    def key(a: Column, b: Column) -> Column:
+        # The upper bits hold the length, the others a hash.
+        length = F.least(F.octet_length(a) + F.octet_length(b), F.lit(63)).cast("long")
+        return F.shiftrightunsigned(F.xxhash64(a, b), 7) - F.shiftleft(length, 57)
 
-
-def _group_keys(lines: DataFrame) -> DataFrame:
-    """Keys (see ``_keys``) of the words that long lines hold over the length of a segment."""
-    size = F.size("words")
-    # A line can be near shorter ones of the band below, too.
-    bands = F.array_distinct(F.array(_band(F.greatest(size - changes(size), F.lit(LONG_WORDS))), _band(size)))
-    groups = F.transform(F.sequence(F.lit(0), size - GROUP_WORDS), lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(GROUP_WORDS))))
-    hashed = lines.select("id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
-    known = hashed.select("id", groups.alias("groups"), F.explode(bands).alias("band"))
-    window = _least_segment(F.col("band")) - GROUP_WORDS + 1
-    chosen = _least_in_windows(known.withColumn("window", window)).select("id", "band", F.explode(F.array_distinct("least")).alias("group"))
-    return chosen.select(F.xxhash64("band", "group").alias("key"), "id", F.lit(OWN | SOUGHT).alias("role"))
+    size = F.size(words)
+    found = F.zip_with(F.slice(words, F.lit(1), size - 1), F.slice(words, F.lit(2), size - 1), key)
+    return F.slice(F.sort_array(found), F.lit(1), changes(size) * 2 + common)
 
 
 def _keys(lines: DataFrame, edits: int, share: float) -> DataFrame:
-    """What near lines have in common: ``key``, with the line's ``id``.
-
-    ``role`` tells whether the key is of the line's own segments, sought by it in others, or both.
+    """What near lines have in common: ``key``, with the line's ``id``."""
+    words, size = F.col("words"), F.size("words")
+    keys = F.array_distinct(_segment_keys(words, edits, bool(share)))
+    if share:
+        pairs = F.array_distinct(_pair_keys(words))
+        keys = F.when(size < LONG_WORDS, keys).otherwise(F.concat(keys, pairs))
+        # One character changes two words at most, so with a single edit words find all that is near in long lines.
+        keys = F.when(size > LONG_WORDS + 1, pairs).otherwise(keys) if edits == 1 else keys
+    split = lines.select("id", "line", F.split("line", " ").alias("words"))
+    # Every line has keys; a plain explode would first compute them all to filter out lines without.
+    return split.select("id", keys.alias("keys")).select("id", F.explode_outer("keys").alias("key"))
+
+
+def _parted(shared: DataFrame, lines: DataFrame) -> DataFrame:
+    """``shared`` (key, id, class) with frequent pairs of words replaced by keys of two pairs each.
+
+    Near lines have two of their first pairs in common if they are given one more.
+    So they still meet, but lines that have nothing else in common do not.
     """
-    words = F.size(F.split("line", " "))
-    if not share:
-        return _segment_keys(lines, edits, False)
-    # One character changes two words at most, so with a single edit words find all that is near in long lines.
-    short = lines.where(words <= LONG_WORDS + 1) if edits == 1 else lines
-    return _segment_keys(short, edits, True).union(_group_keys(lines.where(words >= LONG_WORDS)))
-
-
-def _marked(keys: DataFrame, lines: DataFrame, edits: int, share: float) -> DataFrame:
-    """``keys`` with ``marks`` of their lines: a bit for each of 64 kinds of words, set if their number is odd.
-
-    There are marks for several ways to part words into kinds. Those of near lines
-    differ in at most ``flips`` bits each, two for each word that does. That rules out
-    most lines that only share a passage before they become pairs.
+    counted = shared.withColumn("lines", F.count("*").over(Window.partitionBy("key")))
+    frequent = written(counted.where(F.col("lines") > FREQUENT).drop("lines"), "line-keys")
+    words = F.split("line", " ")
+    first = lines.join(frequent.select("id").distinct(), "id").where(F.size(words) >= LONG_WORDS).select("id", _pair_keys(words, 2).alias("pairs"))
+    # A pair that a line has twice can be both.
+    place = F.array_position("pairs", F.col("key"))
+    others = F.filter("pairs", lambda pair, i: i + 1 != place)
+    both = F.transform(others, lambda pair: F.xxhash64(F.least("key", pair), F.greatest("key", pair)))
+    found = frequent.join(first, "id", "left").withColumn("keys", F.when(place > 0, both).otherwise(F.array("key")))
+    parted = found.select(F.explode("keys").alias("key"), *(c for c in shared.columns if c != "key")).dropDuplicates(["key", "id"])
+    return counted.where(F.col("lines") <= FREQUENT).drop("lines").unionByName(parted)
+
+
+def _marked(lines: DataFrame, share: float) -> DataFrame:
+    """``lines`` (id, copies) with what tells most lines apart before they are compared.
+
+    Words are dealt to 256 kinds. ``marks`` has a bit for each, set if the line has
+    an odd number of its words. ``size`` is the number of words and ``few`` how many
+    of them may differ.
     """
+    copies = F.col("copies") if "copies" in lines.columns else F.lit(1)
+    words = lines.select("id", copies.alias("copies"), F.explode_outer(F.split("line", " ")).alias("word"))
+    hashed = words.select("id", "copies", F.xxhash64("word").alias("word"))
+    bit = "shiftleft(1L, CAST(word & 63 AS INT))"
+    marks = [F.expr(f"bit_xor(IF(shiftright(word, 6) & {MARKS - 1} = {i}, {bit}, 0L))").alias(f"m{i}") for i in range(MARKS)]
+    met = hashed.groupBy("id").agg(F.max("copies").alias("copies"), F.count("*").cast("int").alias("size"), *marks)
+    few = changes(F.col("size")) if share else F.lit(0)
+    return met.select("id", "copies", F.struct(*(f"m{i}" for i in range(MARKS)), "size", few.alias("few")).alias("marks"))
 
-    def marks(way: int) -> Column:
-        def flipped(found: Column, word: Column) -> Column:
-            kind = F.shiftright(word, 6 * way).bitwiseAND(63).cast("int")
-            return found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), kind))
-
-        return F.aggregate("words", F.lit(0).cast("long"), flipped).alias(f"m{way}")
-
-    words = F.split("line", " ")
-    # An edit of a character changes two words at most: a blank can part or join them.
-    differ = F.greatest(changes(F.size(words)) if share else F.lit(0), F.lit(2 * edits))
-    met = lines.join(keys.select("id").distinct(), "id").select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("words"), (differ * 2).alias("flips"))
-    return keys.join(met.select("id", F.struct(*map(marks, range(WAYS))).alias("marks"), "flips"), "id")
 
+def _alike(x: str, y: str, edits: int) -> Column:
+    """Whether the marks of two rows of keys allow their lines to be near.
 
-def _alike(x: str, y: str) -> Column:
-    """Whether the marks of two rows of keys allow their lines to be near."""
-    few = (f"bit_count({x}.marks.m{way} ^ {y}.marks.m{way}) <= least({x}.flips, {y}.flips)" for way in range(WAYS))
-    return F.expr(" AND ".join([f"{x}.id != {y}.id", *few]))
+    Each word that one line has more than the other flips a bit at most. A changed
+    word flips two, or one if it is added or left out, which the sizes tell.
+    """
+    flips = " + ".join(f"bit_count({x}.marks.m{i} ^ {y}.marks.m{i})" for i in range(MARKS))
+    longer = f"abs({x}.marks.size - {y}.marks.size)"
+    # An edit of a character changes one word, or two if a blank parts or joins them, and then the sizes differ.
+    edited = f"1 + least({longer}, 1)" if edits == 1 else f"{2 * edits}"
+    return F.expr(f"{x}.id != {y}.id AND {flips} + {longer} <= 2 * greatest(least({x}.marks.few, {y}.marks.few), {edited})")
 
 
 def _pairs(x: str, y: str) -> list[Column]:
@@ -230,47 +221,58 @@ def near_lines(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> Da
     in that share of the longer line's characters at most. ``lines`` should be
     in buckets of ``id``, so that they are not moved to be verified.
     """
-    keys = _marked(_keys(lines, edits, share), lines, edits, share)
-    met = keys.alias("x").join(keys.alias("y"), "key").where(_alike("x", "y") & F.expr("x.role | y.role = 3"))
+    keys = _keys(lines, edits, share).join(_marked(lines, share), "id")
+    met = keys.alias("x").join(keys.alias("y"), "key").where(_alike("x", "y", edits))
     return _verified(met.select(*_pairs("x", "y")).distinct(), lines, edits, share)
 
 
 def near_classes(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
     """``node`` and ``component``: the lines that pairs of ``near_lines`` tie together, without listing all pairs.
 
-    The lines of each key are first compared with a few of them. Then lines of
-    one key that are not tied yet are compared with each other, so the classes
-    are those that all pairs would give.
+    The lines of each key are first compared with a few of them, the one with the
+    most ``copies`` among these, if ``lines`` has them: others often derive from it.
+    Then lines of one key that are not tied yet are compared with each other, so
+    the classes are those that all pairs would give.
     """
-    of_key = Window.partitionBy("key")
+    of_key, of_line = Window.partitionBy("key"), Window.partitionBy("id")
+    keys = _keys(lines, edits, share).withColumns({"first": F.min("id").over(of_key), "last": F.max("id").over(of_key)})
+    keys = written(keys.where("first != last").drop("first", "last"), "line-keys")
+    # Most lines share no key with another one; later steps read only those that do.
+    lines = bucketed(lines.join(keys.select("id").distinct(), "id"), "id", "met_lines")
+    shared = written(keys.join(_marked(lines, share), "id"), "line-keys")
     # Ids are hashes: each mask puts them in another order, whose first line is as good as drawn.
-    drawn = [F.min(F.struct(F.col("id").bitwiseXOR(F.lit(mask)), "id", "marks", "flips")).over(of_key) for mask in MASKS]
-    keys = _keys(lines, edits, share).withColumns({"first": F.min("id").over(of_key), "last": F.max("id").over(of_key)}).where("first != last")
-    shared = written(_marked(written(keys.drop("first", "last"), "line-keys"), lines, edits, share), "line-keys")
-    compared = shared.select(F.struct("id", "marks", "flips").alias("x"), F.array(*drawn).alias("drawn")).select("x", F.explode("drawn").alias("y"))
-    pairs = compared.where(_alike("x", "y")).select(*_pairs("x", "y")).distinct()
+    places = [-F.col("copies"), *(F.col("id").bitwiseXOR(F.lit(mask)) for mask in MASKS)]
+    drawn = [F.min(F.struct(place.cast("long").alias("place"), "id", "marks")).over(of_key) for place in places]
+    compared = shared.select(F.struct("id", "marks").alias("x"), F.array(*drawn).alias("drawn")).select("x", F.explode("drawn").alias("y"))
+    pairs = compared.where(_alike("x", "y", edits)).select(*_pairs("x", "y")).distinct()
     links = written(_verified(pairs, lines, edits, share), "line-links")
     tied = components(links)
-    named = shared.join(tied, F.col("id") == F.col("node"), "left").withColumn("class", F.coalesce("component", "id")).drop("node", "component")
-    named = named.withColumns({"lead": F.min("class").over(of_key), "last": F.max("class").over(of_key)}).where("lead != last").drop("last")
-    named = written(named, "line-keys")
-    # Lines of the class that leads a key meet only those outside it.
+    named = shared.drop("copies").join(tied, F.col("id") == F.col("node"), "left").withColumn("class", F.coalesce("component", "id")).drop("node", "component")
+
+    def apart(keys: DataFrame) -> DataFrame:
+        """Keys of lines of several classes, with the one that leads."""
+        return keys.withColumns({"lead": F.min("class").over(of_key), "last": F.max("class").over(of_key)}).where("lead != last").drop("last")
+
+    named = apart(_parted(written(apart(named).drop("lead"), "line-keys"), lines))
+    named = written(named.withColumn("keys", F.collect_list("key").over(of_line)), "line-keys")
+    # Lines of the class that leads a key meet only those outside it, and two lines meet at the first key they share.
     others, every = named.where("class != lead").alias("x"), named.alias("y")
-    apart = others.join(every, "key").where(_alike("x", "y") & F.expr("x.class != y.class AND x.role | y.role = 3"))
-    rest = apart.select(*_pairs("x", "y")).distinct()
+    once = F.expr("(y.class = y.lead OR x.id < y.id) AND key = array_min(array_intersect(x.keys, y.keys))")
+    rest = others.join(every, "key").where(_alike("x", "y", edits) & F.expr("x.class != y.class") & once).select(*_pairs("x", "y"))
     return components(links.union(_verified(rest, lines, edits, share)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its document."""
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    lines = docs.select("doc_id", F.explode_outer(F.split("text", "\n")).alias("line"))
     return lines.where(F.col("line").rlike(r"(?U)\S"))
 
 
 def line_classes(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per distinct line (``id``, its hash) its class, and the document and line that stay for it."""
-    grouped = _lines(docs).groupBy("line").agg(F.min("doc_id").alias("first_doc"))
-    lines = bucketed(grouped.select(F.xxhash64("line").alias("id"), "line", "first_doc"), "id", "distinct_lines")
+    # Grouped by what they are stored by, so that the texts move once.
+    grouped = _lines(docs).groupBy(F.xxhash64("line").alias("id")).agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.min("line").alias("line"))
+    lines = bucketed(grouped, "id", "distinct_lines")
     classes = near_classes(lines.where(F.char_length("line") >= min_chars), edits, MAX_SHARE)
     named = lines.select("id", "first_doc").join(classes, F.col("id") == F.col("node"), "left")
     named = written(named.select("id", "first_doc", F.coalesce("component", "id").alias("line_class")), "line-classes")

@@ -394,6 +394,25 @@ def test_near_copies_of_a_line_are_tied_without_comparing_all_pairs(spark, monke
     assert len({c for _, c in want}) > 1 and 0 < sum(compared) < 150 * 149 / 4
 
 
+def test_long_lines_are_indexed_by_few_keys(spark):
+    # Three of 40 words may differ, and each can take two keys from a line. A key that a line has twice counts once.
+    lines = [" ".join(RANDOM.choices(WORDS, k=40)) for _ in range(20)] + ["again and " * 30 + "again"]
+    counts = [r["count"] for r in line_dedup._keys(spark.createDataFrame(list(enumerate(lines)), "id long, line string"), 1, 0.1).groupBy("id").count().collect()]
+    assert len(counts) == 21 and max(counts) <= 7 and min(counts) <= 2
+
+
+def test_near_lines_with_a_frequent_pair_of_words_are_tied(spark, monkeypatch):
+    # Made-up lines that all hold one long pair of words, once or many times, half of them with near copies.
+    lines = []
+    for i in range(60):
+        words = [*RANDOM.choices(WORDS, k=RANDOM.choice([8, 12, 25])), *["internationally", "acknowledged"] * RANDOM.choice([1, 1, 12])]
+        lines += [" ".join(words), " ".join(["of", *words[1:]])][: 1 + i % 2]
+    lines = spark.createDataFrame(list(enumerate(dict.fromkeys(lines))), "id long, line string").cache()
+    want = {tuple(r) for r in components.components(line_dedup.near_lines(lines, 1, 0.1)).collect()}
+    monkeypatch.setattr(line_dedup, "FREQUENT", 5)
+    assert {tuple(r) for r in line_dedup.near_classes(lines, 1, 0.1).collect()} == want and len({c for _, c in want}) > 9
+
+
 def test_a_line_with_one_other_word_repeats(spark):
     line = "The committee will meet again in the spring to settle what is still open."
     frame = spark.createDataFrame([(1, line), (2, line.replace(" in ", " by "))], "doc_id long, text string")
