@@ -237,9 +237,7 @@ def near_classes(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) ->
     of_key, of_line = Window.partitionBy("key"), Window.partitionBy("id")
     keys = _keys(lines, edits, share).withColumns({"first": F.min("id").over(of_key), "last": F.max("id").over(of_key)})
     keys = written(keys.where("first != last").drop("first", "last"), "line-keys")
-    # Most lines share no key with another one; later steps read only those that do.
-    lines = bucketed(lines.join(keys.select("id").distinct(), "id"), "id", "met_lines")
-    shared = written(keys.join(_marked(lines, share), "id"), "line-keys")
+    shared = written(keys.join(_marked(lines.join(keys.select("id").distinct(), "id"), share), "id"), "line-keys")
     # Ids are hashes: each mask puts them in another order, whose first line is as good as drawn.
     places = [-F.col("copies"), *(F.col("id").bitwiseXOR(F.lit(mask)) for mask in MASKS)]
     drawn = [F.min(F.struct(place.cast("long").alias("place"), "id", "marks")).over(of_key) for place in places]

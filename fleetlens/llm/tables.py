@@ -31,7 +31,7 @@ def bucketed(df: DataFrame, key: str, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{purpose}_{path.rsplit('/', 1)[-1]}"
-    df.repartition(buckets, key).write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    df.repartition(buckets, key).write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
     return spark.table(table)
 
 
